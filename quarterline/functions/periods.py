@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 # Header grammar for a quarter column, matched ignoring case: a four-digit
 # year, white space or underscores, then 1st..4th (the typo 3nd included),
-# followed by white space, an underscore, a bracket or the end.
-PERIOD_PATTERN = r"(?i)^[\s_]*(\d{4})[\s_]+([1-4])(st|nd|rd|th)([\s_\[]|$)"
+# followed by white space, an underscore, a bracket or the end.  (?U) makes
+# \s match Unicode white space such as the non-breaking space.
+PERIOD_PATTERN = r"(?iU)^[\s_]*(\d{4})[\s_]+([1-4])(st|nd|rd|th)([\s_\[]|$)"
 
 # Marker for a figure that may still be revised.
 PROVISIONAL_PATTERN = r"(?i)\[provisional\]"
