@@ -1,45 +1,11 @@
 import datetime as dt
-import io
-import zipfile
-
 import pytest
 from pyspark.sql import functions as F
 
 from quarterline.operators.landing import latest_file, quarantine, sample_files
 from quarterline.sources.tables import LANDED_FILES
 from quarterline.sources.workbooks import decode_cells, read_sheet
-
-CT = '<?xml version="1.0"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>'
-NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-
-
-def make_xlsx(sheets: dict[str, str], shared: list[str] | None = None, rich_first: bool = False) -> bytes:
-    """A minimal workbook; `sheets` maps tab name to its <sheetData> body."""
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("[Content_Types].xml", CT)
-        entries = "".join(f'<sheet name="{n}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, n in enumerate(sheets))
-        z.writestr("xl/workbook.xml", f'<workbook {NS} {RNS}><sheets>{entries}</sheets></workbook>')
-        rels = "".join(
-            f'<Relationship Id="rId{i + 1}" Type="ws" Target="worksheets/sheet{i + 1}.xml"/>'
-            for i in range(len(sheets)))
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{rels}'
-                   '</Relationships>')
-        if shared is not None:
-            items = []
-            for i, s in enumerate(shared):
-                if rich_first and i == 0:
-                    half = len(s) // 2
-                    items.append(f"<si><r><t>{s[:half]}</t></r><r><t>{s[half:]}</t></r></si>")
-                else:
-                    items.append(f"<si><t>{s}</t></si>")
-            z.writestr("xl/sharedStrings.xml", f'<sst {NS}>{"".join(items)}</sst>')
-        for i, body in enumerate(sheets.values()):
-            z.writestr(f"xl/worksheets/sheet{i + 1}.xml", f"<worksheet {NS}><sheetData>{body}</sheetData></worksheet>")
-    return buf.getvalue()
-
+from tests.workbooks_util import make_xlsx
 
 QUARTER_BODY = (
     '<row r="5"><c r="A5" t="s"><v>0</v></c><c r="B5" t="inlineStr"><is><t>2001 1st quarter</t></is></c></row>'
