@@ -129,3 +129,8 @@ def sheet_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
         quarters = [r[0] for r in spark.range(span["lo"], span["hi"] + 1)
                     .select(index_quarter("id")).collect()]
     return R.sheet_to_wide(qc, quarters)
+
+
+def hierarchy_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from quarterline.operators.layouts import hierarchy_rollup as rollup
+    return rollup(flow_layouts(spark, tables_dir))

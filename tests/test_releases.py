@@ -5,7 +5,7 @@ from quarterline.sql import reference_sql
 from tests.compare import assert_same, duck
 
 NAMES = ["release_catalog", "freshness_gate", "header_period_report", "provisional_quarters", "publication_lag",
-         "cell_quality_profile", "validation_report", "tidy_all_releases"]
+         "cell_quality_profile", "validation_report", "tidy_all_releases", "hierarchy_rollup"]
 
 
 @pytest.mark.parametrize("name", NAMES)
