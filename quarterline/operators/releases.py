@@ -121,14 +121,12 @@ def layout_rules(layouts: DataFrame) -> DataFrame:
 
 
 def tidy(qcells: DataFrame, registry: DataFrame, layouts: DataFrame, run_date=None,
-         keep_path: bool = False, metrics: list | None = None) -> DataFrame:
+         keep_path: bool = False) -> DataFrame:
     """Tidy rows of every release in `qcells`: one row per release, series and quarter.
 
     Labels lose their footnote markers; child rows (by layout position) are
     prefixed with their parent; rows of one member group are summed into one
-    series; cells become finite numbers or NULL.  When `metrics` is a list,
-    Observations counting the unpivoted and the merged rows are appended to it
-    and filled by the first action on the result.
+    series; cells become finite numbers or NULL.
     """
     periods = period_columns(qcells)
     labels = (qcells.filter((F.col("row_num") >= FIRST_BODY_ROW) & (F.col("col_num") == 1))
@@ -153,18 +151,8 @@ def tidy(qcells: DataFrame, registry: DataFrame, layouts: DataFrame, run_date=No
     finite = ~F.isnan("v") & (F.abs("v") != F.lit(float("inf")))
     values = values.select("path", "row_num", "col_num", F.when(finite, F.col("v")).alias("v"))
     grid = labelled.join(periods, "path").join(values, ["path", "row_num", "col_num"], "left")
-    if metrics is not None:
-        from pyspark.sql import Observation
-        o = Observation("rows_unpivoted")
-        grid = grid.observe(o, F.count(F.lit(1)).alias("rows"))
-        metrics.append(("rows_unpivoted", o))
     merged = (grid.groupBy("path", "dataset", "Category", "Sub_Category", "quarter", "row_key")
               .agg(F.sum("v").alias("Quantity")))
-    if metrics is not None:
-        from pyspark.sql import Observation
-        o = Observation("rows_after_member_merge")
-        merged = merged.observe(o, F.count(F.lit(1)).alias("rows"))
-        metrics.append(("rows_after_member_merge", o))
     rd = F.current_date() if run_date is None else F.lit(run_date).cast("date")
     cols = (["path"] if keep_path else []) + ["dataset", "Category", "Sub_Category",
                                                F.col("quarter").alias("Quarter"), "Quantity",
@@ -173,6 +161,15 @@ def tidy(qcells: DataFrame, registry: DataFrame, layouts: DataFrame, run_date=No
     return merged.select(*cols)
 
 
+def stage_counts(tidy_rows: DataFrame) -> DataFrame:
+    """Rows after the member merge (one per release and series) and after the
+    unpivot (one per release, series and quarter), per dataset."""
+    release = "path" if "path" in tidy_rows.columns else "FileName"
+    return tidy_rows.groupBy("dataset").agg(
+        F.count_distinct(release, "Category", "Sub_Category").alias("rows_after_member_merge"),
+        F.count(F.lit(1)).alias("rows_after_unpivot"))
+
+
 def current_quarter_cells(qcells: DataFrame) -> DataFrame:
     """Cells of each dataset's current release only."""
     cur = current_paths(releases(qcells)).select("path")

@@ -82,16 +82,19 @@ def revision_size_by_age(rev: DataFrame) -> DataFrame:
 
 _OOO_SCHEMA = T.StructType([T.StructField("revision_id", T.LongType()), T.StructField("newer_count", T.LongType())])
 
+# Keys with at most this many revisions are counted by direct comparison;
+# larger ones by a sweep with a Fenwick tree.
+DIRECT_LIMIT = 256
 
-def _count_newer_already_received(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For each revision of one key: how many revisions with a later publication
-    had been received at or before it.  Sort by receipt, sweep, and count the
-    greater publication ranks seen so far with a Fenwick tree: O(n log n)."""
-    pub = pdf["published_at"].to_numpy(dtype="datetime64[us]").astype(np.int64)
-    rec = pdf["received_at"].to_numpy(dtype="datetime64[us]").astype(np.int64)
-    n = len(pdf)
+
+def _newer_counts(pub: np.ndarray, rec: np.ndarray) -> np.ndarray:
+    """For each revision of one key: revisions with a later publication that
+    were received at or before it."""
+    n = len(pub)
+    if n <= DIRECT_LIMIT:
+        return ((rec[None, :] <= rec[:, None]) & (pub[None, :] > pub[:, None])).sum(axis=1)
     ranks = np.searchsorted(np.unique(pub), pub) + 1
-    size = int(ranks.max()) if n else 0
+    size = int(ranks.max())
     tree = np.zeros(size + 1, dtype=np.int64)
     out = np.zeros(n, dtype=np.int64)
     order = np.lexsort((pub, rec))
@@ -105,22 +108,61 @@ def _count_newer_already_received(pdf: pd.DataFrame) -> pd.DataFrame:
             while r <= size:
                 tree[r] += 1
                 r += r & -r
-        seen = j
         for k in order[i:j]:
             r, le = ranks[k], 0
             while r > 0:
                 le += tree[r]
                 r -= r & -r
-            out[k] = seen - le
+            out[k] = j - le
         i = j
-    return pd.DataFrame({"revision_id": pdf["revision_id"].to_numpy(), "newer_count": out})
+    return out
+
+
+def _count_sorted_keys(batches):
+    """Partitions arrive sorted by key; a key may span Arrow batches, so the
+    rows of the last key of a batch wait for the next one."""
+    pending = None
+    for pdf in batches:
+        if pending is not None:
+            pdf = pd.concat([pending, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        keys = pdf["k"].to_numpy()
+        last_start = int(np.flatnonzero(keys != keys[-1])[-1] + 1) if (keys != keys[-1]).any() else 0
+        done, pending = pdf.iloc[:last_start], pdf.iloc[last_start:]
+        if len(done):
+            yield _count_block(done)
+    if pending is not None and len(pending):
+        yield _count_block(pending)
+
+
+def _count_block(pdf: pd.DataFrame) -> pd.DataFrame:
+    keys = pdf["k"].to_numpy()
+    pub = pdf["pub"].to_numpy(np.int64)
+    rec = pdf["rec"].to_numpy(np.int64)
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    ends = np.r_[starts[1:], len(keys)]
+    out = np.zeros(len(keys), dtype=np.int64)
+    for a, b in zip(starts, ends):
+        out[a:b] = _newer_counts(pub[a:b], rec[a:b])
+    return pd.DataFrame({"revision_id": pdf["revision_id"].to_numpy(np.int64), "newer_count": out})
 
 
 def out_of_order_revisions(rev: DataFrame) -> DataFrame:
-    """Revisions received after a newer publication of the same key had arrived."""
+    """Revisions received after a newer publication of the same key had arrived.
+
+    The chosen deliveries are hash-partitioned by key and sorted within each
+    partition, then one vectorised pass per partition counts, for every
+    revision, the newer publications already received.  No pairs of rows are
+    produced: keys of up to DIRECT_LIMIT revisions compare in one array
+    operation, larger ones are swept in O(n log n).
+    """
     c = chosen_deliveries(rev)
-    counts = (c.select(*KEY, "revision_id", "published_at", "received_at")
-              .groupBy(*KEY).applyInPandas(_count_newer_already_received, _OOO_SCHEMA))
+    k = F.concat_ws("\u0001", *KEY)
+    slim = (c.select(k.alias("k"), "revision_id", F.unix_micros("published_at").alias("pub"),
+                     F.unix_micros("received_at").alias("rec"))
+            .repartition("k").sortWithinPartitions("k", "rec", "pub"))
+    counts = slim.mapInPandas(_count_sorted_keys, _OOO_SCHEMA)
     return (c.join(counts.filter(F.col("newer_count") > 0), "revision_id")
             .select("revision_id", *KEY, "published_at", "received_at", "newer_count"))
 

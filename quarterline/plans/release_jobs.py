@@ -71,11 +71,10 @@ def log_validation_failures(report: DataFrame, sample: int = 20) -> int:
     return n
 
 
-def tidy_current(spark: SparkSession, tables_dir: str, run_date=None, metrics: list | None = None) -> DataFrame:
+def tidy_current(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     """Tidy rows of every dataset's current release, not yet written."""
     cur = R.current_quarter_cells(_qcells(spark, tables_dir))
-    return R.tidy(cur, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir),
-                  run_date=run_date, metrics=metrics)
+    return R.tidy(cur, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date=run_date)
 
 
 def tidy_release(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
@@ -83,14 +82,14 @@ def tidy_release(spark: SparkSession, tables_dir: str, run_date=None) -> DataFra
     qc = R.current_quarter_cells(_qcells(spark, tables_dir))
     failures = log_validation_failures(R.validation_report(qc))
     log.info("tidy_release: %d failing checks in current releases", failures)
-    metrics: list = []
-    t = R.tidy(qc, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir),
-               run_date=run_date, metrics=metrics)
+    t = R.tidy(qc, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date=run_date)
     out = new_output_dir(spark, "tidy_release")
     t.write.mode("overwrite").parquet(out)
-    for name, m in metrics:
-        log.info("tidy_release %s: %s", name, m.get)
-    return spark.read.parquet(out).select(*R.TIDY_COLUMNS)
+    written = spark.read.parquet(out).select(*R.TIDY_COLUMNS)
+    totals = R.stage_counts(written).agg(F.sum("rows_after_member_merge").alias("m"),
+                                         F.sum("rows_after_unpivot").alias("u")).first()
+    log.info("tidy_release rows after member merge: %s, after unpivot: %s", totals["m"], totals["u"])
+    return written
 
 
 def tidy_all(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:

@@ -58,3 +58,14 @@ def test_out_of_order_on_built_rows(spark):
     from quarterline.operators.revisions import out_of_order_revisions
     got = {r["revision_id"]: r["newer_count"] for r in out_of_order_revisions(df).collect()}
     assert got == {3: 2}
+
+
+def test_sweep_matches_direct_count_on_large_keys():
+    import numpy as np
+    from quarterline.operators import revisions as V
+    rng = np.random.default_rng(3)
+    for n in (5, 300, 1000):
+        pub = rng.integers(0, 50, n)
+        rec = rng.integers(0, 50, n)
+        direct = ((rec[None, :] <= rec[:, None]) & (pub[None, :] > pub[:, None])).sum(axis=1)
+        assert (V._newer_counts(pub, rec) == direct).all()
