@@ -328,7 +328,7 @@ def sheet_to_wide(qcells: DataFrame, quarters: list[str]) -> DataFrame:
     values = (qcells.filter((F.col("row_num") >= FIRST_BODY_ROW) & (F.col("col_num") >= 2))
               .join(periods, ["path", "col_num"])
               .select("path", "dataset", "row_num", "quarter", F.col("cell_text").try_cast("double").alias("v")))
-    values = values.withColumn("v", F.when(~F.isnan("v"), F.col("v")))
+    values = values.withColumn("v", F.when(~F.isnan("v") & (F.abs("v") != F.lit(float("inf"))), F.col("v")))
     wide = values.groupBy("path", "dataset", "row_num").pivot("quarter", quarters).agg(F.first("v"))
     rows = body_rows(qcells).select("path", "row_num")
     out = (rows.join(labels, ["path", "row_num"], "left").join(wide, ["path", "row_num"], "left"))

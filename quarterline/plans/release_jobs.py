@@ -133,3 +133,19 @@ def sheet_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hierarchy_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     from quarterline.operators.layouts import hierarchy_rollup as rollup
     return rollup(flow_layouts(spark, tables_dir))
+
+
+def wide_to_tidy(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
+    """Tidy rows of every release computed through the wide sheet tables."""
+    from quarterline.operators.wide import wide_to_tidy as from_wide
+    qc = _qcells(spark, tables_dir)
+    wide = sheet_to_wide(spark, tables_dir)
+    return from_wide(wide, R.period_columns(qc), dataset_registry(spark, tables_dir),
+                     flow_layouts(spark, tables_dir), run_date)
+
+
+def tidy_stage_counts(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
+    """Per dataset: rows of its current release after the member merge and after the unpivot."""
+    return R.stage_counts(R.tidy(R.current_quarter_cells(_qcells(spark, tables_dir)),
+                                 dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir),
+                                 run_date=run_date, keep_path=True))
