@@ -120,37 +120,83 @@ def layout_rules(layouts: DataFrame) -> DataFrame:
                        .select("layout", "row_id", "parent_label", "member_group"))
 
 
+def quarter_cells_raw(cells: DataFrame) -> DataFrame:
+    """Cells of the Quarter tab, hash-partitioned by release, copies not yet removed."""
+    return (cells.filter(F.col("sheet") == "Quarter")
+            .select("path", "dataset", "modified_at", "row_num", "col_num", "cell_text")
+            .repartition("path"))
+
+
+def sheet_rows(qcells: DataFrame) -> DataFrame:
+    """One row per release and sheet row, its cells as a map from column to text.
+
+    A sheet row is bounded by the sheet's width, so the map is small.  Copies
+    of a cell are identical and collapse in the map.  The header and body
+    flags are computed inside the aggregation: a filter on them cannot be
+    pushed below it, so every branch built on these rows reads the same
+    single shuffle of the cells by release.
+    """
+    entries = F.array_distinct(F.collect_list(F.struct("col_num", "cell_text")))
+    return qcells.groupBy("path", "row_num").agg(
+        F.first("dataset").alias("dataset"), F.first("modified_at").alias("modified_at"),
+        F.map_from_entries(entries).alias("cells"),
+        F.max(F.col("row_num") == HEADER_ROW).alias("is_header"),
+        F.max(F.col("row_num") >= FIRST_BODY_ROW).alias("is_body"))
+
+
+def release_periods(rows: DataFrame) -> DataFrame:
+    """Per release the list of (quarter, column) it publishes, leftmost column per quarter.
+
+    Carries dataset so that it reads the same columns as the body rows and
+    shares their shuffle.
+    """
+    h = rows.filter(F.col("is_header")).select("path", "dataset", F.explode("cells").alias("col_num", "header"))
+    h = h.filter(F.col("col_num") >= 2).select("path", "dataset", "col_num", header_quarter("header").alias("quarter"))
+    first = (h.filter(F.col("quarter").isNotNull()).groupBy("path", "dataset", "quarter")
+             .agg(F.min("col_num").alias("col_num")))
+    return first.groupBy("path", "dataset").agg(F.collect_list(F.struct("quarter", "col_num")).alias("periods"))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Broadcast a lookup table only after counting it under max_rows; otherwise
+    leave the join strategy to adaptive execution."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def tidy(qcells: DataFrame, registry: DataFrame, layouts: DataFrame, run_date=None,
          keep_path: bool = False) -> DataFrame:
     """Tidy rows of every release in `qcells`: one row per release, series and quarter.
 
     Labels lose their footnote markers; child rows (by layout position) are
     prefixed with their parent; rows of one member group are summed into one
-    series; cells become finite numbers or NULL.
+    series; cells become finite numbers or NULL.  Cells are read once and
+    shuffled once, by release: every later step (periods per release, the
+    per-row expansion over periods, the member merge) keeps that partitioning,
+    and the lookups are broadcast.
     """
-    periods = period_columns(qcells)
-    labels = (qcells.filter((F.col("row_num") >= FIRST_BODY_ROW) & (F.col("col_num") == 1))
-              .select("path", "dataset", "row_num", (F.col("row_num") - FIRST_BODY_ROW).cast("long").alias("row_id"),
-                      clean_label("cell_text").alias("label"))
-              .filter(F.col("label").isNotNull()))
-    layout_of = registry.select("dataset", "layout")
-    rules = layout_rules(layouts)
-    labelled = (labels.join(layout_of, "dataset", "left")
-                .join(rules, ["layout", "row_id"], "left"))
+    rows = sheet_rows(qcells)
+    periods = release_periods(rows)
+    body = (rows.filter(F.col("is_body"))
+            .select("path", "dataset", "row_num", (F.col("row_num") - FIRST_BODY_ROW).cast("long").alias("row_id"),
+                    clean_label(F.try_element_at("cells", F.lit(1))).alias("label"), "cells")
+            .filter(F.col("label").isNotNull()))
+    layout_of = broadcast_if_small(registry.select("dataset", "layout"))
+    placed = body.join(layout_of, "dataset", "left").join(layout_rules(layouts), ["layout", "row_id"], "left")
     parent = F.col("parent_label")
     member = parent.isNotNull() & F.col("member_group").isNotNull()
-    labelled = labelled.select(
-        "path", "dataset", "row_num",
+    placed = placed.select(
+        "path", "dataset", "row_num", "cells",
         F.coalesce(parent, F.col("label")).alias("Category"),
         F.when(member, F.concat_ws("_", parent, F.col("member_group")))
          .when(parent.isNotNull(), F.concat_ws("_", parent, F.col("label")))
          .otherwise(F.col("label")).alias("Sub_Category"),
         F.when(~member, F.col("row_num")).alias("row_key"))
-    values = (qcells.filter(F.col("row_num") >= FIRST_BODY_ROW)
-              .select("path", "row_num", "col_num", F.col("cell_text").try_cast("double").alias("v")))
-    finite = ~F.isnan("v") & (F.abs("v") != F.lit(float("inf")))
-    values = values.select("path", "row_num", "col_num", F.when(finite, F.col("v")).alias("v"))
-    grid = labelled.join(periods, "path").join(values, ["path", "row_num", "col_num"], "left")
+    grid = placed.join(periods, ["path", "dataset"]).select(
+        "path", "dataset", "Category", "Sub_Category", "row_key", F.explode("periods").alias("p"), "cells")
+    v = F.try_element_at("cells", F.col("p.col_num")).try_cast("double")
+    finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+    grid = grid.select("path", "dataset", "Category", "Sub_Category", "row_key",
+                       F.col("p.quarter").alias("quarter"), F.when(finite, v).alias("v"))
     merged = (grid.groupBy("path", "dataset", "Category", "Sub_Category", "quarter", "row_key")
               .agg(F.sum("v").alias("Quantity")))
     rd = F.current_date() if run_date is None else F.lit(run_date).cast("date")

@@ -19,6 +19,10 @@ def _qcells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.quarter_cells(sheet_cells(spark, tables_dir))
 
 
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.quarter_cells_raw(sheet_cells(spark, tables_dir))
+
+
 def release_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.release_catalog(_qcells(spark, tables_dir))
 
@@ -73,16 +77,17 @@ def log_validation_failures(report: DataFrame, sample: int = 20) -> int:
 
 def tidy_current(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     """Tidy rows of every dataset's current release, not yet written."""
-    cur = R.current_quarter_cells(_qcells(spark, tables_dir))
+    cur = R.current_quarter_cells(_raw(spark, tables_dir))
     return R.tidy(cur, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date=run_date)
 
 
 def tidy_release(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     """Pick the newest release per dataset, validate it, tidy it and write the table."""
-    qc = R.current_quarter_cells(_qcells(spark, tables_dir))
+    cur = R.current_paths(R.releases(_raw(spark, tables_dir))).select("path")
+    qc = _qcells(spark, tables_dir).join(cur, "path", "left_semi")
     failures = log_validation_failures(R.validation_report(qc))
     log.info("tidy_release: %d failing checks in current releases", failures)
-    t = R.tidy(qc, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date=run_date)
+    t = R.tidy(_raw(spark, tables_dir).join(cur, "path", "left_semi"), dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date=run_date)
     out = new_output_dir(spark, "tidy_release")
     t.write.mode("overwrite").parquet(out)
     written = spark.read.parquet(out).select(*R.TIDY_COLUMNS)
@@ -93,7 +98,7 @@ def tidy_release(spark: SparkSession, tables_dir: str, run_date=None) -> DataFra
 
 
 def tidy_all(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
-    return R.tidy(_qcells(spark, tables_dir), dataset_registry(spark, tables_dir),
+    return R.tidy(_raw(spark, tables_dir), dataset_registry(spark, tables_dir),
                   flow_layouts(spark, tables_dir), run_date=run_date, keep_path=True)
 
 
@@ -105,13 +110,13 @@ def tidy_all_releases(spark: SparkSession, tables_dir: str, run_date=None) -> Da
 
 
 def first_vs_latest_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    qc = _qcells(spark, tables_dir)
+    qc = _raw(spark, tables_dir)
     t = R.tidy(qc, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), keep_path=True)
     return R.first_vs_latest_estimate(t, R.releases(qc))
 
 
 def release_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    qc = _qcells(spark, tables_dir)
+    qc = _raw(spark, tables_dir)
     roles = R.last_two_releases(R.releases(qc))
     two = qc.join(roles.select("path"), "path", "left_semi")
     t = R.tidy(two, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), keep_path=True)
@@ -146,6 +151,6 @@ def wide_to_tidy(spark: SparkSession, tables_dir: str, run_date=None) -> DataFra
 
 def tidy_stage_counts(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     """Per dataset: rows of its current release after the member merge and after the unpivot."""
-    return R.stage_counts(R.tidy(R.current_quarter_cells(_qcells(spark, tables_dir)),
+    return R.stage_counts(R.tidy(R.current_quarter_cells(_raw(spark, tables_dir)),
                                  dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir),
                                  run_date=run_date, keep_path=True))
