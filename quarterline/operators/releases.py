@@ -75,19 +75,30 @@ def body_rows(qcells: DataFrame) -> DataFrame:
             .groupBy("path", "row_num").agg(F.count(F.lit(1)).alias("n_cells")))
 
 
+def release_summary(rows: DataFrame) -> DataFrame:
+    """Per release from its sheet rows: dataset, time, body rows and period columns.
+
+    One aggregation per release over rows that share one shuffle of the cells.
+    """
+    header_quarters = F.when(F.col("is_header"), F.transform(
+        F.filter(F.map_entries("cells"), lambda e: e["key"] >= 2), lambda e: header_quarter(e["value"])))
+    per_row = rows.select("path", "dataset", "modified_at", "is_body", header_quarters.alias("hq"))
+    agg = per_row.groupBy("path").agg(
+        F.first("dataset").alias("dataset"), F.first("modified_at").alias("modified_at"),
+        F.count(F.when(F.col("is_body"), 1)).alias("n_body_rows"),
+        F.flatten(F.collect_list("hq")).alias("hq"))
+    quarters = F.array_distinct(F.filter("hq", lambda q: q.isNotNull()))
+    return agg.select("path", "dataset", "modified_at", "n_body_rows", quarters.alias("quarters"))
+
+
 def release_catalog(qcells: DataFrame) -> DataFrame:
     """Periods, size and current flag of every release."""
-    rel = releases(qcells)
-    periods = (header_cells(qcells).groupBy("path")
-               .agg(F.count_distinct("quarter").alias("n_periods"),
-                    F.min("quarter").alias("first_quarter"), F.max("quarter").alias("last_quarter")))
-    nbody = body_rows(qcells).groupBy("path").agg(F.count(F.lit(1)).alias("n_body_rows"))
-    cur = current_paths(rel).select("path", F.lit(True).alias("is_current"))
-    out = rel.join(periods, "path", "left").join(nbody, "path", "left").join(cur, "path", "left")
-    return out.select("path", "dataset", "modified_at",
-                      F.coalesce("n_periods", F.lit(0)).cast("int").alias("n_periods"),
-                      "first_quarter", "last_quarter",
-                      F.coalesce("n_body_rows", F.lit(0)).cast("int").alias("n_body_rows"),
+    summary = release_summary(sheet_rows(qcells))
+    cur = current_paths(summary).select("path", F.lit(True).alias("is_current"))
+    out = summary.join(cur, "path", "left")
+    return out.select("path", "dataset", "modified_at", F.size("quarters").cast("int").alias("n_periods"),
+                      F.array_min("quarters").alias("first_quarter"), F.array_max("quarters").alias("last_quarter"),
+                      F.col("n_body_rows").cast("int").alias("n_body_rows"),
                       F.coalesce("is_current", F.lit(False)).alias("is_current"))
 
 
@@ -224,32 +235,34 @@ def current_quarter_cells(qcells: DataFrame) -> DataFrame:
 
 def validation_report(qcells: DataFrame, min_rows: int = 10, max_null_share: float = 0.1,
                       required_label: str = LABEL_COLUMN_NAME, renamed_to: str = "Category") -> DataFrame:
-    """Row count, missing-share and label-column checks of every release."""
-    rel = releases(qcells).select("path")
-    nbody = body_rows(qcells).groupBy("path").agg(F.count(F.lit(1)).alias("n_body"))
-    base = rel.join(nbody, "path", "left").select("path", F.coalesce("n_body", F.lit(0)).alias("n_body"))
+    """Row count, missing-share and label-column checks of every release.
+
+    Built from the sheet rows of one shuffle of the cells: body-row counts,
+    the header row's columns and the body cells present per column are all
+    aggregated per release without another exchange.
+    """
+    rows = sheet_rows(qcells)
+    base = rows.groupBy("path").agg(F.count(F.when(F.col("is_body"), 1)).alias("n_body"),
+                                    F.first(F.when(F.col("is_header"), F.col("cells")), True).alias("header"))
     row_count = base.select("path", F.lit("row_count").alias("check"), F.lit(None).cast("int").alias("col_num"),
                             F.lit(None).cast("string").alias("column"),
                             F.col("n_body").cast("double").alias("observed"),
                             F.lit(float(min_rows)).alias("threshold"),
                             (F.col("n_body") >= min_rows).alias("passed"))
-    headers = qcells.filter(F.col("row_num") == HEADER_ROW).select("path", "col_num", F.col("cell_text").alias("column"))
-    present = (qcells.filter(F.col("row_num") >= FIRST_BODY_ROW)
+    present = (rows.filter(F.col("is_body")).select("path", F.explode(F.map_keys("cells")).alias("col_num"))
                .groupBy("path", "col_num").agg(F.count(F.lit(1)).alias("n_present")))
-    nf = headers.join(base, "path").join(present, ["path", "col_num"], "left")
+    headers = base.select("path", "n_body", F.explode("header").alias("col_num", "column"))
+    nf = headers.join(present, ["path", "col_num"], "left")
     share = F.when(F.col("n_body") > 0,
                    (F.col("n_body") - F.coalesce("n_present", F.lit(0))) / F.col("n_body")).otherwise(F.lit(0.0))
     null_fraction = nf.select("path", F.lit("null_fraction").alias("check"), F.col("col_num").cast("int"),
                               "column", share.cast("double").alias("observed"),
                               F.lit(float(max_null_share)).alias("threshold"),
                               (share <= max_null_share).alias("passed"))
-    label_cell = (qcells.filter((F.col("row_num") == HEADER_ROW) & (F.col("col_num") == 1))
-                  .select("path", (F.col("cell_text") == required_label).alias("ok")))
-    req = rel.join(label_cell, "path", "left").select(
-        "path", F.lit("required_columns").alias("check"), F.lit(None).cast("int").alias("col_num"),
-        F.lit(renamed_to).alias("column"),
-        F.when(F.coalesce("ok", F.lit(False)), 1.0).otherwise(0.0).alias("observed"),
-        F.lit(1.0).alias("threshold"), F.coalesce("ok", F.lit(False)).alias("passed"))
+    ok = F.coalesce(F.try_element_at("header", F.lit(1)) == required_label, F.lit(False))
+    req = base.select("path", F.lit("required_columns").alias("check"), F.lit(None).cast("int").alias("col_num"),
+                      F.lit(renamed_to).alias("column"), F.when(ok, 1.0).otherwise(0.0).alias("observed"),
+                      F.lit(1.0).alias("threshold"), ok.alias("passed"))
     rep = row_count.unionByName(null_fraction).unionByName(req)
     order = (F.when(F.col("check") == "row_count", 0).when(F.col("check") == "null_fraction", 1).otherwise(2) * 1_000_000_000
              + F.coalesce(F.col("col_num"), F.lit(0)).cast("long"))
@@ -303,19 +316,19 @@ def release_cadence(cells: DataFrame) -> DataFrame:
 
 def cell_quality_profile(qcells: DataFrame) -> DataFrame:
     """Numbers, text markers and missing cells in every release's body."""
-    rel = releases(qcells)
-    hcols = (qcells.filter((F.col("row_num") == HEADER_ROW) & (F.col("col_num") >= 2))
-             .select("path", "col_num"))
-    nh = hcols.groupBy("path").agg(F.count(F.lit(1)).alias("n_cols"))
-    nbody = body_rows(qcells).groupBy("path").agg(F.count(F.lit(1)).alias("n_body"))
-    body = (qcells.filter(F.col("row_num") >= FIRST_BODY_ROW)
-            .join(hcols, ["path", "col_num"], "left_semi")
-            .select("path", F.col("cell_text").try_cast("double").alias("v")))
-    finite = F.col("v").isNotNull() & ~F.isnan("v") & (F.abs("v") != F.lit(float("inf")))
-    counts = body.groupBy("path").agg(F.count(F.when(finite, 1)).alias("n_numeric"),
-                                      F.count(F.when(~finite | F.col("v").isNull(), 1)).alias("n_marker"))
-    out = rel.join(nh, "path", "left").join(nbody, "path", "left").join(counts, "path", "left")
-    slots = F.coalesce("n_body", F.lit(0)) * F.coalesce("n_cols", F.lit(0))
+    rows = sheet_rows(qcells)
+    base = rows.groupBy("path").agg(
+        F.first("dataset").alias("dataset"), F.count(F.when(F.col("is_body"), 1)).alias("n_body"),
+        F.first(F.when(F.col("is_header"), F.filter(F.map_keys("cells"), lambda c: c >= 2)), True).alias("hcols"))
+    body = rows.filter(F.col("is_body")).select("path", F.explode("cells").alias("col_num", "text"))
+    hcol = base.select("path", F.explode("hcols").alias("col_num"))
+    v = F.col("text").try_cast("double")
+    finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+    counts = (body.join(hcol, ["path", "col_num"], "left_semi").select("path", finite.alias("num"))
+              .groupBy("path").agg(F.count(F.when(F.col("num"), 1)).alias("n_numeric"),
+                                   F.count(F.when(~F.col("num"), 1)).alias("n_marker")))
+    out = base.join(counts, "path", "left")
+    slots = F.col("n_body") * F.coalesce(F.size("hcols"), F.lit(0))
     present = F.coalesce("n_numeric", F.lit(0)) + F.coalesce("n_marker", F.lit(0))
     missing = slots - present
     return out.select("path", "dataset", F.coalesce("n_numeric", F.lit(0)).cast("long").alias("n_numeric"),

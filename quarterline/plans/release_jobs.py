@@ -24,7 +24,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def release_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.release_catalog(_qcells(spark, tables_dir))
+    return R.release_catalog(_raw(spark, tables_dir))
 
 
 def freshness_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,12 +53,12 @@ def release_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cell_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.cell_quality_profile(_qcells(spark, tables_dir))
+    return R.cell_quality_profile(_raw(spark, tables_dir))
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the per-release check report and return it as written."""
-    rep = R.validation_report(_qcells(spark, tables_dir))
+    rep = R.validation_report(_raw(spark, tables_dir))
     out = new_output_dir(spark, "validation_report")
     rep.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -84,7 +84,7 @@ def tidy_current(spark: SparkSession, tables_dir: str, run_date=None) -> DataFra
 def tidy_release(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     """Pick the newest release per dataset, validate it, tidy it and write the table."""
     cur = R.current_paths(R.releases(_raw(spark, tables_dir))).select("path")
-    qc = _qcells(spark, tables_dir).join(cur, "path", "left_semi")
+    qc = _raw(spark, tables_dir).join(cur, "path", "left_semi")
     failures = log_validation_failures(R.validation_report(qc))
     log.info("tidy_release: %d failing checks in current releases", failures)
     t = R.tidy(_raw(spark, tables_dir).join(cur, "path", "left_semi"), dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date=run_date)
