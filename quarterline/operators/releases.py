@@ -315,18 +315,28 @@ def release_cadence(cells: DataFrame) -> DataFrame:
 
 
 def cell_quality_profile(qcells: DataFrame) -> DataFrame:
-    """Numbers, text markers and missing cells in every release's body."""
+    """Numbers, text markers and missing cells in every release's body.
+
+    Each body row is matched with its release's header columns on path alone
+    (both sides share the shuffle by release); the per-cell tests then run on
+    the row's own map, so body cells are never shuffled again.
+    """
     rows = sheet_rows(qcells)
     base = rows.groupBy("path").agg(
         F.first("dataset").alias("dataset"), F.count(F.when(F.col("is_body"), 1)).alias("n_body"),
         F.first(F.when(F.col("is_header"), F.filter(F.map_keys("cells"), lambda c: c >= 2)), True).alias("hcols"))
-    body = rows.filter(F.col("is_body")).select("path", F.explode("cells").alias("col_num", "text"))
-    hcol = base.select("path", F.explode("hcols").alias("col_num"))
-    v = F.col("text").try_cast("double")
-    finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    counts = (body.join(hcol, ["path", "col_num"], "left_semi").select("path", finite.alias("num"))
-              .groupBy("path").agg(F.count(F.when(F.col("num"), 1)).alias("n_numeric"),
-                                   F.count(F.when(~F.col("num"), 1)).alias("n_marker")))
+    body = rows.filter(F.col("is_body")).select("path", "cells").join(base.select("path", "hcols"), "path")
+
+    def finite(text):
+        v = text.try_cast("double")
+        return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+
+    in_header = F.filter(F.map_entries("cells"),
+                         lambda e: F.coalesce(F.array_contains(F.col("hcols"), e["key"]), F.lit(False)))
+    per_row = body.select("path", F.size(F.filter(in_header, lambda e: finite(e["value"]))).alias("num"),
+                          F.size(in_header).alias("all"))
+    counts = per_row.groupBy("path").agg(F.sum("num").alias("n_numeric"),
+                                         (F.sum("all") - F.sum("num")).alias("n_marker"))
     out = base.join(counts, "path", "left")
     slots = F.col("n_body") * F.coalesce(F.size("hcols"), F.lit(0))
     present = F.coalesce("n_numeric", F.lit(0)) + F.coalesce("n_marker", F.lit(0))
