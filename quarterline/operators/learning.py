@@ -63,6 +63,12 @@ def page_relevance(pages: DataFrame, holdout_mod: int = 5) -> DataFrame:
     ok = page_features(pages.filter(F.col("http_status") == 200).select("page_id", "url", "html", "is_publication"))
     train = (ok.filter(F.col("is_publication").isNotNull() & (F.col("page_id") % holdout_mod != 0))
              .withColumn("label", F.col("is_publication").cast("double")))
+    classes = train.agg(F.count_distinct("label").alias("k")).first()["k"]
+    if classes < 2:
+        # Without both kinds of labelled page there is nothing to learn; fall
+        # back to the discovery rule: a page that names the phrase scores 1.
+        score = F.col("names_term")
+        return ok.select("page_id", score.alias("score"), (score >= 0.5).alias("predicted"))
     model = relevance_pipeline().fit(train)
     scored = model.transform(ok)
     score = vector_to_array("probability")[1]
