@@ -45,6 +45,13 @@ def apply_conf(spark: SparkSession) -> None:
             pass
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Calendar dates are taken in UTC: the tables hold UTC instants, and
+    days, quarters and as-of cut-offs are defined on the UTC calendar."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 

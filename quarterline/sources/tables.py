@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quarterline.session import ensure_utc
+
 PUB_PAGES = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("url", T.StringType()),
@@ -93,7 +95,8 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table from `base_dir` with its declared schema."""
+    """Read one input table from `base_dir` with its declared schema (UTC calendar)."""
+    ensure_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
