@@ -96,8 +96,15 @@ def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, out_dir:
 
 
 def run_ingest(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str, store0: DataFrame,
-               registry: DataFrame, layouts: DataFrame, run_date=None, max_files_per_trigger: int | None = None) -> None:
-    files = table_stream(spark, tables_dir, "landed_files", max_files_per_trigger)
+               registry: DataFrame, layouts: DataFrame, run_date=None, max_files_per_trigger: int | None = None,
+               files: DataFrame | None = None) -> None:
+    """Process every landed file not yet taken, batch by batch, then stop.
+
+    Files come from the landed_files table in `tables_dir`, or from `files`, a
+    streaming DataFrame of the same shape such as `landing_folder_stream`.
+    """
+    if files is None:
+        files = table_stream(spark, tables_dir, "landed_files", max_files_per_trigger)
     q = (files.writeStream
          .foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, out_dir, store0, registry, layouts, run_date))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -81,3 +81,33 @@ def test_accepts_only_newer_quarters_in_order(spark):
     assert {r["file_id"]: r["reason"] for r in quarantined.collect()} == {5: "unreadable"}
     seen = I.read_latest(spark, work + "/seen", I.SEEN)
     assert {r["dataset"]: r["seen_quarter"] for r in seen.collect()} == {"a": "200104"}
+
+
+def test_landing_folder_stream_and_listing(spark):
+    from quarterline.sources.workbooks import decode_cells, read_landing_folder
+    from quarterline.streaming.sources import landing_folder_stream
+    root = tempfile.mkdtemp(prefix="landing-dir-")
+    os.makedirs(os.path.join(root, "a"))
+    t = dt.datetime(2024, 1, 1)
+    with open(os.path.join(root, "a", "one.xlsx"), "wb") as f:
+        f.write(workbook(["200101", "200102", "200103"], 500))
+    work = tempfile.mkdtemp(prefix="ingest-dir-")
+    registry = spark.createDataFrame([("a", "oil", "A", None, t)], DATASET_REGISTRY)
+    layouts = spark.createDataFrame(LAYOUTS, FLOW_LAYOUTS)
+    store0 = spark.createDataFrame([], SERIES_STORE)
+    listed = read_landing_folder(spark, root)
+    assert [r["dataset"] for r in listed.collect()] == ["a"]
+    assert decode_cells(listed).filter(F.col("error").isNotNull()).count() == 0
+    I.run_ingest(spark, None, work, work + "/ck", store0, registry, layouts, run_date="2024-05-06",
+                 files=landing_folder_stream(spark, root))
+    first = I.current_store(spark, work, store0)
+    assert first.filter(F.col("quarter") == "200103").count() == 2
+    with open(os.path.join(root, "a", "two.xlsx"), "wb") as f:
+        f.write(workbook(["200103", "200104"], 600))
+    I.run_ingest(spark, None, work, work + "/ck", store0, registry, layouts, run_date="2024-05-06",
+                 files=landing_folder_stream(spark, root))
+    second = I.current_store(spark, work, store0)
+    got = {(r["sub_category"], r["quarter"]): r["quantity"] for r in second.collect()}
+    assert got[("Indigenous production", "200104")] == 601.0
+    assert got[("Indigenous production", "200103")] == 600.0
+    assert got[("Indigenous production", "200101")] == 500.0
