@@ -389,17 +389,25 @@ def sheet_to_wide(qcells: DataFrame, quarters: list[str]) -> DataFrame:
     """Each release's Quarter tab as a wide table: a row per body row, a column per quarter.
 
     `quarters` is the calendar list of period columns (bounded by the span of
-    years published), so the pivot needs no distinct-value pass.
+    years published).  No pivot is needed: every body row already holds its
+    cells as a map, and each release maps quarters to its columns, so each
+    output column is two map lookups in one projection.  A quarter a release
+    does not publish is NULL.
     """
-    periods = period_columns(qcells)
-    labels = (qcells.filter((F.col("row_num") >= FIRST_BODY_ROW) & (F.col("col_num") == 1))
-              .select("path", "row_num", F.col("cell_text").alias(LABEL_COLUMN_NAME)))
-    values = (qcells.filter((F.col("row_num") >= FIRST_BODY_ROW) & (F.col("col_num") >= 2))
-              .join(periods, ["path", "col_num"])
-              .select("path", "dataset", "row_num", "quarter", F.col("cell_text").try_cast("double").alias("v")))
-    values = values.withColumn("v", F.when(~F.isnan("v") & (F.abs("v") != F.lit(float("inf"))), F.col("v")))
-    wide = values.groupBy("path", "dataset", "row_num").pivot("quarter", quarters).agg(F.first("v"))
-    rows = body_rows(qcells).select("path", "row_num")
-    out = (rows.join(labels, ["path", "row_num"], "left").join(wide, ["path", "row_num"], "left"))
-    return out.select("path", "dataset", "row_num", (F.col("row_num") - FIRST_BODY_ROW).cast("long").alias("row_id"),
-                      LABEL_COLUMN_NAME, *quarters)
+    rows = sheet_rows(qcells)
+    periods = release_periods(rows).select(
+        "path", "dataset", F.map_from_entries(F.transform("periods", lambda p: F.struct(p["quarter"], p["col_num"])))
+        .alias("where"))
+    body = rows.filter(F.col("is_body")).select("path", "dataset", "row_num", "cells")
+    j = body.join(periods, ["path", "dataset"], "left")
+
+    def finite(t):
+        v = t.try_cast("double")
+        return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+
+    wanted = F.array(*[F.lit(q) for q in quarters]) if quarters else F.array().cast("array<string>")
+    vals = F.transform(wanted, lambda q: finite(F.try_element_at("cells", F.try_element_at("where", q))))
+    j = j.select("path", "dataset", "row_num", F.try_element_at("cells", F.lit(1)).alias(LABEL_COLUMN_NAME),
+                 vals.alias("vals"))
+    return j.select("path", "dataset", "row_num", (F.col("row_num") - FIRST_BODY_ROW).cast("long").alias("row_id"),
+                    LABEL_COLUMN_NAME, *[F.col("vals")[i].alias(q) for i, q in enumerate(quarters)])

@@ -125,8 +125,8 @@ def release_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sheet_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide view of every release, one double column per calendar quarter published."""
-    qc = _qcells(spark, tables_dir)
-    span = R.period_columns(qc).agg(F.min(quarter_index("quarter")).alias("lo"),
+    qc = _raw(spark, tables_dir)
+    span = R.period_columns(R.quarter_cells(sheet_cells(spark, tables_dir))).agg(F.min(quarter_index("quarter")).alias("lo"),
                                     F.max(quarter_index("quarter")).alias("hi")).first()
     quarters = []
     if span and span["lo"] is not None:
