@@ -8,7 +8,7 @@ from quarterline.operators import maintenance as M
 from quarterline.operators import releases as R
 from quarterline.plans.release_jobs import tidy_current
 from quarterline.session import new_output_dir
-from quarterline.sources.tables import dataset_registry, series_store, sheet_cells
+from quarterline.sources.tables import dataset_registry, flow_layouts, series_store, sheet_cells
 from pyspark.sql import types as T
 
 TIDY_SCHEMA = T.StructType([
@@ -50,10 +50,22 @@ def compact_store(spark: SparkSession, tables_dir: str, rows_per_file: int = 1_0
     return M.read_partitioned(spark, dst)
 
 
-def advance_seen(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
-    """Write the next registry version with last seen quarters advanced."""
-    gate = R.freshness_gate(R.quarter_cells(sheet_cells(spark, tables_dir)), dataset_registry(spark, tables_dir))
-    nxt = M.advance_registry(dataset_registry(spark, tables_dir), gate, run_ts)
+def advance_seen(spark: SparkSession, tables_dir: str, run_ts=None, run_date=None) -> DataFrame:
+    """Take in the newer releases, then write the next registry version.
+
+    Datasets whose newest release holds a newer quarter have its tidy rows
+    upserted into the store, written as a new store version; only once that
+    write has succeeded is the registry written, with their last seen
+    quarter advanced.  A failed store write leaves the registry as it was.
+    """
+    registry = dataset_registry(spark, tables_dir)
+    gate = R.freshness_gate(R.quarter_cells(sheet_cells(spark, tables_dir)), registry)
+    new_paths = gate.filter("is_new").select("path")
+    raw = R.quarter_cells_raw(sheet_cells(spark, tables_dir)).join(new_paths, "path", "left_semi")
+    source = M.tidy_as_store(R.tidy(raw, registry, flow_layouts(spark, tables_dir), run_date=run_date))
+    store_out = new_output_dir(spark, "series_store")
+    M.upsert(series_store(spark, tables_dir), source).write.mode("overwrite").parquet(store_out)
+    nxt = M.advance_registry(registry, gate, run_ts)
     out = new_output_dir(spark, "dataset_registry")
     nxt.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -79,3 +79,23 @@ def test_compact_writes_fewest_files_per_year(spark, sf001):
         for f in files:
             assert spark.read.parquet(f).count() <= 50
     assert M.read_partitioned(spark, root + "/src").count() == store.count()
+
+
+def test_advance_seen_moves_only_new_datasets(spark, sf001):
+    import datetime as dt
+    from quarterline.operators import releases as R
+    from quarterline.plans.maintenance_jobs import advance_seen
+    from quarterline.sources.tables import dataset_registry, sheet_cells
+    run_ts = dt.datetime(2030, 1, 1)
+    got = {r["dataset"]: r for r in advance_seen(spark, sf001, run_ts=run_ts).collect()}
+    registry = {r["dataset"]: r for r in dataset_registry(spark, sf001).collect()}
+    gate = {r["dataset"]: r for r in R.freshness_gate(R.quarter_cells(sheet_cells(spark, sf001)),
+                                                       dataset_registry(spark, sf001)).collect()}
+    assert set(got) == set(registry) | set(gate)
+    for d, r in got.items():
+        g = gate.get(d)
+        if g is not None and g["is_new"]:
+            assert r["last_quarter"] == g["next_seen"] and r["updated_at"] == run_ts
+        else:
+            assert r["last_quarter"] == registry[d]["last_quarter"]
+            assert r["updated_at"] == registry[d]["updated_at"]
