@@ -23,10 +23,12 @@ TIDY_COLUMNS = ["dataset", "Category", "Sub_Category", "Quarter", "Quantity", "F
 
 
 def quarter_cells(cells: DataFrame) -> DataFrame:
-    """Cells of the Quarter tab, each repeated extraction counted once."""
+    """Cells of the Quarter tab, each repeated extraction counted once.
+
+    Copies collapse in a map-side partial aggregation before the shuffle.
+    """
     return (cells.filter(F.col("sheet") == "Quarter")
             .select("path", "dataset", "modified_at", "row_num", "col_num", "cell_type", "cell_text")
-            .repartition("path")
             .dropDuplicates(["path", "row_num", "col_num"]))
 
 
@@ -132,23 +134,30 @@ def layout_rules(layouts: DataFrame) -> DataFrame:
 
 
 def quarter_cells_raw(cells: DataFrame) -> DataFrame:
-    """Cells of the Quarter tab, hash-partitioned by release, copies not yet removed."""
+    """Cells of the Quarter tab as stored, copies not yet removed."""
     return (cells.filter(F.col("sheet") == "Quarter")
-            .select("path", "dataset", "modified_at", "row_num", "col_num", "cell_text")
-            .repartition("path"))
+            .select("path", "dataset", "modified_at", "row_num", "col_num", "cell_text"))
 
 
 def sheet_rows(qcells: DataFrame) -> DataFrame:
     """One row per release and sheet row, its cells as a map from column to text.
 
-    A sheet row is bounded by the sheet's width, so the map is small.  Copies
-    of a cell are identical and collapse in the map.  The header and body
-    flags are computed inside the aggregation: a filter on them cannot be
-    pushed below it, so every branch built on these rows reads the same
-    single shuffle of the cells by release.
+    Cells are first gathered per release as a set: the partial step of that
+    aggregation drops repeated extractions on the map side, so copies never
+    cross the shuffle, and a release (one workbook's sheet) is a bounded
+    group.  Rows are then formed without another exchange, since the data is
+    already partitioned by release.  The header and body flags are computed
+    inside the row aggregation: a filter on them cannot be pushed below it,
+    so every branch built on these rows reads the same single shuffle.
     """
-    entries = F.array_distinct(F.collect_list(F.struct("col_num", "cell_text")))
-    return qcells.groupBy("path", "row_num").agg(
+    sheets = qcells.groupBy("path").agg(
+        F.first("dataset").alias("dataset"), F.first("modified_at").alias("modified_at"),
+        F.collect_set(F.struct("row_num", "col_num", "cell_text")).alias("cells"))
+    flat = sheets.select("path", "dataset", "modified_at", F.explode("cells").alias("c")).select(
+        "path", "dataset", "modified_at", F.col("c.row_num").alias("row_num"), F.col("c.col_num").alias("col_num"),
+        F.col("c.cell_text").alias("cell_text"))
+    entries = F.collect_list(F.struct("col_num", "cell_text"))
+    return flat.groupBy("path", "row_num").agg(
         F.first("dataset").alias("dataset"), F.first("modified_at").alias("modified_at"),
         F.map_from_entries(entries).alias("cells"),
         F.max(F.col("row_num") == HEADER_ROW).alias("is_header"),

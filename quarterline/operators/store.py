@@ -21,11 +21,10 @@ STORE_COLUMNS = ["dataset", "category", "sub_category", "quarter", "quantity", "
 def latest_rows(store: DataFrame, keep_null_sub_category: bool = False) -> DataFrame:
     """One row per key, preferring the most recent load.
 
-    The rows are hash-partitioned by series (dataset, category, sub_category)
-    once; the per-key choice and any later per-series window reuse that
-    partitioning, so a trend query shuffles the store a single time.  Filters
-    on key columns applied by callers are pushed below the shuffle into the
-    Parquet scan.
+    The choice is an aggregation by key with a map-side partial step, so
+    repeated loads of a key collapse before the shuffle however many there
+    are; per-series windows downstream shuffle the deduplicated rows.
+    Filters on key columns applied by callers reach the Parquet scan.
     """
     s = store if keep_null_sub_category else store.filter(F.col("sub_category").isNotNull())
     rank = F.struct(
@@ -34,9 +33,7 @@ def latest_rows(store: DataFrame, keep_null_sub_category: bool = False) -> DataF
         F.col("quantity").alias("q"),
         F.col("processed_date").alias("p"),
     )
-    best = (s.repartition(*SERIES)
-            .groupBy(*KEY)
-            .agg(F.max(rank).alias("b")))
+    best = s.groupBy(*KEY).agg(F.max(rank).alias("b"))
     return best.select(*KEY, F.col("b.q").alias("quantity"), F.col("b.f").alias("file_name"),
                        F.col("b.p").alias("processed_date"))
 
