@@ -87,15 +87,12 @@ def trend_forecast(store: DataFrame, min_rows: int = 8) -> DataFrame:
     return out.select(*SERIES, "step", index_quarter("qidx").alias("quarter"), "forecast")
 
 
-HOLT_SCHEMA = FORECAST_SCHEMA
-
-
 def holt_series(alpha: float = 0.5, beta: float = 0.3):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("qidx")
         x = pdf["quantity"].to_numpy(float)
         if len(x) < 2:
-            return pd.DataFrame(columns=HOLT_SCHEMA.fieldNames())
+            return pd.DataFrame(columns=FORECAST_SCHEMA.fieldNames())
         level, trend = x[0], x[1] - x[0]
         for v in x[1:]:
             new_level = alpha * v + (1 - alpha) * (level + trend)
@@ -111,7 +108,7 @@ def holt_series(alpha: float = 0.5, beta: float = 0.3):
 def holt_forecast(store: DataFrame, alpha: float = 0.5, beta: float = 0.3) -> DataFrame:
     """Next four quarters by Holt's linear exponential smoothing over non-null values."""
     p = _points(store).select(*SERIES, F.col("qidx").cast("int").alias("qidx"), "quantity")
-    out = p.groupBy(*SERIES).applyInPandas(holt_series(alpha, beta), HOLT_SCHEMA)
+    out = p.groupBy(*SERIES).applyInPandas(holt_series(alpha, beta), FORECAST_SCHEMA)
     return out.select(*SERIES, "step", index_quarter("qidx").alias("quarter"), "forecast")
 
 
