@@ -86,13 +86,16 @@ def compact(spark: SparkSession, src: str, dst: str, rows_per_file: int = 1_000_
      .partitionBy("year").format(fmt).save(dst))
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
+def write_csv(df: DataFrame, folder: str, num_files: int | None = None) -> None:
     """CSV with a header row, overwriting the folder; spaces and newlines in text survive.
 
     NULL is written as an empty field.  An empty string reads back as NULL,
     which the tidy table never holds: its labels, quarters and names are
-    non-empty.
+    non-empty.  `num_files` asks for that many part files (one for a single
+    file); by default every task writes its own part in parallel.
     """
+    if num_files:
+        df = df.coalesce(num_files)
     (df.write.mode("overwrite").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("quoteAll", False).option("escape", '"')

@@ -112,14 +112,19 @@ def latest_periods(qcells: DataFrame) -> DataFrame:
     return best.select("path", F.col("b.quarter").alias("latest_quarter"), F.col("b.header").alias("latest_header"))
 
 
-def freshness_gate(qcells: DataFrame, registry: DataFrame) -> DataFrame:
-    """Whether each dataset's current release holds a quarter newer than the one seen."""
+def freshness_gate(qcells: DataFrame, registry: DataFrame, admit_equal: bool = False) -> DataFrame:
+    """Whether each dataset's current release holds a quarter newer than the one seen.
+
+    Strictly newer by default; `admit_equal` also takes a release whose
+    latest quarter equals the one seen, to pick up same-quarter revisions.
+    """
     cur = current_paths(releases(qcells))
     latest = latest_periods(qcells.join(cur.select("path"), "path", "left_semi"))
     seen = registry.select("dataset", seen_quarter("last_quarter").alias("seen_quarter"))
     g = cur.join(latest, "path", "left").join(seen, "dataset", "left")
     lq, sq = F.col("latest_quarter"), F.col("seen_quarter")
-    is_new = F.when(lq.isNull(), F.lit(False)).otherwise(sq.isNull() | (lq > sq))
+    newer = (lq >= sq) if admit_equal else (lq > sq)
+    is_new = F.when(lq.isNull(), F.lit(False)).otherwise(sq.isNull() | newer)
     next_seen = F.when(lq.isNull(), sq).otherwise(F.greatest(lq, sq))
     return g.select("dataset", "path", "latest_quarter", "latest_header", "seen_quarter",
                     is_new.alias("is_new"), next_seen.alias("next_seen"))

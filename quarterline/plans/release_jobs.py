@@ -81,12 +81,26 @@ def tidy_current(spark: SparkSession, tables_dir: str, run_date=None) -> DataFra
     return R.tidy(cur, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date=run_date)
 
 
-def tidy_release(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
-    """Pick the newest release per dataset, validate it, tidy it and write the table."""
+class ValidationError(ValueError):
+    """A release failed a validation check and the job was asked to stop."""
+
+
+def tidy_release(spark: SparkSession, tables_dir: str, run_date=None, on_failure: str = "warn") -> DataFrame:
+    """Pick the newest release per dataset, validate it, tidy it and write the table.
+
+    `on_failure` decides what a failed check does: "warn" logs it and goes on
+    (the default), "reject" leaves failing releases out of the table, and
+    "raise" stops the job.
+    """
     cur = R.current_paths(R.releases(_raw(spark, tables_dir))).select("path")
     qc = _raw(spark, tables_dir).join(cur, "path", "left_semi")
-    failures = log_validation_failures(R.validation_report(qc))
+    report = R.validation_report(qc)
+    failures = log_validation_failures(report)
     log.info("tidy_release: %d failing checks in current releases", failures)
+    if failures and on_failure == "raise":
+        raise ValidationError(f"{failures} validation checks failed in current releases")
+    if on_failure == "reject":
+        cur = cur.join(report.filter(~F.col("passed")).select("path").distinct(), "path", "left_anti")
     t = R.tidy(_raw(spark, tables_dir).join(cur, "path", "left_semi"), dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date=run_date)
     out = new_output_dir(spark, "tidy_release")
     t.write.mode("overwrite").parquet(out)
