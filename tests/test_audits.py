@@ -38,6 +38,7 @@ def test_delivery_delay(spark, sf001):
 def test_landing_inventory_on_built_files(spark):
     good = make_xlsx({"Quarter": quarter_sheet(["2001 1st quarter", "2001 2nd quarter"], [("Flow", [1, 2])])})
     t = dt.datetime(2024, 1, 1)
+    # Made-up files for the test; y.xlsx is deliberately cut off.
     rows = [(1, "a", "/l/a/x.xlsx", t, len(good), good), (2, "a", "/l/a/y.xlsx", t + dt.timedelta(1), 9, good[:9]),
             (3, "a", "/l/a/z.csv", t + dt.timedelta(2), 3, b"a,b"), (4, "b", "/l/b/w.XLSX", t, len(good), good)]
     got = {r["file_id"]: (r["extension"], r["reason"], r["latest_quarter"], r["is_current"])

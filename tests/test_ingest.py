@@ -36,6 +36,7 @@ def test_accepts_only_newer_quarters_in_order(spark):
     f2 = workbook(["200102", "200103"], 200)
     f3 = workbook(["200102", "200103"], 300)
     f4 = workbook(["200103", "200104"], 400)
+    # Made-up landed files for the test; file 5 is deliberately cut off.
     part1 = [(1, "a", "/landing/a/old.xlsx", t, len(f1), f1),
              (2, "a", "/landing/a/new.xlsx", t + dt.timedelta(days=1), len(f2), f2),
              (5, "a", "/landing/a/broken.xlsx", t, 12, f2[:12])]

@@ -21,6 +21,7 @@ def test_read_sheet_places_cells_by_reference():
 
 
 def _files(spark):
+    # Made-up landing rows for the test: a cut-off archive, an empty file and a CSV export.
     t = dt.datetime(2024, 1, 1)
     rows = [(1, "a", "/landing/a/one.xlsx", t, len(GOOD), GOOD),
             (2, "a", "/landing/a/two.XLSX", t + dt.timedelta(days=1), len(NO_TAB), NO_TAB),
