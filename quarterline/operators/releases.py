@@ -190,6 +190,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 
 def tidy(qcells: DataFrame, registry: DataFrame, layouts: DataFrame, run_date=None,
          keep_path: bool = False) -> DataFrame:
+    """Tidy rows of every release in `qcells` (see tidy_rows)."""
+    return tidy_rows(sheet_rows(qcells), registry, layouts, run_date, keep_path)
+
+
+def tidy_rows(rows: DataFrame, registry: DataFrame, layouts: DataFrame, run_date=None,
+              keep_path: bool = False) -> DataFrame:
     """Tidy rows of every release in `qcells`: one row per release, series and quarter.
 
     Labels lose their footnote markers; child rows (by layout position) are
@@ -199,7 +205,6 @@ def tidy(qcells: DataFrame, registry: DataFrame, layouts: DataFrame, run_date=No
     per-row expansion over periods, the member merge) keeps that partitioning,
     and the lookups are broadcast.
     """
-    rows = sheet_rows(qcells)
     periods = release_periods(rows)
     body = (rows.filter(F.col("is_body"))
             .select("path", "dataset", "row_num", (F.col("row_num") - FIRST_BODY_ROW).cast("long").alias("row_id"),
@@ -249,13 +254,18 @@ def current_quarter_cells(qcells: DataFrame) -> DataFrame:
 
 def validation_report(qcells: DataFrame, min_rows: int = 10, max_null_share: float = 0.1,
                       required_label: str = LABEL_COLUMN_NAME, renamed_to: str = "Category") -> DataFrame:
+    """Row count, missing-share and label-column checks of every release (see validation_rows)."""
+    return validation_rows(sheet_rows(qcells), min_rows, max_null_share, required_label, renamed_to)
+
+
+def validation_rows(rows: DataFrame, min_rows: int = 10, max_null_share: float = 0.1,
+                    required_label: str = LABEL_COLUMN_NAME, renamed_to: str = "Category") -> DataFrame:
     """Row count, missing-share and label-column checks of every release.
 
     Built from the sheet rows of one shuffle of the cells: body-row counts,
     the header row's columns and the body cells present per column are all
     aggregated per release without another exchange.
     """
-    rows = sheet_rows(qcells)
     base = rows.groupBy("path").agg(F.count(F.when(F.col("is_body"), 1)).alias("n_body"),
                                     F.first(F.when(F.col("is_header"), F.col("cells")), True).alias("header"))
     row_count = base.select("path", F.lit("row_count").alias("check"), F.lit(None).cast("int").alias("col_num"),

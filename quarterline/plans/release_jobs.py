@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterline.functions.periods import index_quarter, quarter_index
 from quarterline.operators import releases as R
-from quarterline.session import new_output_dir
+from quarterline.session import checkpoint_root, new_output_dir
 from quarterline.sources.tables import dataset_registry, flow_layouts, sheet_cells
 
 log = logging.getLogger("quarterline")
@@ -90,18 +90,21 @@ def tidy_release(spark: SparkSession, tables_dir: str, run_date=None, on_failure
 
     `on_failure` decides what a failed check does: "warn" logs it and goes on
     (the default), "reject" leaves failing releases out of the table, and
-    "raise" stops the job.
+    "raise" stops the job.  The current releases' sheet rows are built once
+    and checkpointed to the shared checkpoint folder; validation and the
+    tidy table both read them.
     """
     cur = R.current_paths(R.releases(_raw(spark, tables_dir))).select("path")
-    qc = _raw(spark, tables_dir).join(cur, "path", "left_semi")
-    report = R.validation_report(qc)
+    checkpoint_root(spark)
+    rows = R.sheet_rows(_raw(spark, tables_dir).join(cur, "path", "left_semi")).checkpoint(eager=True)
+    report = R.validation_rows(rows)
     failures = log_validation_failures(report)
     log.info("tidy_release: %d failing checks in current releases", failures)
     if failures and on_failure == "raise":
         raise ValidationError(f"{failures} validation checks failed in current releases")
     if on_failure == "reject":
-        cur = cur.join(report.filter(~F.col("passed")).select("path").distinct(), "path", "left_anti")
-    t = R.tidy(_raw(spark, tables_dir).join(cur, "path", "left_semi"), dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date=run_date)
+        rows = rows.join(report.filter(~F.col("passed")).select("path").distinct(), "path", "left_anti")
+    t = R.tidy_rows(rows, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date=run_date)
     out = new_output_dir(spark, "tidy_release")
     t.write.mode("overwrite").parquet(out)
     written = spark.read.parquet(out).select(*R.TIDY_COLUMNS)
