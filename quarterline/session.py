@@ -56,7 +56,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
     On a cluster the setting points at shared storage and is used as is.  When
-    it is unset (a local session, a test) a fresh folder is made and set.
+    it is unset, a local session (a test, a laptop) gets a fresh folder of its
+    own; a cluster session stops with an error rather than write job state to
+    one machine's disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -66,6 +68,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name shared storage when running on a cluster")
     local = tempfile.mkdtemp(prefix="quarterline-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
