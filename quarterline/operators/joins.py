@@ -1,0 +1,15 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables at or under this many rows are broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast a lookup table only after counting it under max_rows; otherwise
+    leave the join strategy to adaptive execution, which measures sizes at run time."""
+    return F.broadcast(df) if df.count() <= max_rows else df

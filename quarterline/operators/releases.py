@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarterline.functions.labels import clean_label, file_name, strip_notes
 from quarterline.functions.periods import header_quarter, is_provisional, quarter_end_date, seen_quarter
+from quarterline.operators.joins import broadcast_if_small
 
 HEADER_ROW = 5
 FIRST_BODY_ROW = 6
@@ -131,11 +132,11 @@ def freshness_gate(qcells: DataFrame, registry: DataFrame, admit_equal: bool = F
 
 
 def layout_rules(layouts: DataFrame) -> DataFrame:
-    """Per layout row: its parent's label and member group.  The layout table is
-    fixed in size (a few dozen rows), so it is broadcast to every join."""
+    """Per layout row: its parent's label and member group.  The layout table
+    holds a few dozen rows; it is broadcast once its count confirms that."""
     parent = layouts.select("layout", F.col("row_id").alias("parent_row_id"), F.col("label").alias("parent_label"))
-    return F.broadcast(layouts.join(parent, ["layout", "parent_row_id"], "left")
-                       .select("layout", "row_id", "parent_label", "member_group"))
+    return broadcast_if_small(layouts.join(parent, ["layout", "parent_row_id"], "left")
+                              .select("layout", "row_id", "parent_label", "member_group"))
 
 
 def quarter_cells_raw(cells: DataFrame) -> DataFrame:
@@ -182,12 +183,6 @@ def release_periods(rows: DataFrame) -> DataFrame:
     return first.groupBy("path", "dataset").agg(F.collect_list(F.struct("quarter", "col_num")).alias("periods"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast a lookup table only after counting it under max_rows; otherwise
-    leave the join strategy to adaptive execution."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def tidy(qcells: DataFrame, registry: DataFrame, layouts: DataFrame, run_date=None,
          keep_path: bool = False) -> DataFrame:
     """Tidy rows of every release in `qcells` (see tidy_rows)."""
@@ -308,7 +303,7 @@ def label_variants_report(qcells: DataFrame, registry: DataFrame, layouts: DataF
     lab = (qcells.filter((F.col("row_num") >= FIRST_BODY_ROW) & (F.col("col_num") == 1))
            .select("path", "dataset", (F.col("row_num") - FIRST_BODY_ROW).cast("long").alias("row_id"),
                    strip_notes("cell_text").alias("cleaned")))
-    expected = F.broadcast(layouts.select("layout", "row_id", F.col("label").alias("expected")))
+    expected = broadcast_if_small(layouts.select("layout", "row_id", F.col("label").alias("expected")))
     j = (lab.join(registry.select("dataset", "layout"), "dataset", "left")
          .join(expected, ["layout", "row_id"], "left"))
     diff = j.filter(F.col("expected").isNull() | ~F.col("cleaned").eqNullSafe(F.col("expected")))
