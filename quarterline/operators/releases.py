@@ -72,12 +72,6 @@ def header_period_report(qcells: DataFrame) -> DataFrame:
                     "provisional", F.coalesce(repeated, F.lit(False)).alias("repeated"))
 
 
-def body_rows(qcells: DataFrame) -> DataFrame:
-    """Distinct body rows holding any cell, per release."""
-    return (qcells.filter(F.col("row_num") >= FIRST_BODY_ROW)
-            .groupBy("path", "row_num").agg(F.count(F.lit(1)).alias("n_cells")))
-
-
 def release_summary(rows: DataFrame) -> DataFrame:
     """Per release from its sheet rows: dataset, time, body rows and period columns.
 
