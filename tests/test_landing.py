@@ -70,3 +70,18 @@ def test_sample_covers_every_dataset(spark, request, which):
     n = df.groupBy("dataset").agg(F.least(F.count(F.lit(1)), F.lit(3)).alias("want"))
     bad = per.join(n, "dataset", "full").filter(~F.col("count").eqNullSafe(F.col("want")))
     assert bad.count() == 0
+
+
+def test_sample_is_close_to_uniform(spark):
+    import datetime as dt
+    from collections import Counter
+    # 400 made-up datasets of 10 files each; every position should be picked about k/n of the time.
+    t = dt.datetime(2024, 1, 1)
+    rows = [(d * 10 + i, f"d{d}", f"/l/d{d}/{i}.xlsx", t, 1, b"x") for d in range(400) for i in range(10)]
+    picked = sample_files(spark.createDataFrame(rows, LANDED_FILES), k=3, seed=17).collect()
+    per_dataset = Counter(r["dataset"] for r in picked)
+    assert len(per_dataset) == 400 and set(per_dataset.values()) == {3}
+    hits = Counter(r["file_id"] % 10 for r in picked)
+    expected = 400 * 3 / 10
+    assert set(hits) == set(range(10))
+    assert all(abs(h - expected) < 0.25 * expected for h in hits.values()), hits
