@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_for(name: str) -> str:
     """The SQL text for `name`, from the first operator folder that has it."""
     for package in ("quarterline.operators.sql",):
         f = resources.files(package).joinpath(f"{name}.sql")

@@ -6,7 +6,7 @@ import pytest
 from quarterline.operators.audits import landing_inventory
 from quarterline.plans import audit_jobs
 from quarterline.sources.tables import LANDED_FILES
-from quarterline.sql import reference_sql
+from quarterline.sql import sql_for
 from tests.compare import assert_same, duck
 from tests.workbooks_util import make_xlsx, quarter_sheet
 
@@ -15,7 +15,7 @@ from tests.workbooks_util import make_xlsx, quarter_sheet
 def test_store_vs_release_matches_sql(spark, request, which):
     tables = request.getfixturevalue(which)
     df = audit_jobs.store_vs_release_check(spark, tables)
-    assert_same(df, duck(tables).sql(reference_sql("store_vs_release_check")).df())
+    assert_same(df, duck(tables).sql(sql_for("store_vs_release_check")).df())
 
 
 def test_delivery_delay(spark, sf001):

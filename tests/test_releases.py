@@ -1,7 +1,7 @@
 import pytest
 
 from quarterline.plans import release_jobs
-from quarterline.sql import reference_sql
+from quarterline.sql import sql_for
 from tests.compare import assert_same, duck
 
 NAMES = ["release_catalog", "freshness_gate", "header_period_report", "provisional_quarters", "publication_lag",
@@ -13,7 +13,7 @@ NAMES = ["release_catalog", "freshness_gate", "header_period_report", "provision
 def test_matches_sql(spark, request, which, name):
     tables = request.getfixturevalue(which)
     df = getattr(release_jobs, name)(spark, tables)
-    expected = duck(tables).sql(reference_sql(name)).df()
+    expected = duck(tables).sql(sql_for(name)).df()
     assert_same(df, expected)
 
 

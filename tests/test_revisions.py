@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterline.plans import revision_jobs
-from quarterline.sql import reference_sql
+from quarterline.sql import sql_for
 from tests.compare import assert_same, duck
 
 NAMES = ["revision_history", "latest_value_as_of", "duplicate_deliveries", "revision_size_by_age",
@@ -14,7 +14,7 @@ NAMES = ["revision_history", "latest_value_as_of", "duplicate_deliveries", "revi
 def test_matches_sql(spark, request, which, name):
     tables = request.getfixturevalue(which)
     df = getattr(revision_jobs, name)(spark, tables)
-    expected = duck(tables).sql(reference_sql(name)).df()
+    expected = duck(tables).sql(sql_for(name)).df()
     assert_same(df, expected)
 
 
