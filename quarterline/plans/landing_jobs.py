@@ -48,8 +48,10 @@ def quarantine_bad_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset the most recently modified .xlsx file."""
     return L.latest_file(landed_files(spark, tables_dir))
 
 
 def sample_files_for_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three landed files per dataset chosen at random (reproducibly) for audit."""
     return L.sample_files(landed_files(spark, tables_dir))

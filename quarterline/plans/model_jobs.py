@@ -10,24 +10,30 @@ from quarterline.sources.tables import pub_pages, series_store
 
 
 def trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next four quarters of every series from a linear trend with quarter-of-year effects."""
     return Fc.trend_forecast(series_store(spark, tables_dir))
 
 
 def holt_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next four quarters of every series by Holt's linear exponential smoothing."""
     return Fc.holt_forecast(series_store(spark, tables_dir))
 
 
 def changepoint_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarters where a series moves to a new level."""
     return Fc.changepoints(series_store(spark, tables_dir))
 
 
 def approx_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of published totals per category."""
     return Fc.approx_quantiles_by_category(series_store(spark, tables_dir))
 
 
 def page_relevance_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score of every successfully fetched page as a statistics publication page."""
     return Lg.page_relevance(pub_pages(spark, tables_dir))
 
 
 def series_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series grouped by seasonal shape and growth with k-means."""
     return Lg.series_clusters(series_store(spark, tables_dir))

@@ -24,35 +24,43 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def release_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every extracted release: periods, body rows and whether it is its dataset's current one."""
     return R.release_catalog(_raw(spark, tables_dir))
 
 
 def freshness_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset, whether its current release holds a quarter newer than the last one seen."""
     return R.freshness_gate(_qcells(spark, tables_dir), dataset_registry(spark, tables_dir))
 
 
 def header_period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every header cell of every release reads as a period, flagging repeats."""
     return R.header_period_report(_qcells(spark, tables_dir))
 
 
 def provisional_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarters each dataset's current release still marks as provisional."""
     return R.provisional_quarters(_qcells(spark, tables_dir))
 
 
 def label_variants_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Body labels that, once cleaned, differ from the layout's label at their row."""
     return R.label_variants_report(_qcells(spark, tables_dir), dataset_registry(spark, tables_dir),
                                    flow_layouts(spark, tables_dir))
 
 
 def publication_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from the end of each release's latest quarter to the day it was produced."""
     return R.publication_lag(_qcells(spark, tables_dir))
 
 
 def release_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number, span and median spacing in days of each dataset's releases."""
     return R.release_cadence(sheet_cells(spark, tables_dir).select("path", "dataset", "modified_at"))
 
 
 def cell_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric, marker and missing body cells of every release."""
     return R.cell_quality_profile(_raw(spark, tables_dir))
 
 
@@ -127,12 +135,14 @@ def tidy_all_releases(spark: SparkSession, tables_dir: str, run_date=None) -> Da
 
 
 def first_vs_latest_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and latest non-null estimate of every quarter across a dataset's releases."""
     qc = _raw(spark, tables_dir)
     t = R.tidy(qc, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), keep_path=True)
     return R.first_vs_latest_estimate(t, R.releases(qc))
 
 
 def release_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value-by-value comparison of each dataset's newest release with the one before."""
     qc = _raw(spark, tables_dir)
     roles = R.last_two_releases(R.releases(qc))
     two = qc.join(roles.select("path"), "path", "left_semi")
@@ -153,6 +163,7 @@ def sheet_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hierarchy_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every layout row with its depth, root and label path from the root."""
     from quarterline.operators.layouts import hierarchy_rollup as rollup
     return rollup(flow_layouts(spark, tables_dir))
 

@@ -9,28 +9,35 @@ from quarterline.sources.tables import value_revisions
 
 
 def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key: how many revisions, over what period, first and last value."""
     return V.revision_history(value_revisions(spark, tables_dir))
 
 
 def latest_value_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The value each key had as known on 2022-01-01 UTC."""
     return V.latest_value_as_of(value_revisions(spark, tables_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revisions delivered more than once and whether the copies differ."""
     return V.duplicate_deliveries(value_revisions(spark, tables_dir))
 
 
 def revision_size_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and largest change between consecutive revisions by age in quarters."""
     return V.revision_size_by_age(value_revisions(spark, tables_dir))
 
 
 def out_of_order_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revisions that arrived after a newer publication of the same key."""
     return V.out_of_order_revisions(value_revisions(spark, tables_dir))
 
 
 def approx_distinct_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct series-quarter keys per dataset, with exact row counts."""
     return V.approx_distinct_series(value_revisions(spark, tables_dir))
 
 
 def approx_heavy_revision_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty series-quarter keys revised most often."""
     return V.heavy_revision_keys(value_revisions(spark, tables_dir))
