@@ -26,7 +26,10 @@ def main(argv: list[str] | None = None) -> int:
     a = p.parse_args(argv)
     jobs = all_jobs()
     if a.list or not a.job:
-        print("\n".join(sorted(jobs)))
+        width = max(len(n) for n in jobs)
+        for name in sorted(jobs):
+            doc = (jobs[name].__doc__ or "").strip().splitlines()[0]
+            print(f"{name:<{width}}  {doc}")
         return 0
     if a.job not in jobs or not a.tables_dir:
         p.error(f"unknown job or missing tables folder: {a.job}")
