@@ -34,7 +34,12 @@ def quarter_cells(cells: DataFrame) -> DataFrame:
 
 
 def releases(qcells: DataFrame) -> DataFrame:
-    """One row per release: path, dataset, modified_at."""
+    """One row per release: path, dataset, modified_at.
+
+    Works on cells as stored: copies do not change the result, and the
+    per-path aggregation collapses map-side, so pass raw cells rather than
+    deduplicated ones.
+    """
     return qcells.groupBy("path").agg(F.first("dataset").alias("dataset"),
                                       F.first("modified_at").alias("modified_at"))
 
@@ -112,6 +117,8 @@ def freshness_gate(qcells: DataFrame, registry: DataFrame, admit_equal: bool = F
 
     Strictly newer by default; `admit_equal` also takes a release whose
     latest quarter equals the one seen, to pick up same-quarter revisions.
+    `qcells` may hold repeated extractions: neither the release list nor the
+    latest period depends on copies.
     """
     cur = current_paths(releases(qcells))
     latest = latest_periods(qcells.join(cur.select("path"), "path", "left_semi"))
@@ -236,7 +243,7 @@ def stage_counts(tidy_rows: DataFrame) -> DataFrame:
 
 
 def current_quarter_cells(qcells: DataFrame) -> DataFrame:
-    """Cells of each dataset's current release only."""
+    """Cells of each dataset's current release only (copies kept as given)."""
     cur = current_paths(releases(qcells)).select("path")
     return qcells.join(cur, "path", "left_semi")
 

@@ -59,7 +59,7 @@ def advance_seen(spark: SparkSession, tables_dir: str, run_ts=None, run_date=Non
     quarter advanced.  A failed store write leaves the registry as it was.
     """
     registry = dataset_registry(spark, tables_dir)
-    gate = R.freshness_gate(R.quarter_cells(sheet_cells(spark, tables_dir)), registry)
+    gate = R.freshness_gate(R.quarter_cells_raw(sheet_cells(spark, tables_dir)), registry)
     new_paths = gate.filter("is_new").select("path")
     raw = R.quarter_cells_raw(sheet_cells(spark, tables_dir)).join(new_paths, "path", "left_semi")
     source = M.tidy_as_store(R.tidy(raw, registry, flow_layouts(spark, tables_dir), run_date=run_date))

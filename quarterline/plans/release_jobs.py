@@ -30,7 +30,7 @@ def release_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def freshness_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset, whether its current release holds a quarter newer than the last one seen."""
-    return R.freshness_gate(_qcells(spark, tables_dir), dataset_registry(spark, tables_dir))
+    return R.freshness_gate(_raw(spark, tables_dir), dataset_registry(spark, tables_dir))
 
 
 def header_period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def header_period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def provisional_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarters each dataset's current release still marks as provisional."""
-    return R.provisional_quarters(_qcells(spark, tables_dir))
+    return R.provisional_quarters(_raw(spark, tables_dir))
 
 
 def label_variants_report(spark: SparkSession, tables_dir: str) -> DataFrame:
