@@ -99,3 +99,13 @@ def test_advance_seen_moves_only_new_datasets(spark, sf001):
         else:
             assert r["last_quarter"] == registry[d]["last_quarter"]
             assert r["updated_at"] == registry[d]["updated_at"]
+
+
+def test_csv_single_file_on_request(spark, sf001):
+    from quarterline.plans.maintenance_jobs import TIDY_SCHEMA
+    from quarterline.plans.release_jobs import tidy_current
+    df = tidy_current(spark, sf001, run_date="2024-01-02")
+    out = tempfile.mkdtemp(prefix="csv1-") + "/t"
+    M.write_csv(df, out, num_files=1)
+    assert len(glob.glob(os.path.join(out, "part-*.csv"))) == 1
+    assert _multiset(M.read_csv(spark, out, TIDY_SCHEMA)) == _multiset(df)
