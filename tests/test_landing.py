@@ -85,3 +85,21 @@ def test_sample_is_close_to_uniform(spark):
     expected = 400 * 3 / 10
     assert set(hits) == set(range(10))
     assert all(abs(h - expected) < 0.25 * expected for h in hits.values()), hits
+
+
+def test_landing_folder_listing(spark):
+    import os
+    import tempfile
+    from quarterline.sources.workbooks import read_landing_folder
+    root = tempfile.mkdtemp(prefix="landing-list-")
+    for ds in ("a", "b"):
+        os.makedirs(os.path.join(root, ds))
+        with open(os.path.join(root, ds, "w.xlsx"), "wb") as f:
+            f.write(GOOD)
+    with open(os.path.join(root, "a", "export.csv"), "wb") as f:
+        f.write(b"x,y\n")
+    files = read_landing_folder(spark, root)
+    got = sorted((r["dataset"], r["path"].rsplit("/", 1)[-1], r["length"]) for r in files.collect())
+    assert got == [("a", "export.csv", 4), ("a", "w.xlsx", len(GOOD)), ("b", "w.xlsx", len(GOOD))]
+    assert {r["reason"] for r in quarantine(files).collect()} == {"not_workbook"}
+    assert files.select("file_id").distinct().count() == 3

@@ -57,9 +57,11 @@ def test_trend_forecast_matches_least_squares(spark, request, which):
         assert math.isclose(r.forecast, value, rel_tol=1e-6, abs_tol=1e-4)
 
 
-def test_holt_forecast_matches_recursion(spark, sf001):
-    got = Fc.holt_forecast(series_store(spark, sf001)).toPandas()
-    pts = _latest_points(sf001)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_holt_forecast_matches_recursion(spark, request, which):
+    tables = request.getfixturevalue(which)
+    got = Fc.holt_forecast(series_store(spark, tables)).toPandas()
+    pts = _latest_points(tables)
     n = 0
     for key, g in pts.groupby(["dataset", "category", "sub_category"]):
         g = g.sort_values("quarter")
