@@ -18,9 +18,11 @@ def test_store_vs_release_matches_sql(spark, request, which):
     assert_same(df, duck(tables).sql(sql_for("store_vs_release_check")).df())
 
 
-def test_delivery_delay(spark, sf001):
-    got = audit_jobs.revision_delivery_delay(spark, sf001).toPandas()
-    chosen = duck(sf001).sql("""
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_delivery_delay(spark, request, which):
+    tables = request.getfixturevalue(which)
+    got = audit_jobs.revision_delivery_delay(spark, tables).toPandas()
+    chosen = duck(tables).sql("""
         SELECT dataset, strftime(published_at, '%Y-%m') AS month,
                (epoch_us(received_at) - epoch_us(published_at)) / 86400000000.0 AS d
         FROM (SELECT *, row_number() OVER (PARTITION BY revision_id ORDER BY received_at, quantity NULLS FIRST) rn

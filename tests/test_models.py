@@ -92,9 +92,11 @@ def test_changepoint_finds_a_step(spark):
     assert found[0]["shift"] == pytest.approx(100.0, abs=2)
 
 
-def test_quantiles_within_rank_allowance(spark, sf001):
-    got = Fc.approx_quantiles_by_category(series_store(spark, sf001)).toPandas()
-    pts = _latest_points(sf001)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_quantiles_within_rank_allowance(spark, request, which):
+    tables = request.getfixturevalue(which)
+    got = Fc.approx_quantiles_by_category(series_store(spark, tables)).toPandas()
+    pts = _latest_points(tables)
     tot = pts[pts.category == pts.sub_category]
     for r in got.itertuples(index=False):
         v = np.sort(tot[(tot.dataset == r.dataset) & (tot.category == r.category)]["quantity"].to_numpy())
