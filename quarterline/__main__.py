@@ -16,6 +16,7 @@ from quarterline.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, then list the jobs or run one."""
     p = argparse.ArgumentParser(prog="quarterline", description="Run a quarterline job over a folder of tables.")
     p.add_argument("job", nargs="?")
     p.add_argument("tables_dir", nargs="?")

@@ -33,6 +33,7 @@ def header_quarter(header) -> Column:
 
 
 def is_provisional(header) -> Column:
+    """True when the header carries a "[provisional]" marker, ignoring case."""
     return F.coalesce(_c(header).rlike(PROVISIONAL_PATTERN), F.lit(False))
 
 

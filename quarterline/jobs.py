@@ -17,6 +17,7 @@ _NOT_JOBS = {"log_validation_failures", "tidy_current", "tidy_all", "latest_link
 
 
 def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Job name to job function, for every job in the plan modules."""
     jobs = {}
     for m in _MODULES:
         for name, fn in vars(m).items():

@@ -88,6 +88,7 @@ def trend_forecast(store: DataFrame, min_rows: int = 8) -> DataFrame:
 
 
 def holt_series(alpha: float = 0.5, beta: float = 0.3):
+    """Per-series Holt recursion for applyInPandas: four forecasts from level and trend."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("qidx")
         x = pdf["quantity"].to_numpy(float)

@@ -48,6 +48,7 @@ def page_features(pages: DataFrame, term: str = SEARCH_TERM, topic: str = "crude
 
 
 def relevance_pipeline(reg: float = 0.2) -> Pipeline:
+    """Assembler and logistic regression over the dense page signals."""
     assemble = VectorAssembler(inputCols=PAGE_FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
                             maxIter=200)

@@ -42,6 +42,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY) -> D
 
 
 def year_of(quarter: str = "quarter"):
+    """Year as int from a quarter that starts with four digits, else NULL."""
     q = F.col(quarter)
     return F.when(q.rlike(r"^\d{4}"), F.substring(q, 1, 4).try_cast("int"))
 

@@ -23,6 +23,7 @@ CRUDE = "Indigenous production_Crude Oil & NGLs"
 FEEDSTOCKS = "Indigenous production_Feedstocks"
 
 def q():
+    """The quantity column."""
     return F.col("quantity")
 
 

@@ -123,6 +123,7 @@ def tidy_release(spark: SparkSession, tables_dir: str, run_date=None, on_failure
 
 
 def tidy_all(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
+    """Tidy rows of every release, keeping the path, not written."""
     return R.tidy(_raw(spark, tables_dir), dataset_registry(spark, tables_dir),
                   flow_layouts(spark, tables_dir), run_date=run_date, keep_path=True)
 

@@ -91,6 +91,7 @@ SCHEMAS = {
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """File of table `name` in `base_dir`."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -101,28 +102,35 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def pub_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetched publication pages."""
     return read_table(spark, base_dir, "pub_pages")
 
 
 def landed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed workbook files with their content."""
     return read_table(spark, base_dir, "landed_files")
 
 
 def sheet_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cells of extracted releases."""
     return read_table(spark, base_dir, "sheet_cells")
 
 
 def dataset_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publication series with their layout and last quarter taken in."""
     return read_table(spark, base_dir, "dataset_registry")
 
 
 def flow_layouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row layouts of the sheet types."""
     return read_table(spark, base_dir, "flow_layouts")
 
 
 def series_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored tidy quarterly table."""
     return read_table(spark, base_dir, "series_store")
 
 
 def value_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed of value revisions."""
     return read_table(spark, base_dir, "value_revisions")

@@ -65,6 +65,7 @@ def _q(tag: str) -> str:
 
 
 def column_number(letters: str) -> int:
+    """Column letters to a 1-based number (A is 1, AA is 27)."""
     n = 0
     for ch in letters.upper():
         n = n * 26 + (ord(ch) - 64)
@@ -212,6 +213,7 @@ def _status_batches(batches: Iterator[pd.DataFrame], sheet_name: str) -> Iterato
 
 
 def is_workbook_path(path="path"):
+    """True for paths ending in .xlsx, ignoring case."""
     p = F.col(path) if isinstance(path, str) else path
     return p.rlike(WORKBOOK_SUFFIX)
 

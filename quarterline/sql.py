@@ -21,5 +21,6 @@ def sql_for(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of all queries that have a SQL statement."""
     root = resources.files("quarterline.operators.sql")
     return sorted(p.name[:-4] for p in root.iterdir() if p.name.endswith(".sql"))

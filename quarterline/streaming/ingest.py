@@ -48,6 +48,7 @@ def accepted_files(latest: DataFrame, seen: DataFrame) -> DataFrame:
 
 def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, out_dir: str, store0: DataFrame,
                  registry: DataFrame, layouts: DataFrame, run_date=None) -> None:
+    """Handle one micro-batch of landed files (see the module docstring)."""
     cells_dir, q_dir = f"{out_dir}/cells", f"{out_dir}/quarantine"
     store_dir, seen_dir = f"{out_dir}/store", f"{out_dir}/seen"
     meta = files.select("file_id", "dataset", "path", "modification_time", "length")
@@ -112,6 +113,7 @@ def run_ingest(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: s
 
 
 def current_store(spark: SparkSession, out_dir: str, store0: DataFrame) -> DataFrame:
+    """The latest store version written by the intake, or the starting store."""
     s = read_latest(spark, f"{out_dir}/store", SERIES_STORE)
     return store0.select(*STORE_COLUMNS) if s is None else s
 

@@ -34,5 +34,6 @@ def run_latest_links(spark: SparkSession, tables_dir: str, links_dir: str, check
 
 
 def latest_links(spark: SparkSession, links_dir: str) -> DataFrame:
+    """The latest committed link table (empty before the first batch)."""
     s = read_latest(spark, links_dir, LINKS)
     return s if s is not None else empty(spark, LINKS)
