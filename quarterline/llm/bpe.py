@@ -37,7 +37,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # A space before a visible character always starts a new piece.
 PIECE_START = regex.compile(r" (?=\S)")
 UNEVEN_SPACE = regex.compile(r" (?:\s|$)")
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 120_000
+ROWS_AT_ONCE = 256
 DECODE_IDS = 1_000_000
 NEVER = 1 << 60
 
@@ -49,49 +50,67 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class Bpe:
-    """Vocabulary, merge table and caches of one tokenizer file."""
+class Tokens:
+    """The bytes of every token of a tokenizer file, and decoding with them."""
 
     def __init__(self, spec: str):
-        data = json.loads(spec)
-        if data.get("normalizer") or (data.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
+        self.data = json.loads(spec)
+        if self.data.get("normalizer") or (self.data.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
             raise ValueError("the tokenizer must be byte-level, without a normalizer")
         alphabet = byte_alphabet()
-        as_bytes = lambda token: bytes(alphabet[c] for c in token)
-        vocab = data["model"]["vocab"]
-        self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        size = 1 + max([*vocab.values(), *self.special.values()])
-        tokens = [b""] * size
+        vocab = self.data["model"]["vocab"]
+        self.special = {t["content"]: t["id"] for t in self.data["added_tokens"]}
+        self.tokens = [b""] * (1 + max([*vocab.values(), *self.special.values()]))
         for token, i in vocab.items():
-            tokens[i] = as_bytes(token)
+            self.tokens[i] = bytes(alphabet[c] for c in token)
         for token, i in self.special.items():
-            tokens[i] = token.encode()
-        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in tokens])]).astype(np.int64)
-        self.blob = np.frombuffer(b"".join(tokens), np.uint8)
-        self.width = [len(t) for t in tokens]
+            self.tokens[i] = token.encode()
+        self.width = [len(t) for t in self.tokens]
+        self.offsets = np.concatenate([[0], np.cumsum(self.width)]).astype(np.int32)
+        self.blob = np.frombuffer(b"".join(self.tokens), np.uint8)
+
+    def decode(self, packed: bytes | None) -> str:
+        """The text of packed ids; bytes that are not UTF-8 become U+FFFD."""
+        ids = np.frombuffer(packed or b"", "<u4")
+        parts = []
+        for k in range(0, len(ids), DECODE_IDS):
+            some = ids[k:k + DECODE_IDS]
+            start, width = self.offsets[some], self.offsets[some + 1] - self.offsets[some]
+            ends = np.cumsum(width, dtype=np.int32)
+            parts.append(self.blob[np.repeat(start - ends + width, width) + np.arange(ends[-1], dtype=np.int32)].tobytes())
+        return b"".join(parts).decode("utf-8", "replace")
+
+
+class Encoder(Tokens):
+    """The merge table of a tokenizer file, and encoding with it."""
+
+    def __init__(self, spec: str):
+        super().__init__(spec)
+        vocab, merges = self.data["model"]["vocab"], self.data["model"]["merges"]
+        self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.merged: dict[tuple[int, int], int] = {}
-        self.rank = [-1] * size
-        self.halves = [(-1, -1)] * size
-        for rank, pair in enumerate(data["model"]["merges"]):
+        self.rank = [-1] * len(self.tokens)
+        self.halves = [(-1, -1)] * len(self.tokens)
+        for rank, pair in enumerate(merges):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
-            whole = vocab[left + right]
+            joined = vocab[left + right]
             self.merged[vocab[left], vocab[right]] = rank
-            if self.rank[whole] < 0:
-                self.rank[whole], self.halves[whole] = rank, (vocab[left], vocab[right])
+            if self.rank[joined] < 0:
+                self.rank[joined], self.halves[joined] = rank, (vocab[left], vocab[right])
         self.automaton = ahocorasick.Automaton()
         self.whole: dict[str, int] = {}
         for i in vocab.values():
-            if len(tokens[i]) == 1 or self.rank[i] >= 0:
-                text = tokens[i].decode("latin-1")
+            if self.width[i] == 1 or self.rank[i] >= 0:
+                text = self.tokens[i].decode("latin-1")
                 self.automaton.add_word(text, i)
                 self.whole[text] = i
         self.automaton.make_automaton()
-        # For each token the next shorter one that it starts with.
         self.widest = max(map(len, self.whole))
-        self.shorter = [-1] * size
+        # For each token the next shorter one that it starts with.
+        self.shorter = [-1] * len(self.tokens)
         for token, i in self.whole.items():
-            self.shorter[i] = next((self.whole[token[:k]] for k in range(len(token) - 1, 0, -1) if token[:k] in self.whole), -1)
+            starts = (token[:k] for k in range(len(token) - 1, 0, -1))
+            self.shorter[i] = next((self.whole[t] for t in starts if t in self.whole), -1)
         self.pairs = Recent(lambda pair: self.stands(*pair), CACHE_ENTRIES // 2)
         self.words = Recent(self.encode_word, CACHE_ENTRIES // 3)
         self.pieces = Recent(lambda piece: self.encode_piece(" " + piece), CACHE_ENTRIES)
@@ -162,11 +181,12 @@ class Bpe:
             out = [self.encode_piece(first)]
         return out + list(map(self.pieces.__getitem__, rest))
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers.
 
         Special tokens spelt out in the text get their own ids.
         """
+        text = text or ""
         if not self.special_split or not any(s in text for s in self.special):
             return b"".join(self.encode_plain(text))
         out: list[bytes] = []
@@ -177,22 +197,15 @@ class Bpe:
                 out += self.encode_plain(part)
         return b"".join(out)
 
-    def decode(self, packed: bytes) -> str:
-        """The text of packed ids; bytes that are not UTF-8 become U+FFFD."""
-        ids = np.frombuffer(packed, "<u4")
-        parts = []
-        for k in range(0, len(ids), DECODE_IDS):
-            some = ids[k:k + DECODE_IDS]
-            start, width = self.offsets[some], self.offsets[some + 1] - self.offsets[some]
-            ends = np.cumsum(width)
-            if len(ends):
-                parts.append(self.blob[np.repeat(start - ends + width, width) + np.arange(ends[-1])].tobytes())
-        return b"".join(parts).decode("utf-8", "replace")
+
+@lru_cache(maxsize=2)
+def _encoder(spec: str) -> Encoder:
+    return Encoder(spec)
 
 
 @lru_cache(maxsize=2)
-def _tables(spec: str) -> Bpe:
-    return Bpe(spec)
+def _tokens(spec: str) -> Tokens:
+    return Tokens(spec)
 
 
 def default_tokenizer() -> str:
@@ -215,8 +228,10 @@ def _by_row(rows: DataFrame, target: str, kind: type, task, keep: bool) -> DataF
         apply = task()
         names = [f.name for f in kept] + [target]
         for batch in batches:
-            out = pa.array([apply(x) for x in batch.column(batch.num_columns - 1).to_pylist()], arrow)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], out], names)
+            for k in range(0, batch.num_rows, ROWS_AT_ONCE):
+                some = batch.slice(k, ROWS_AT_ONCE)
+                out = pa.array([apply(x) for x in some.column(some.num_columns - 1).to_pylist()], arrow)
+                yield pa.RecordBatch.from_arrays([*some.columns[:len(kept)], out], names)
 
     return rows.mapInArrow(run, StructType([*kept, StructField(target, kind())]))
 
@@ -230,12 +245,7 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "do
     besides the two named are ignored.
     """
     spec = _spec(docs, tokenizer_file)
-
-    def task():
-        bpe = _tables(spec.value)
-        return lambda text: bpe.encode(text or "")
-
-    return _by_row(docs.select(id_col, text_col), "token_ids", BinaryType, task, keep=False)
+    return _by_row(docs.select(id_col, text_col), "token_ids", BinaryType, lambda: _encoder(spec.value).encode, keep=False)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id",
@@ -246,9 +256,4 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None, id_col: str =
     Null ids give an empty text.  Special tokens are spelt out.
     """
     spec = _spec(encoded, tokenizer_file)
-
-    def task():
-        bpe = _tables(spec.value)
-        return lambda ids: bpe.decode(ids or b"")
-
-    return _by_row(encoded.select(id_col, ids_col), "text", StringType, task, keep)
+    return _by_row(encoded.select(id_col, ids_col), "text", StringType, lambda: _tokens(spec.value).decode, keep)
