@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterline.llm import bpe
+from quarterline.llm.near_duplicates import near_duplicates
+from quarterline.llm.passages import cut_repeated_passages
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,3 +28,13 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the class of its near duplicates and the class's size."""
+    return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that earlier documents hold too."""
+    return cut_repeated_passages(_table(spark, tables_dir, "documents"))
