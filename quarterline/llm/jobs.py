@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.llm import bpe
+from quarterline.llm import bpe, toxicity
+from quarterline.llm.decontamination import contaminated
 from quarterline.llm.near_duplicates import near_duplicates
 from quarterline.llm.passages import cut_repeated_passages
 
@@ -38,3 +39,13 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that earlier documents hold too."""
     return cut_repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the probabilities of the toxicity categories."""
+    return toxicity.judged(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, word for word or edited."""
+    return contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
