@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from quarterline.llm.words import Recent, words
 
 STARTS = (4, 5, 6)
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 12_000
 FEATURES = 3_000
 FOLDS = 4
 THRESHOLD = 0.5
