@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.llm import bpe, sharding, token_files, toxicity, url_filter
+from quarterline.llm import bpe, licenses, sharding, token_files, toxicity, url_filter
 from quarterline.llm.decontamination import contaminated
 from quarterline.llm.near_duplicates import near_duplicates
 from quarterline.llm.passages import cut_repeated_passages
@@ -80,3 +80,8 @@ def packed_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("token_ids").alias("ids_crc32"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the license phrases and notices it holds."""
+    return licenses.scan(_table(spark, tables_dir, "documents"))
