@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.llm import bpe, licenses, sharding, token_files, toxicity, url_filter
+from quarterline.llm import bpe, fingerprints, licenses, sharding, token_files, toxicity, url_filter
 from quarterline.llm.decontamination import contaminated
 from quarterline.llm.near_duplicates import near_duplicates
 from quarterline.llm.passages import cut_repeated_passages
@@ -85,3 +85,8 @@ def packed_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the license phrases and notices it holds."""
     return licenses.scan(_table(spark, tables_dir, "documents"))
+
+
+def version_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with an edited version and the next document."""
+    return fingerprints.edited_versions(_table(spark, tables_dir, "documents"))
