@@ -57,10 +57,12 @@ def with_next(docs: DataFrame) -> DataFrame:
     groups = groups.select("group", F.coalesce(F.lead("top").over(order), F.max("top").over(whole)).alias("top"))
     follows = blocks.join(groups, "group").select("block", F.coalesce(
         F.lead("block").over(Window.partitionBy("group").orderBy(F.desc("block"))), "top").alias("after"))
-    heads = linked.where("nth = 1").select(F.col("block").alias("after"), *[F.col(c).alias(f"next_{c}") for c in others])
-    ends = linked.where("inside IS NULL").select("id", *others, "block").join(follows, "block").join(heads, "after")
-    columns = ["id", *others, *[f"next_{c}" for c in others]]
-    return linked.where("inside").select(columns).union(ends.select(columns))
+    heads = linked.where("nth = 1").select(F.col("block").alias("after"), *[F.col(c).alias(f"head_{c}") for c in others])
+    heads = follows.join(heads, "after").drop("after")
+    # The blocks stay where they are; only their heads travel.
+    return linked.join(heads, "block", "left").select(
+        "id", *others, *[F.when(F.col("inside"), F.col(f"next_{c}")).otherwise(F.col(f"head_{c}")).alias(f"next_{c}")
+                         for c in others])
 
 
 def _cell(digest: Column, table: Column | int, cells: Column | int) -> Column:
