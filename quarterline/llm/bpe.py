@@ -218,42 +218,57 @@ def _spec(docs: DataFrame, tokenizer_file: str | None):
         return docs.sparkSession.sparkContext.broadcast(f.read())
 
 
-def _by_row(rows: DataFrame, target: str, kind: type, task, keep: bool) -> DataFrame:
-    """Apply a function to the last column of every row; keep the others, and
-    that column too if asked."""
-    arrow = pa.binary() if kind is BinaryType else pa.string()
-    kept = rows.schema.fields if keep else rows.schema.fields[:-1]
+def _by_row(rows: DataFrame, names: list[str], kinds: list[type], task) -> DataFrame:
+    """Keep the id column and replace the other one by what a function makes
+    of its value, one new column per name."""
+    arrow = [pa.binary() if kind is BinaryType else pa.string() for kind in kinds]
+    schema = StructType([rows.schema[0], *(StructField(n, kind()) for n, kind in zip(names, kinds))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = task()
-        names = [f.name for f in kept] + [target]
         for batch in batches:
             for k in range(0, batch.num_rows, ROWS_AT_ONCE):
                 some = batch.slice(k, ROWS_AT_ONCE)
-                out = pa.array([apply(x) for x in some.column(some.num_columns - 1).to_pylist()], arrow)
-                yield pa.RecordBatch.from_arrays([*some.columns[:len(kept)], out], names)
+                made = zip(*map(apply, some.column(1).to_pylist()))
+                yield pa.RecordBatch.from_arrays([some.column(0), *map(pa.array, made, arrow)], schema.names)
 
-    return rows.mapInArrow(run, StructType([*kept, StructField(target, kind())]))
+    return rows.mapInArrow(run, schema)
 
 
-def encode(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text",
+           decoded: bool = False) -> DataFrame:
     """Token ids of every text: the id column and `token_ids`, binary, holding
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers.  With `decoded`, the ids are also
+    decoded at once, into `text`.
 
     A null text is encoded as an empty one and has no ids.  Repeated rows stay
     repeated, and rows with a null id are encoded like any other.  Columns
     besides the two named are ignored.
     """
     spec = _spec(docs, tokenizer_file)
-    return _by_row(docs.select(id_col, text_col), "token_ids", BinaryType, lambda: _encoder(spec.value).encode, keep=False)
+
+    def task():
+        coder = _encoder(spec.value)
+
+        def apply(text: str | None) -> tuple:
+            ids = coder.encode(text)
+            return (ids, coder.decode(ids)) if decoded else (ids,)
+
+        return apply
+
+    return _by_row(docs.select(id_col, text_col), ["token_ids", "text"][:1 + decoded], [BinaryType, StringType][:1 + decoded], task)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id",
-           ids_col: str = "token_ids", keep: bool = False) -> DataFrame:
-    """Texts of token ids as `encode` packs them: the id column and `text`, and
-    between them the ids if `keep` is set.
+           ids_col: str = "token_ids") -> DataFrame:
+    """Texts of token ids as `encode` packs them: the id column and `text`.
 
     Null ids give an empty text.  Special tokens are spelt out.
     """
     spec = _spec(encoded, tokenizer_file)
-    return _by_row(encoded.select(id_col, ids_col), "text", StringType, lambda: _tokens(spec.value).decode, keep)
+
+    def task():
+        tokens = _tokens(spec.value)
+        return lambda ids: (tokens.decode(ids),)
+
+    return _by_row(encoded.select(id_col, ids_col), ["text"], [StringType], task)

@@ -22,9 +22,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, per document."""
-    encoded = bpe.encode(_table(spark, tables_dir, "documents"))
-    decoded = bpe.decode(encoded, keep=True)
-    return decoded.select(
+    return bpe.encode(_table(spark, tables_dir, "documents"), decoded=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -151,9 +151,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keys = texts.select("id", F.explode("keys").alias("key"))
     # Neighbouring sketches together make rarer keys, whose groups hold
     # little besides near duplicates.
-    wider = texts.select("id", F.explode(F.expr(
-        "transform(sequence(1, size(keys) - 1), i -> xxhash64(keys[i - 1], keys[i]))")).alias("key")
-    ) if sketches > 1 else keys.limit(0)
+    wider = texts.select("id", F.explode(F.expr("transform(keys, (key, i) -> xxhash64(key, get(keys, i + 1)))")).alias("key"))
     keys = keys.union(wider)
     leaders = keys.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
     pairs = written(keys.join(leaders, "key").where("id > b").select(F.col("id").alias("a"), "b").distinct(), "pairs")
