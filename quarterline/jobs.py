@@ -13,7 +13,7 @@ _MODULES = [trend_jobs, release_jobs, revision_jobs, discovery_jobs, landing_job
             streaming_jobs, model_jobs, audit_jobs]
 
 # Helpers inside the plan modules that are not jobs of their own.
-_NOT_JOBS = {"log_validation_failures", "tidy_current", "tidy_all", "latest_link_per_url_batch"}
+_NOT_JOBS = {"write_validation_failures", "write_tidy", "tidy_current", "tidy_all", "latest_link_per_url_batch"}
 
 
 def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -3,9 +3,7 @@
 The linear-trend model is fitted from sufficient statistics: one aggregation
 builds each series' normal equations (sums of products of the regressors),
 then the 5 x 5 systems are solved in vectorised NumPy over Arrow batches of
-series.  Holt smoothing is a recursion along the series, so it runs per
-series with applyInPandas; a series holds at most one value per calendar
-quarter, which bounds every group.
+series.  Holt smoothing folds along the sorted array of a series' values.
 """
 
 from __future__ import annotations
@@ -87,30 +85,30 @@ def trend_forecast(store: DataFrame, min_rows: int = 8) -> DataFrame:
     return out.select(*SERIES, "step", index_quarter("qidx").alias("quarter"), "forecast")
 
 
-def holt_series(alpha: float = 0.5, beta: float = 0.3):
-    """Per-series Holt recursion for applyInPandas: four forecasts from level and trend."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("qidx")
-        x = pdf["quantity"].to_numpy(float)
-        if len(x) < 2:
-            return pd.DataFrame(columns=FORECAST_SCHEMA.fieldNames())
-        level, trend = x[0], x[1] - x[0]
-        for v in x[1:]:
-            new_level = alpha * v + (1 - alpha) * (level + trend)
-            trend = beta * (new_level - level) + (1 - beta) * trend
-            level = new_level
-        last = int(pdf["qidx"].iloc[-1])
-        keys = {c: pdf[c].iloc[0] for c in SERIES}
-        return pd.DataFrame([{**keys, "step": h, "qidx": last + h, "forecast": level + h * trend}
-                             for h in range(1, 5)])
-    return run
-
-
 def holt_forecast(store: DataFrame, alpha: float = 0.5, beta: float = 0.3) -> DataFrame:
-    """Next four quarters by Holt's linear exponential smoothing over non-null values."""
-    p = _points(store).select(*SERIES, F.col("qidx").cast("int").alias("qidx"), "quantity")
-    out = p.groupBy(*SERIES).applyInPandas(holt_series(alpha, beta), FORECAST_SCHEMA)
-    return out.select(*SERIES, "step", index_quarter("qidx").alias("quarter"), "forecast")
+    """Next four quarters by Holt's linear exponential smoothing over non-null values.
+
+    A series holds at most one value per quarter, so its values fit into one
+    array, and level and trend are folded along it.
+    """
+    p = _points(store).select(*SERIES, F.struct(F.col("qidx").cast("int").alias("qidx"),
+                                                F.col("quantity").cast("double").alias("quantity")).alias("point"))
+    series = p.groupBy(*SERIES).agg(F.array_sort(F.collect_list("point")).alias("points")).where(F.size("points") > 1)
+
+    def state(level, trend):
+        return F.struct(level.alias("level"), trend.alias("trend"))
+
+    def smoothed(s, point):
+        level = alpha * point["quantity"] + (1 - alpha) * (s["level"] + s["trend"])
+        return state(level, beta * (level - s["level"]) + (1 - beta) * s["trend"])
+
+    first, second = F.col("points")[0]["quantity"], F.col("points")[1]["quantity"]
+    later = F.slice("points", F.lit(2), F.size("points") - 1)
+    out = series.select(*SERIES, F.element_at("points", -1)["qidx"].alias("last"),
+                        F.aggregate(later, state(first, second - first), smoothed).alias("s"),
+                        F.explode(F.sequence(F.lit(1), F.lit(4))).alias("step"))
+    return out.select(*SERIES, "step", index_quarter(F.col("last") + F.col("step")).alias("quarter"),
+                      (F.col("s.level") + F.col("step") * F.col("s.trend")).alias("forecast"))
 
 
 def changepoints(store: DataFrame, window: int = 4, min_score: float = 3.0) -> DataFrame:

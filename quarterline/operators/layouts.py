@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterline.operators.joins import broadcast_if_small
-
 
 def hierarchy_rollup(layouts: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Every layout row with its depth, root and label path from the root.
 
     Walks one parent step per round: each round joins the rows still below a
-    parent to the layout table (a few dozen rows, broadcast once counted), so
+    parent to the layout table (a few dozen rows), so
     the number of rounds is the depth of the deepest row.  A round limit of
     the table's size guards against a cycle in the parent links.
     """
     rows = layouts.select("layout", "row_id", "label", "parent_row_id")
-    parents = broadcast_if_small(rows.select("layout", F.col("row_id").alias("p_id"), F.col("label").alias("p_label"),
-                                      F.col("parent_row_id").alias("p_parent")))
+    parents = rows.select("layout", F.col("row_id").alias("p_id"), F.col("label").alias("p_label"),
+                          F.col("parent_row_id").alias("p_parent"))
     cur = rows.select("layout", "row_id", "label", F.lit(0).alias("depth"), F.col("row_id").alias("root_row_id"),
                       F.col("label").alias("root_label"), F.col("label").alias("path"),
                       F.col("parent_row_id").alias("up"))

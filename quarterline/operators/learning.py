@@ -81,7 +81,8 @@ def series_clusters(store: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:
 
     Features per series: its four seasonal indices and its yearly growth
     relative to its mean level, all standardised.  Series without a complete
-    year have no seasonal shape and are left out.
+    year have no seasonal shape, and series with a mean of zero no relative
+    growth; both are left out.
     """
     idx = seasonal_index(store)
     shape = idx.groupBy(*SERIES).pivot("qtr", [1, 2, 3, 4]).agg(F.first("index"))
@@ -89,7 +90,7 @@ def series_clusters(store: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:
     from quarterline.operators.store import latest_rows, with_periods
     pts = with_periods(latest_rows(store)).filter(F.col("quantity").isNotNull() & F.col("qidx").isNotNull())
     slope = pts.groupBy(*SERIES).agg(
-        (F.covar_samp("qidx", "quantity") / F.var_samp("qidx") * 4 / F.avg("quantity")).alias("growth"),
+        F.try_divide(F.try_divide(F.covar_samp("qidx", "quantity"), F.var_samp("qidx")) * 4, F.avg("quantity")).alias("growth"),
         F.count(F.lit(1)).alias("n_points"))
     feats = shape.join(slope, SERIES).na.drop(subset=["growth"])
     assembler = VectorAssembler(inputCols=["s1", "s2", "s3", "s4", "growth"], outputCol="raw")

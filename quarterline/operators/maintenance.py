@@ -48,9 +48,13 @@ def year_of(quarter: str = "quarter"):
 
 
 def write_partitioned(store: DataFrame, folder: str, fmt: str = "parquet") -> None:
-    """Write rows partitioned by year, replacing only the year partitions present."""
+    """Write rows partitioned by year, replacing only the year partitions present.
+
+    Rows are rebalanced by year: small years share a task, and a large one is
+    split among several.
+    """
     df = store.select(*STORE_COLUMNS, year_of().alias("year"))
-    (df.repartition("year").write.mode("overwrite")
+    (df.hint("rebalance", "year").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("year").format(fmt).save(folder))
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterline.functions.labels import clean_label, file_name, strip_notes
+from quarterline.functions.numbers import finite_number
 from quarterline.functions.periods import header_quarter, is_provisional, quarter_end_date, seen_quarter
-from quarterline.operators.joins import broadcast_if_small
 
 HEADER_ROW = 5
 FIRST_BODY_ROW = 6
@@ -133,11 +133,10 @@ def freshness_gate(qcells: DataFrame, registry: DataFrame, admit_equal: bool = F
 
 
 def layout_rules(layouts: DataFrame) -> DataFrame:
-    """Per layout row: its parent's label and member group.  The layout table
-    holds a few dozen rows; it is broadcast once its count confirms that."""
+    """Per layout row: its parent's label and member group."""
     parent = layouts.select("layout", F.col("row_id").alias("parent_row_id"), F.col("label").alias("parent_label"))
-    return broadcast_if_small(layouts.join(parent, ["layout", "parent_row_id"], "left")
-                              .select("layout", "row_id", "parent_label", "member_group"))
+    return (layouts.join(parent, ["layout", "parent_row_id"], "left")
+            .select("layout", "row_id", "parent_label", "member_group"))
 
 
 def quarter_cells_raw(cells: DataFrame) -> DataFrame:
@@ -198,15 +197,14 @@ def tidy_rows(rows: DataFrame, registry: DataFrame, layouts: DataFrame, run_date
     prefixed with their parent; rows of one member group are summed into one
     series; cells become finite numbers or NULL.  Cells are read once and
     shuffled once, by release: every later step (periods per release, the
-    per-row expansion over periods, the member merge) keeps that partitioning,
-    and the lookups are broadcast.
+    per-row expansion over periods, the member merge) keeps that partitioning.
     """
     periods = release_periods(rows)
     body = (rows.filter(F.col("is_body"))
             .select("path", "dataset", "row_num", (F.col("row_num") - FIRST_BODY_ROW).cast("long").alias("row_id"),
                     clean_label(F.try_element_at("cells", F.lit(1))).alias("label"), "cells")
             .filter(F.col("label").isNotNull()))
-    layout_of = broadcast_if_small(registry.select("dataset", "layout"))
+    layout_of = registry.select("dataset", "layout")
     placed = body.join(layout_of, "dataset", "left").join(layout_rules(layouts), ["layout", "row_id"], "left")
     parent = F.col("parent_label")
     member = parent.isNotNull() & F.col("member_group").isNotNull()
@@ -219,10 +217,9 @@ def tidy_rows(rows: DataFrame, registry: DataFrame, layouts: DataFrame, run_date
         F.when(~member, F.col("row_num")).alias("row_key"))
     grid = placed.join(periods, ["path", "dataset"]).select(
         "path", "dataset", "Category", "Sub_Category", "row_key", F.explode("periods").alias("p"), "cells")
-    v = F.try_element_at("cells", F.col("p.col_num")).try_cast("double")
-    finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+    v = finite_number(F.try_element_at("cells", F.col("p.col_num")))
     grid = grid.select("path", "dataset", "Category", "Sub_Category", "row_key",
-                       F.col("p.quarter").alias("quarter"), F.when(finite, v).alias("v"))
+                       F.col("p.quarter").alias("quarter"), v.alias("v"))
     merged = (grid.groupBy("path", "dataset", "Category", "Sub_Category", "quarter", "row_key")
               .agg(F.sum("v").alias("Quantity")))
     rd = F.current_date() if run_date is None else F.lit(run_date).cast("date")
@@ -304,7 +301,7 @@ def label_variants_report(qcells: DataFrame, registry: DataFrame, layouts: DataF
     lab = (qcells.filter((F.col("row_num") >= FIRST_BODY_ROW) & (F.col("col_num") == 1))
            .select("path", "dataset", (F.col("row_num") - FIRST_BODY_ROW).cast("long").alias("row_id"),
                    strip_notes("cell_text").alias("cleaned")))
-    expected = broadcast_if_small(layouts.select("layout", "row_id", F.col("label").alias("expected")))
+    expected = layouts.select("layout", "row_id", F.col("label").alias("expected"))
     j = (lab.join(registry.select("dataset", "layout"), "dataset", "left")
          .join(expected, ["layout", "row_id"], "left"))
     diff = j.filter(F.col("expected").isNull() | ~F.col("cleaned").eqNullSafe(F.col("expected")))
@@ -347,13 +344,9 @@ def cell_quality_profile(qcells: DataFrame) -> DataFrame:
         F.first(F.when(F.col("is_header"), F.filter(F.map_keys("cells"), lambda c: c >= 2)), True).alias("hcols"))
     body = rows.filter(F.col("is_body")).select("path", "cells").join(base.select("path", "hcols"), "path")
 
-    def finite(text):
-        v = text.try_cast("double")
-        return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-
     in_header = F.filter(F.map_entries("cells"),
                          lambda e: F.coalesce(F.array_contains(F.col("hcols"), e["key"]), F.lit(False)))
-    per_row = body.select("path", F.size(F.filter(in_header, lambda e: finite(e["value"]))).alias("num"),
+    per_row = body.select("path", F.size(F.filter(in_header, lambda e: finite_number(e["value"]).isNotNull())).alias("num"),
                           F.size(in_header).alias("all"))
     counts = per_row.groupBy("path").agg(F.sum("num").alias("n_numeric"),
                                          (F.sum("all") - F.sum("num")).alias("n_marker"))
@@ -421,13 +414,34 @@ def sheet_to_wide(qcells: DataFrame, quarters: list[str]) -> DataFrame:
     body = rows.filter(F.col("is_body")).select("path", "dataset", "row_num", "cells")
     j = body.join(periods, ["path", "dataset"], "left")
 
-    def finite(t):
-        v = t.try_cast("double")
-        return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
-
     wanted = F.array(*[F.lit(q) for q in quarters]) if quarters else F.array().cast("array<string>")
-    vals = F.transform(wanted, lambda q: finite(F.try_element_at("cells", F.try_element_at("where", q))))
+    vals = F.transform(wanted, lambda q: finite_number(F.try_element_at("cells", F.try_element_at("where", q))))
     j = j.select("path", "dataset", "row_num", F.try_element_at("cells", F.lit(1)).alias(LABEL_COLUMN_NAME),
                  vals.alias("vals"))
     return j.select("path", "dataset", "row_num", (F.col("row_num") - FIRST_BODY_ROW).cast("long").alias("row_id"),
                     LABEL_COLUMN_NAME, *[F.col("vals")[i].alias(q) for i, q in enumerate(quarters)])
+
+
+def annual_column_check(qcells: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """Each printed annual total beside the sum of its year's quarters.
+
+    An annual column's header is a bare year.  A repeated year or quarter
+    counts in its leftmost column.  The difference is only given when all four
+    quarters have numbers.
+    """
+    trimmed = F.regexp_replace("cell_text", r"(?U)^\s+|\s+$", "")
+    heads = qcells.where((F.col("row_num") == HEADER_ROW) & (F.col("col_num") >= 2)).select(
+        "path", "col_num", header_quarter("cell_text").alias("quarter"), F.when(trimmed.rlike("^[0-9]{4}$"), trimmed).alias("annual"))
+    heads = heads.withColumn("period", F.coalesce("quarter", "annual")).where("period IS NOT NULL").groupBy("path", "period").agg(
+        F.min("col_num").alias("col_num"))
+    body = qcells.where(F.col("row_num") >= FIRST_BODY_ROW)
+    figures = body.withColumn("v", finite_number(F.col("cell_text"))).where("v IS NOT NULL").join(heads, ["path", "col_num"])
+    is_annual = F.length("period") == 4
+    years = figures.groupBy("path", "dataset", "row_num", F.substring("period", 1, 4).cast("int").alias("year")).agg(
+        F.max(F.when(is_annual, F.col("v"))).alias("annual"), F.count(F.when(~is_annual, 1)).cast("int").alias("n_quarters"),
+        F.sum(F.when(~is_annual, F.col("v"))).alias("quarters_sum")).where("annual IS NOT NULL")
+    labels = body.where("col_num = 1").select("path", "row_num", clean_label("cell_text").alias("label"))
+    gap = F.when(F.col("n_quarters") == 4, F.round(F.col("annual") - F.col("quarters_sum"), 1))
+    return years.join(labels, ["path", "row_num"], "left").select(
+        "path", "dataset", "row_num", "label", "year", "annual", "n_quarters", "quarters_sum", gap.alias("difference"),
+        (F.abs(gap) <= tolerance).alias("consistent"))

@@ -82,17 +82,11 @@ def revision_size_by_age(rev: DataFrame) -> DataFrame:
 
 _OOO_SCHEMA = T.StructType([T.StructField("revision_id", T.LongType()), T.StructField("newer_count", T.LongType())])
 
-# Keys with at most this many revisions are counted by direct comparison;
-# larger ones by a sweep with a Fenwick tree.
-DIRECT_LIMIT = 256
-
 
 def _newer_counts(pub: np.ndarray, rec: np.ndarray) -> np.ndarray:
     """For each revision of one key: revisions with a later publication that
-    were received at or before it."""
+    were received at or before it, by a sweep with a Fenwick tree."""
     n = len(pub)
-    if n <= DIRECT_LIMIT:
-        return ((rec[None, :] <= rec[:, None]) & (pub[None, :] > pub[:, None])).sum(axis=1)
     ranks = np.searchsorted(np.unique(pub), pub) + 1
     size = int(ranks.max())
     tree = np.zeros(size + 1, dtype=np.int64)
@@ -154,8 +148,7 @@ def out_of_order_revisions(rev: DataFrame) -> DataFrame:
     The chosen deliveries are hash-partitioned by key and sorted within each
     partition, then one vectorised pass per partition counts, for every
     revision, the newer publications already received.  No pairs of rows are
-    produced: keys of up to DIRECT_LIMIT revisions compare in one array
-    operation, larger ones are swept in O(n log n).
+    produced: every key is swept in O(n log n).
     """
     c = chosen_deliveries(rev)
     k = F.concat_ws("\u0001", *KEY)
@@ -185,3 +178,21 @@ def heavy_revision_keys(rev: DataFrame, k: int = 20) -> DataFrame:
     c = chosen_deliveries(rev)
     counts = c.groupBy(*KEY).agg(F.count(F.lit(1)).cast("double").alias("est_count"))
     return counts.orderBy(F.col("est_count").desc(), *[F.col(x).asc_nulls_first() for x in KEY]).limit(k)
+
+
+def value_validity(rev: DataFrame) -> DataFrame:
+    """From when to when each published value of a key was the valid one.
+
+    Of the revisions published at one instant the one with the greatest id
+    counts.  Neighbouring revisions with equal values form one period.
+    """
+    one = chosen_deliveries(rev).groupBy(*KEY, "published_at").agg(F.max(F.struct("revision_id", "quantity")).alias("r"))
+    order = Window.partitionBy(*KEY).orderBy("published_at")
+    one = one.select(*KEY, "published_at", "r.*")
+    new = F.lag("revision_id").over(order).isNull() | ~F.col("quantity").eqNullSafe(F.lag("quantity").over(order))
+    runs = one.withColumn("new", new.cast("int")).withColumn("period", F.sum("new").over(order))
+    periods = runs.groupBy(*KEY, "period").agg(
+        F.min(F.struct("published_at", "revision_id", "quantity")).alias("first"), F.count(F.lit(1)).alias("n_revisions"))
+    until = F.lead("first.published_at").over(Window.partitionBy(*KEY).orderBy("period"))
+    return periods.select(*KEY, F.col("first.published_at").alias("valid_from"), until.alias("valid_to"),
+                          "first.quantity", "first.revision_id", "n_revisions")

@@ -10,13 +10,18 @@ members, then stamps lineage.  It yields the same rows as the long path in
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterline.functions.labels import clean_label, file_name
-from quarterline.operators.releases import layout_rules
+from quarterline.functions.numbers import finite_number
+from quarterline.functions.periods import header_quarter
+from quarterline.operators.releases import FIRST_BODY_ROW, layout_rules
+
+log = logging.getLogger("quarterline")
 
 PERIOD_NAME = re.compile(r"^\d{4}0[1-4]$")
 
@@ -64,3 +69,59 @@ def wide_to_tidy(wide: DataFrame, release_periods: DataFrame, registry: DataFram
     rd = F.current_date() if run_date is None else F.lit(run_date).cast("date")
     return merged.select("path", "dataset", "Category", "Sub_Category", "Quarter", "Quantity",
                          file_name("path").alias("FileName"), F.date_format(rd, "dd/MM/yyyy").alias("ProcessedDate"))
+
+
+def named_by_headers(wide: DataFrame, headers: DataFrame, label: str = "Column1", renamed_to: str = "Category") -> DataFrame:
+    """A wide export under the names that its sheet's headers give.
+
+    `headers` has one row per column (`column_name`, `header`), so it is as
+    short as the table is wide.  Quarter headers become YYYYQQ; of several
+    columns for one quarter the leftmost counts.  Other headers keep their
+    text with white space as underscores, and `label`, if there is one,
+    becomes `renamed_to`.  Columns that are no quarter or repeat one are
+    logged; a name that is taken gets the column's own name behind it.
+    Columns without a header stay.
+    """
+    read = {r["column_name"]: (r["header"], r["quarter"]) for r in headers.select(
+        "column_name", "header", header_quarter("header").alias("quarter")).collect()}
+    names, taken = {}, {c for c in wide.columns if c not in read}
+    for column in wide.columns:
+        if column not in read or read[column][0] is None:
+            continue
+        header, quarter = read[column]
+        name = quarter or re.sub(r"\s", "_", header.strip())
+        name = renamed_to if name == label else name
+        if name in taken:
+            log.warning("column %s repeats %s: %r", column, name, header)
+            name = f"{name}_{column}"
+        elif not quarter:
+            log.info("column %s is no quarter: %r", column, header)
+        names[column] = name
+        taken.add(name)
+    return wide.select(*[F.col(f"`{c}`").alias(names.get(c, c)) for c in wide.columns])
+
+
+def tidy_wide_exports(named: DataFrame, registry: DataFrame, layouts: DataFrame, run_date=None) -> DataFrame:
+    """Tidy rows of wide exports named by `named_by_headers`.
+
+    Member rows are summed while the table is still wide, so the shuffle
+    carries one row per sheet row and not one per figure.
+    """
+    periods = period_columns_of(named)
+    rows = named.select(
+        "dataset", "file_name", (F.col("row_num") - FIRST_BODY_ROW).cast("long").alias("row_id"),
+        clean_label("Category").alias("label"), *[finite_number(F.col(f"`{c}`").cast("string")).alias(c) for c in periods])
+    placed = (rows.where("label IS NOT NULL").join(registry.select("dataset", "layout"), "dataset", "left")
+              .join(layout_rules(layouts), ["layout", "row_id"], "left"))
+    parent, group = F.col("parent_label"), F.col("member_group")
+    placed = placed.select(
+        "dataset", "file_name", F.coalesce(parent, "label").alias("Category"),
+        F.when(parent.isNotNull(), F.concat_ws("_", parent, F.coalesce(group, "label"))).otherwise(F.col("label")).alias(
+            "Sub_Category"), (parent.isNotNull() & group.isNotNull()).alias("member"), *periods)
+    keys = ["dataset", "file_name", "Category", "Sub_Category"]
+    merged = placed.where("member").groupBy(*keys).agg(*[F.sum(f"`{c}`").alias(c) for c in periods])
+    whole = placed.where("NOT member").select(*keys, *periods).union(merged)
+    day = F.current_date() if run_date is None else F.lit(run_date).cast("date")
+    return whole.unpivot(keys, periods, "Quarter", "Quantity").select(
+        "dataset", "Category", "Sub_Category", "Quarter", "Quantity", F.col("file_name").alias("FileName"),
+        F.date_format(day, "dd/MM/yyyy").alias("ProcessedDate"))

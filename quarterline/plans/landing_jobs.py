@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterline.operators import landing as L
+from quarterline.operators import releases as R
+from quarterline.plans.release_jobs import write_tidy, write_validation_failures
 from quarterline.session import new_output_dir
-from quarterline.sources.tables import landed_files
-from quarterline.sources.workbooks import decode_cells
+from quarterline.sources.tables import dataset_registry, flow_layouts, landed_files
+from quarterline.sources.workbooks import CELL_SCHEMA, decode_cells
+from quarterline.streaming.versions import output_version
+
+log = logging.getLogger("quarterline")
 
 
 def _with_batch_size(spark: SparkSession, n: int):
@@ -55,3 +63,30 @@ def latest_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_files_for_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three landed files per dataset chosen at random (reproducibly) for audit."""
     return L.sample_files(landed_files(spark, tables_dir))
+
+
+def tidy_landed_workbooks(spark: SparkSession, tables_dir: str, run_date=None, target: str | None = None) -> DataFrame:
+    """From the landing folder to the tidy table, by each dataset's newest workbook.
+
+    The table becomes the latest version in the folder `target`, if given.
+    The picked files that could not be read, with the reason, and every failed
+    check are written to tables of their own, which the log names.  A file
+    that fails a check still gives its rows; an unreadable one gives none, and
+    no older file stands in for it.
+    """
+    work = new_output_dir(spark, "landed_workbooks")
+    files = landed_files(spark, tables_dir)
+    picked = L.latest_file(files).select("file_id", "dataset", "path")
+    key, old = _with_batch_size(spark, 1)
+    try:
+        decode_cells(files.join(picked, ["file_id", "dataset", "path"], "left_semi")).write.mode("overwrite").parquet(f"{work}/cells")
+    finally:
+        _restore(spark, key, old)
+    cells = spark.read.schema(CELL_SCHEMA).parquet(f"{work}/cells")
+    cells.where("error IS NOT NULL").select("file_id", "dataset", "path", F.col("error").alias("reason")).write.mode(
+        "overwrite").parquet(f"{work}/unreadable")
+    log.info("picked files that cannot be read are listed in %s/unreadable", work)
+    rows = R.sheet_rows(cells.where("error IS NULL").withColumn("modified_at", F.lit(None).cast("timestamp")))
+    write_validation_failures(R.validation_rows(rows), f"{work}/failures")
+    return write_tidy(R.tidy_rows(rows, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date),
+                      output_version(spark, "tidy_landed_workbooks", target))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from quarterline.operators import maintenance as M
 from quarterline.operators import releases as R
 from quarterline.plans.release_jobs import tidy_current
 from quarterline.session import new_output_dir
 from quarterline.sources.tables import dataset_registry, flow_layouts, series_store, sheet_cells
-from pyspark.sql import types as T
+from quarterline.streaming.versions import output_version
 
 TIDY_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()), T.StructField("Category", T.StringType()),
@@ -18,18 +19,24 @@ TIDY_SCHEMA = T.StructType([
     T.StructField("ProcessedDate", T.StringType())])
 
 
-def upsert_release(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
-    """Merge the current releases' tidy rows into the store; write the result as a new version."""
+def upsert_release(spark: SparkSession, tables_dir: str, run_date=None, target: str | None = None) -> DataFrame:
+    """Merge the current releases' tidy rows into the store and write the result.
+
+    It becomes the latest version in the folder `target`, if given.
+    """
     source = M.tidy_as_store(tidy_current(spark, tables_dir, run_date))
     merged = M.upsert(series_store(spark, tables_dir), source)
-    out = new_output_dir(spark, "upsert_release")
+    out = output_version(spark, "upsert_release", target)
     merged.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def publish_csv(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
-    """Write the current releases' tidy table as a CSV folder and return it as read back."""
-    out = new_output_dir(spark, "publish_csv")
+def publish_csv(spark: SparkSession, tables_dir: str, run_date=None, target: str | None = None) -> DataFrame:
+    """Write the current releases' tidy table as a CSV folder and return it as read back.
+
+    It becomes the latest version in the folder `target`, if given.
+    """
+    out = output_version(spark, "publish_csv", target)
     M.write_csv(tidy_current(spark, tables_dir, run_date).select(*R.TIDY_COLUMNS), out)
     return M.read_csv(spark, out, TIDY_SCHEMA)
 

@@ -11,6 +11,7 @@ from quarterline.functions.periods import index_quarter, quarter_index
 from quarterline.operators import releases as R
 from quarterline.session import checkpoint_root, new_output_dir
 from quarterline.sources.tables import dataset_registry, flow_layouts, sheet_cells
+from quarterline.streaming.versions import output_version
 
 log = logging.getLogger("quarterline")
 
@@ -72,14 +73,13 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def log_validation_failures(report: DataFrame, sample: int = 20) -> int:
-    """Log failing checks without stopping; returns how many checks failed."""
-    failed = report.filter(~F.col("passed"))
-    n = failed.count()
+def write_validation_failures(report: DataFrame, folder: str) -> int:
+    """Write every failing check to a table and log how many there are and where."""
+    spark = report.sparkSession
+    report.filter(~F.col("passed")).write.mode("overwrite").parquet(folder)
+    n = spark.read.schema(report.schema).parquet(folder).count()
     if n:
-        for r in failed.filter(F.col("first_failure")).limit(sample).collect():
-            log.warning("validation failed: %s %s %s observed=%s threshold=%s",
-                        r["path"], r["check"], r["column"], r["observed"], r["threshold"])
+        log.warning("validation: %d checks failed, listed in %s", n, folder)
     return n
 
 
@@ -93,9 +93,12 @@ class ValidationError(ValueError):
     """A release failed a validation check and the job was asked to stop."""
 
 
-def tidy_release(spark: SparkSession, tables_dir: str, run_date=None, on_failure: str = "warn") -> DataFrame:
+def tidy_release(spark: SparkSession, tables_dir: str, run_date=None, on_failure: str = "warn",
+                 target: str | None = None) -> DataFrame:
     """Pick the newest release per dataset, validate it, tidy it and write the table.
 
+    The table becomes the latest version in the folder `target`, if given.
+    Every failed check is written to a table of its own, which the log names.
     `on_failure` decides what a failed check does: "warn" logs it and goes on
     (the default), "reject" leaves failing releases out of the table, and
     "raise" stops the job.  The current releases' sheet rows are built once
@@ -106,19 +109,24 @@ def tidy_release(spark: SparkSession, tables_dir: str, run_date=None, on_failure
     checkpoint_root(spark)
     rows = R.sheet_rows(_raw(spark, tables_dir).join(cur, "path", "left_semi")).checkpoint(eager=True)
     report = R.validation_rows(rows)
-    failures = log_validation_failures(report)
+    failures = write_validation_failures(report, new_output_dir(spark, "validation_failures"))
     log.info("tidy_release: %d failing checks in current releases", failures)
     if failures and on_failure == "raise":
         raise ValidationError(f"{failures} validation checks failed in current releases")
     if on_failure == "reject":
         rows = rows.join(report.filter(~F.col("passed")).select("path").distinct(), "path", "left_anti")
     t = R.tidy_rows(rows, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date=run_date)
-    out = new_output_dir(spark, "tidy_release")
-    t.write.mode("overwrite").parquet(out)
-    written = spark.read.parquet(out).select(*R.TIDY_COLUMNS)
+    return write_tidy(t, output_version(spark, "tidy_release", target))
+
+
+def write_tidy(tidy: DataFrame, folder: str) -> DataFrame:
+    """Write a tidy table, log its row counts by stage and return it as written."""
+    spark = tidy.sparkSession
+    tidy.write.mode("overwrite").parquet(folder)
+    written = spark.read.schema(tidy.schema).parquet(folder).select(*R.TIDY_COLUMNS)
     totals = R.stage_counts(written).agg(F.sum("rows_after_member_merge").alias("m"),
                                          F.sum("rows_after_unpivot").alias("u")).first()
-    log.info("tidy_release rows after member merge: %s, after unpivot: %s", totals["m"], totals["u"])
+    log.info("rows after member merge: %s, after unpivot: %s", totals["m"], totals["u"])
     return written
 
 
@@ -131,8 +139,10 @@ def tidy_all(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
 def tidy_all_releases(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     """Tidy every release, keeping its path, written partitioned by dataset."""
     out = new_output_dir(spark, "tidy_all_releases")
-    tidy_all(spark, tables_dir, run_date).write.mode("overwrite").partitionBy("dataset").parquet(out)
-    return spark.read.parquet(out).select("path", *R.TIDY_COLUMNS)
+    tidy = tidy_all(spark, tables_dir, run_date)
+    tidy.hint("rebalance", "dataset").write.mode("overwrite").partitionBy("dataset").parquet(out)
+    # The schema keeps dataset names that look like numbers as text.
+    return spark.read.schema(tidy.schema).parquet(out).select("path", *R.TIDY_COLUMNS)
 
 
 def first_vs_latest_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,3 +193,20 @@ def tidy_stage_counts(spark: SparkSession, tables_dir: str, run_date=None) -> Da
     return R.stage_counts(R.tidy(R.current_quarter_cells(_raw(spark, tables_dir)),
                                  dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir),
                                  run_date=run_date, keep_path=True))
+
+
+def tidy_wide_exports(spark: SparkSession, tables_dir: str, run_date=None, target: str | None = None) -> DataFrame:
+    """Name the wide export's columns by their headers, tidy it and write the table.
+
+    It becomes the latest version in the folder `target`, if given.
+    """
+    from quarterline.operators import wide as W
+    from quarterline.sources.tables import wide_exports, wide_headers
+    named = W.named_by_headers(wide_exports(spark, tables_dir), wide_headers(spark, tables_dir))
+    tidy = W.tidy_wide_exports(named, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date)
+    return write_tidy(tidy, output_version(spark, "tidy_wide_exports", target))
+
+
+def annual_column_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual totals printed between quarter columns, against the sum of their quarters."""
+    return R.annual_column_check(_qcells(spark, tables_dir))

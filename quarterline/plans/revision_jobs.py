@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterline.operators import revisions as V
+from quarterline.session import new_output_dir
 from quarterline.sources.tables import value_revisions
 
 
@@ -41,3 +42,11 @@ def approx_distinct_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_heavy_revision_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty series-quarter keys revised most often."""
     return V.heavy_revision_keys(value_revisions(spark, tables_dir))
+
+
+def value_validity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the table of when each published value was the valid one, and return it."""
+    history = V.value_validity(value_revisions(spark, tables_dir))
+    out = new_output_dir(spark, "value_validity_history")
+    history.write.parquet(out)
+    return spark.read.schema(history.schema).parquet(out)

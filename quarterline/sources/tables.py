@@ -30,6 +30,19 @@ LANDED_FILES = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+PAGE_REFETCHES = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("html", T.StringType()),
+])
+
+WIDE_HEADERS = T.StructType([
+    T.StructField("column_name", T.StringType()),
+    T.StructField("header", T.StringType()),
+])
+
 SHEET_CELLS = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("dataset", T.StringType()),
@@ -87,6 +100,8 @@ SCHEMAS = {
     "flow_layouts": FLOW_LAYOUTS,
     "series_store": SERIES_STORE,
     "value_revisions": VALUE_REVISIONS,
+    "page_refetches": PAGE_REFETCHES,
+    "wide_headers": WIDE_HEADERS,
 }
 
 
@@ -134,3 +149,20 @@ def series_store(spark: SparkSession, base_dir: str) -> DataFrame:
 def value_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The feed of value revisions."""
     return read_table(spark, base_dir, "value_revisions")
+
+
+def page_refetches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publication pages fetched again and again."""
+    return read_table(spark, base_dir, "page_refetches")
+
+
+def wide_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headers of the columns of wide_exports."""
+    return read_table(spark, base_dir, "wide_headers")
+
+
+def wide_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sheets exported as one wide table.  Its columns differ between exports,
+    so the file's own schema is used."""
+    ensure_utc(spark)
+    return spark.read.parquet(table_path(base_dir, "wide_exports"))

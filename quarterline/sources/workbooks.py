@@ -126,9 +126,13 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
 
 
 def workbook_status(content: bytes | None, sheet_name: str = "Quarter") -> str | None:
-    """NULL for a workbook whose named sheet decodes, else the reason it cannot be used."""
+    """NULL for a workbook that lists the named sheet, else the reason it cannot be used.
+
+    Only the archive and its sheet list are read; a damaged sheet shows when
+    its cells are decoded.
+    """
     try:
-        read_sheet(content, sheet_name)
+        _sheet_part(_open(content), sheet_name)
         return None
     except WorkbookError as e:
         return e.reason
@@ -146,8 +150,10 @@ def read_sheet(content: bytes | None, sheet_name: str = "Quarter") -> list[tuple
     except Exception:
         raise WorkbookError(UNREADABLE)
     cells = []
+    rnum = 0
     for row in root.iter(_q("row")):
-        row_attr = row.get("r")
+        # Rows and cells without a reference follow the ones before them.
+        rnum = int(row.get("r") or rnum + 1)
         next_col = 1
         for c in row.findall(_q("c")):
             ref = c.get("r")
@@ -155,7 +161,7 @@ def read_sheet(content: bytes | None, sheet_name: str = "Quarter") -> list[tuple
             if m:
                 col, rnum = column_number(m.group(1)), int(m.group(2))
             else:
-                col, rnum = next_col, int(row_attr) if row_attr else 0
+                col = next_col
             next_col = col + 1
             kind = c.get("t", "n")
             if kind == "inlineStr":
