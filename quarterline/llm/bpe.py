@@ -37,7 +37,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # A space before a visible character always starts a new piece.
 PIECE_START = regex.compile(r" (?=\S)")
 UNEVEN_SPACE = regex.compile(r" (?:\s|$)")
-CACHE_ENTRIES = 120_000
+CACHE_ENTRIES = 400_000
 ROWS_AT_ONCE = 256
 DECODE_IDS = 1_000_000
 NEVER = 1 << 60
