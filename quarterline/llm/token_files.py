@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarterline.llm.id_coder import FRAME_IDS, decode_frame, encode_frame
 
 END = 1
-CACHED_PIECES = 250_000
+CACHED_PIECES = 700_000
 ROWS_AT_ONCE = 128
 FRAMES = "part int, before bigint, doc_ids array<bigint>, counts array<bigint>, coded binary"
 
