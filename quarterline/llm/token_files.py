@@ -10,6 +10,9 @@ lengths, and how many ids its range holds before it.
 from __future__ import annotations
 
 import os
+import re
+import string
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +26,7 @@ from quarterline.llm.id_coder import FRAME_IDS, decode_frame, encode_frame
 
 END = 1
 CACHED_PIECES = 700_000
+LAST_LATIN = "\u024f"  # from here on, which characters are letters depends on the version of Unicode
 ROWS_AT_ONCE = 128
 FRAMES = "part int, before bigint, doc_ids array<bigint>, counts array<bigint>, coded binary"
 
@@ -42,22 +46,45 @@ class Pieces:
         self.tokenizer.no_padding()
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("ids must fit into 16 bits")
-        if self.tokenizer.encode("a b", add_special_tokens=False).ids != [
-                i for x in ("a", "b") for i in self.tokenizer.encode(x, add_special_tokens=False).ids]:
+        if not self.parts_at("a ", "b"):
             raise ValueError("the tokenizer must drop white space")
+        # Marks that never belong to the word before them.  An apostrophe may start an ending.
+        self.marks = "".join(m for m in string.punctuation if m != "'" and self.parts_at("word", m))
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)", re.IGNORECASE)
+        self.lowers = self.ids("WORD") == self.ids("word")
         self.known: dict[str, bytes] = {}
 
+    def ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def parts_at(self, left: str, right: str) -> bool:
+        return self.ids(left + right) == self.ids(left) + self.ids(right)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as packed 16-bit integers."""
-        split = [(t or "").split(" ") for t in texts]
-        new = list(set().union(*split).difference(self.known))
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > CACHED_PIECES:
             self.known = {}
-            new = list(set().union(*split))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u2").tobytes()
+            new = set().union(*split)
+        parts = {piece: self.parts(piece) for piece in new}
+        words = list({part for found in parts.values() for part in found}.difference(self.known))
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = array("H", found.ids).tobytes()
+        for piece, (word, marks) in parts.items():
+            self.known[piece] = self.known[word] + self.known[marks]
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
+    def parts(self, piece: str) -> tuple[str, str]:
+        """A piece as a word and the marks that follow it, in the form in which most pieces share them."""
+        word = piece.rstrip(self.marks)
+        # Only after a letter are marks sure to be tokens of their own.
+        if not word[-1:].lower().isalpha() or word[-1] > LAST_LATIN or self.added.search(piece):
+            return piece, ""
+        marks = piece[len(word):]
+        return (word.lower() if self.lowers and word.isascii() else word), marks
+
 
 @lru_cache(maxsize=1)
 def _pieces(spec: str) -> Pieces:

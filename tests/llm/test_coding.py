@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from quarterline.llm import bpe
 from quarterline.llm.id_coder import BLOCK, decode_frame, encode_frame
-from quarterline.llm.token_files import read_token_files, write_token_files
+from quarterline.llm.token_files import Pieces, read_token_files, write_token_files
 from quarterline.session import new_output_dir
 
 # Made-up scraps that meet the odd cases of splitting and merging.
@@ -99,6 +99,18 @@ def test_token_files_hold_the_corpus_in_order(spark):
     assert len(found) == len(texts)
 
 
+def test_pieces_equal_whole_texts():
+    path = tokenizer_file("word_bpe_49k.json")
+    library, pieces = Tokenizer.from_file(path), Pieces(open(path, encoding="utf-8").read())
+    pick = random.Random(5)
+    # Made up for the test: words, marks and accents in every order.
+    bits = ["Word", "word", "ÉTÉ", "H\u0331", "e\u0301", "I\u0307", "İ", "ß", "'s", "'", "'RE", "...", "!", "_", "<|", "<|endoftext|>", "<|ENDOFTEXT|>", "—", "²", "7",
+            " ", "  ", "\n", "\t", "\u00a0", "\x1c", "\u0301", "中", "\u1c8a", "ΑΣ", "%%%"]
+    texts = ["".join(pick.choices(bits, k=pick.randint(0, 9))) for _ in range(20_000)]
+    for text, packed in zip(texts, pieces.encode(texts)):
+        assert np.frombuffer(packed, "<u2").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_empty_token_files(spark):
     tokenizer_file("word_bpe_49k.json")
     folder = new_output_dir(spark, "token-files-test")
