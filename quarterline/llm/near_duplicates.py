@@ -153,7 +153,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # little besides near duplicates.
     wider = texts.select("id", F.explode(F.expr("transform(keys, (key, i) -> xxhash64(key, get(keys, i + 1)))")).alias("key"))
     keys = keys.union(wider)
-    leaders = keys.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
+    # Written first, as are the classes below, so that the join reads two tables
+    # and a very common key can be split among tasks.
+    leaders = written(keys.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last"), "leaders")
     pairs = written(keys.join(leaders, "key").where("id > b").select(F.col("id").alias("a"), "b").distinct(), "pairs")
     with_a = pairs.join(docs.withColumnsRenamed({"id": "a", "text": "a_text"}), "a")
     with_b = with_a.join(docs.withColumnsRenamed({"id": "b", "text": "b_text"}), "b")
@@ -162,7 +164,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = texts.select("digest", F.col("id").alias("node"))
     classes = sketched.select("id", "digest").join(first, "digest").join(found, "node", "left").select(
         "id", F.coalesce("component", "node").alias("class_id"))
-    classes = classes.union(docs.where("text is null").select("id", "id")).groupBy("id").agg(
-        F.min("class_id").alias("class_id"))
-    sizes = classes.groupBy("class_id").agg(F.count("*").alias("copies"))
+    classes = written(classes.union(docs.where("text is null").select("id", "id")).groupBy("id").agg(
+        F.min("class_id").alias("class_id")), "classes")
+    sizes = written(classes.groupBy("class_id").agg(F.count("*").alias("copies")), "class-sizes")
     return classes.join(sizes, "class_id").select(F.col("id").alias(id_col), "class_id", "copies")
