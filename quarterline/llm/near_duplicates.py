@@ -7,10 +7,13 @@ in the text.  Two texts share such a pair about as often as they share both
 shingles in the same order, so texts that differ by a few edits nearly always
 share some, while texts with the same words in another order do not.
 
-Texts that share a pair are candidates.  Each is compared with the smallest
-document id in its group by an alignment of their words within a diagonal
-band, and near duplicates are the connected components of the pairs that
-align well enough.
+Texts that share a pair form a group of candidates.  All are compared with the
+shortest text of the group, its leader, by an alignment of their words within
+a diagonal band.  The others may still be near duplicates of each other, as
+where many documents share boilerplate.  So they are grouped anew by shingles
+that no leader so far had, each group gets its own leader, and so on until no
+group is left.  Near duplicates are the connected components of the pairs
+that align well enough.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from quarterline.llm.words import FACTOR, mixed, shingles, word_hashes, words
 
 SHINGLE_WORDS = 5
 SKETCHES = 12
+REST_KEYS = 16
+REST_KEPT = 64
 SIMILARITY = 0.8
 ROWS_AT_ONCE = 256
 SEEDS = mixed(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -48,15 +53,18 @@ def labelled(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def order_sketch(text: str | None, count: int = SKETCHES) -> np.ndarray:
-    """`count` hashes of ordered pairs of minimal shingles; none without words.
-
-    A text of fewer than five words is one shingle.
-    """
+def text_shingles(text: str | None) -> np.ndarray:
+    """The labelled shingles; a text of fewer than five words is one shingle."""
     found = word_hashes(text)
     if not len(found):
+        return np.empty(0, np.uint64)
+    return labelled(shingles(found, min(SHINGLE_WORDS, len(found))))
+
+
+def order_sketch(grams: np.ndarray, count: int = SKETCHES) -> np.ndarray:
+    """`count` hashes of ordered pairs of minimal shingles; none without shingles."""
+    if not len(grams):
         return np.empty(0, np.int64)
-    grams = labelled(shingles(found, min(SHINGLE_WORDS, len(found))))
     picked = np.empty((2, count), np.int64)
     for k in range(count):
         ranks = grams * SEEDS[k]
@@ -70,6 +78,20 @@ def order_sketch(text: str | None, count: int = SKETCHES) -> np.ndarray:
     return mixed(first * FACTOR + second + np.arange(count, dtype=np.uint64)).view(np.int64)
 
 
+def besides(grams: np.ndarray, leader: np.ndarray, rest: list[int] | None) -> np.ndarray:
+    """The smallest shingles of a text that neither its leader has nor, given
+    the `rest` that they left, the leaders before.
+
+    When the leaders together have all, only the last one counts; a text that
+    has the same shingles as that one gets a 0.
+    """
+    known = np.asarray(rest if rest is not None else [], np.int64).view(np.uint64)
+    left = known[~np.isin(known, leader)]
+    if not len(left):
+        left = grams[~np.isin(grams, leader)]
+    return np.sort(left)[:REST_KEPT].view(np.int64) if len(left) else np.zeros(1, np.int64)
+
+
 def aligned_share(left: str, right: str, least: float) -> float:
     """Words that a banded alignment matches, over the words of the longer text.
 
@@ -113,23 +135,65 @@ def _sketched(docs: DataFrame, count: int) -> DataFrame:
         for batch in batches:
             for k in range(0, batch.num_rows, ROWS_AT_ONCE):
                 some = batch.slice(k, ROWS_AT_ONCE)
-                keys = pa.array([order_sketch(t, count) for t in some.column(2).to_pylist()], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), keys], ["id", "digest", "keys"])
+                grams = [text_shingles(t) for t in some.column(2).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0), some.column(1), pa.array([len(g) for g in grams], pa.int32()),
+                     pa.array([order_sketch(g, count) for g in grams], pa.list_(pa.int64()))], ["id", "digest", "size", "keys"])
 
     return docs.select("id", F.md5("text").alias("digest"), "text").mapInArrow(
-        run, "id bigint, digest string, keys array<bigint>")
+        run, "id bigint, digest string, size int, keys array<bigint>")
 
 
-def _aligned(pairs: DataFrame, least: float) -> DataFrame:
+def _compared(pairs: DataFrame, least: float) -> DataFrame:
+    """Whether each text `a` aligns with its leader `b`, and what else it holds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, batch.num_rows, ROWS_AT_ONCE):
                 some = batch.slice(k, ROWS_AT_ONCE)
-                shares = [aligned_share(x.as_py(), y.as_py(), least) for x, y in zip(some.column(2), some.column(3))]
-                yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), pa.array(shares, pa.float64())],
-                                                 ["a", "b", "share"])
-
-    return pairs.select("a", "b", "a_text", "b_text").mapInArrow(run, "a bigint, b bigint, share double")
+                near, sizes, rests = [], [], []
+                for rest, a, b in zip(*(c.to_pylist() for c in some.columns[3:])):
+                    grams = text_shingles(a)
+                    near.append(aligned_share(a, b, least) >= least)
+                    sizes.append(len(grams))
+                    rests.append(besides(grams, text_shingles(b), rest))
+                yield pa.RecordBatch.from_arrays(
+                    [*some.columns[:3], pa.array(near, pa.bool_()), pa.array(sizes, pa.int32()),
+                     pa.array(rests, pa.list_(pa.int64()))], ["a", "b", "chain", "near", "size", "rest"])
+
+    return pairs.select("a", "b", "chain", "rest", "a_text", "b_text").mapInArrow(
+        run, "a bigint, b bigint, chain bigint, near boolean, size int, rest array<bigint>")
+
+
+def _links(docs: DataFrame, members: DataFrame, least: float) -> DataFrame:
+    """The pairs `a`, `b` that align, among texts that share a key.
+
+    `members` has `key`, `id` and `size`.  In later rounds, `chain` stands for
+    the leaders so far and `near` tells whether the text aligned with the last
+    one; texts that all did are linked already.  Leaders grow from round to
+    round, by size and id, so the rounds end.
+    """
+    members = members.withColumns({"chain": F.lit(0).cast("bigint"), "near": F.lit(False)})
+    links = rests = None
+    while True:
+        # Written first, so that the join reads two tables and a very common key
+        # can be split among tasks.
+        place = F.struct("size", "id")
+        leaders = written(members.groupBy("key").agg(
+            F.min(place).alias("first"), F.max(place).alias("last"), F.every("near").alias("linked")
+        ).where("first < last AND NOT linked").select("key", F.col("first.id").alias("b")), "leaders")
+        pairs = written(members.join(leaders, "key").where("id <> b").select(
+            F.col("id").alias("a"), "b", "chain").distinct(), "pairs")
+        if links is not None and pairs.isEmpty():
+            return links
+        pairs = pairs.join(rests, ["a", "chain"]) if rests else pairs.withColumn("rest", F.lit(None).cast("array<bigint>"))
+        with_a = pairs.join(docs.withColumnsRenamed({"id": "a", "text": "a_text"}), "a")
+        with_b = with_a.join(docs.withColumnsRenamed({"id": "b", "text": "b_text"}), "b")
+        compared = written(_compared(with_b, least).withColumn("chain", F.xxhash64("chain", "b")), "compared")
+        found = compared.where("near").select("a", "b")
+        links = found if links is None else links.union(found)
+        rests = compared.select("a", "chain", "rest")
+        members = compared.select(F.explode(F.slice("rest", 1, REST_KEYS)).alias("gram"), "a", "size", "chain", "near").select(
+            F.xxhash64("chain", "gram").alias("key"), F.col("a").alias("id"), "size", "chain", "near")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY,
@@ -147,20 +211,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     sketched = written(_sketched(docs.where("text is not null"), sketches), "sketches")
-    texts = sketched.groupBy("digest").agg(F.min("id").alias("id"), F.min("keys").alias("keys"))
-    keys = texts.select("id", F.explode("keys").alias("key"))
-    # Neighbouring sketches together make rarer keys, whose groups hold
-    # little besides near duplicates.
-    wider = texts.select("id", F.explode(F.expr("transform(keys, (key, i) -> xxhash64(key, get(keys, i + 1)))")).alias("key"))
-    keys = keys.union(wider)
-    # Written first, as are the classes below, so that the join reads two tables
-    # and a very common key can be split among tasks.
-    leaders = written(keys.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last"), "leaders")
-    pairs = written(keys.join(leaders, "key").where("id > b").select(F.col("id").alias("a"), "b").distinct(), "pairs")
-    with_a = pairs.join(docs.withColumnsRenamed({"id": "a", "text": "a_text"}), "a")
-    with_b = with_a.join(docs.withColumnsRenamed({"id": "b", "text": "b_text"}), "b")
-    links = _aligned(with_b, least).where(F.col("share") >= least)
-    found = components(links)
+    texts = sketched.groupBy("digest").agg(F.min("id").alias("id"), F.min("size").alias("size"), F.min("keys").alias("keys"))
+    keys = texts.select(F.explode("keys").alias("key"), "id", "size")
+    found = components(_links(docs, keys, least))
     first = texts.select("digest", F.col("id").alias("node"))
     classes = sketched.select("id", "digest").join(first, "digest").join(found, "node", "left").select(
         "id", F.coalesce("component", "node").alias("class_id"))
