@@ -7,7 +7,10 @@ in the text.  Two texts share such a pair about as often as they share both
 shingles in the same order, so texts that differ by a few edits nearly always
 share some, while texts with the same words in another order do not.
 
-Texts that share a pair form a group of candidates.  All are compared with the
+Edits spread over a text leave few shingles whole, and both of a pair seldom.
+So the smallest shingles by one more hash count as keys too, each by itself.
+
+Texts that share a key form a group of candidates.  All are compared with the
 shortest text of the group, its leader, by an alignment of their words within
 a diagonal band.  The others may still be near duplicates of each other, as
 where many documents share boilerplate.  So they are grouped anew by shingles
@@ -31,6 +34,7 @@ from quarterline.llm.words import FACTOR, mixed, shingles, word_hashes, words
 
 SHINGLE_WORDS = 5
 SKETCHES = 12
+SINGLES = 24
 REST_KEYS = 16
 REST_KEPT = 64
 SIMILARITY = 0.8
@@ -78,6 +82,11 @@ def order_sketch(grams: np.ndarray, count: int = SKETCHES) -> np.ndarray:
     return mixed(first * FACTOR + second + np.arange(count, dtype=np.uint64)).view(np.int64)
 
 
+def group_keys(grams: np.ndarray, count: int = SKETCHES) -> np.ndarray:
+    """The order-aware sketch and the smallest shingles."""
+    return np.concatenate([order_sketch(grams, count), np.sort(grams)[:SINGLES].view(np.int64)])
+
+
 def besides(grams: np.ndarray, leader: np.ndarray, rest: list[int] | None) -> np.ndarray:
     """The smallest shingles of a text that neither its leader has nor, given
     the `rest` that they left, the leaders before.
@@ -138,7 +147,7 @@ def _sketched(docs: DataFrame, count: int) -> DataFrame:
                 grams = [text_shingles(t) for t in some.column(2).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [some.column(0), some.column(1), pa.array([len(g) for g in grams], pa.int32()),
-                     pa.array([order_sketch(g, count) for g in grams], pa.list_(pa.int64()))], ["id", "digest", "size", "keys"])
+                     pa.array([group_keys(g, count) for g in grams], pa.list_(pa.int64()))], ["id", "digest", "size", "keys"])
 
     return docs.select("id", F.md5("text").alias("digest"), "text").mapInArrow(
         run, "id bigint, digest string, size int, keys array<bigint>")
