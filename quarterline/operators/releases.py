@@ -19,6 +19,7 @@ from quarterline.functions.periods import header_quarter, is_provisional, quarte
 HEADER_ROW = 5
 FIRST_BODY_ROW = 6
 LABEL_COLUMN_NAME = "Column1"
+WIDE_ROW_COLUMNS = ("path", "dataset", "row_num", "row_id", LABEL_COLUMN_NAME)
 
 TIDY_COLUMNS = ["dataset", "Category", "Sub_Category", "Quarter", "Quantity", "FileName", "ProcessedDate"]
 
@@ -398,28 +399,52 @@ def release_diff(tidy_two: DataFrame, roles: DataFrame) -> DataFrame:
     return j.select(*keys, o, n, (n - o).alias("change"), status.alias("status"))
 
 
-def sheet_to_wide(qcells: DataFrame, quarters: list[str]) -> DataFrame:
-    """Each release's Quarter tab as a wide table: a row per body row, a column per quarter.
+def named_columns(headers: DataFrame) -> DataFrame:
+    """The name that each header cell gives its column in the wide table.
 
-    `quarters` is the calendar list of period columns (bounded by the span of
-    years published).  No pivot is needed: every body row already holds its
-    cells as a map, and each release maps quarters to its columns, so each
-    output column is two map lookups in one projection.  A quarter a release
-    does not publish is NULL.
+    `headers` has `path`, `dataset`, `col_num` and `header`.  Quarters become
+    YYYYQQ; other headers keep their text with white space as underscores.
+    Repeats within a sheet are numbered from the left, as `201901 (2)`.  Names
+    that differ only in case are the same column (`key`).  Blank headers name
+    nothing.
+    """
+    text = F.regexp_replace(F.regexp_replace("header", r"(?U)^\s+|\s+$", ""), r"(?U)\s", "_")
+    named = headers.withColumn("name", F.coalesce(header_quarter("header"), text)).where("name <> ''")
+    left_first = Window.partitionBy("path", "dataset", F.lower("name")).orderBy("col_num")
+    nth = F.row_number().over(left_first) + F.lower("name").isin([c.lower() for c in WIDE_ROW_COLUMNS]).cast("int")
+    named = named.withColumn("nth", nth).withColumn(
+        "name", F.when(F.col("nth") > 1, F.format_string("%s (%d)", "name", "nth")).otherwise(F.col("name")))
+    return named.select("path", "dataset", "col_num", "name", F.lower("name").alias("key"))
+
+
+def wide_column_names(qcells: DataFrame) -> list[str]:
+    """The distinct column names of all sheets, in order; as short as the sheets are wide."""
+    headers = header_cells(qcells).select("path", "dataset", "col_num", "header").distinct()
+    names = named_columns(headers).groupBy("key").agg(F.min("name").alias("name"))
+    return sorted(r["name"] for r in names.collect())
+
+
+def sheet_to_wide(qcells: DataFrame, names: list[str]) -> DataFrame:
+    """Each release's Quarter tab as a wide table: a row per body row, a numeric column per header.
+
+    `names` lists the columns (see wide_column_names).  No pivot is needed:
+    every body row already holds its cells as a map, and each release maps
+    names to its columns, so each output column is two map lookups in one
+    projection.  A column that a release does not publish is NULL.
     """
     rows = sheet_rows(qcells)
-    periods = release_periods(rows).select(
-        "path", "dataset", F.map_from_entries(F.transform("periods", lambda p: F.struct(p["quarter"], p["col_num"])))
-        .alias("where"))
+    headers = rows.filter(F.col("is_header")).select("path", "dataset", F.explode("cells").alias("col_num", "header"))
+    columns = named_columns(headers.filter(F.col("col_num") >= 2)).groupBy("path", "dataset").agg(
+        F.map_from_entries(F.collect_list(F.struct("key", "col_num"))).alias("where"))
     body = rows.filter(F.col("is_body")).select("path", "dataset", "row_num", "cells")
-    j = body.join(periods, ["path", "dataset"], "left")
+    j = body.join(columns, ["path", "dataset"], "left")
 
-    wanted = F.array(*[F.lit(q) for q in quarters]) if quarters else F.array().cast("array<string>")
-    vals = F.transform(wanted, lambda q: finite_number(F.try_element_at("cells", F.try_element_at("where", q))))
+    wanted = F.transform(F.array(*[F.lit(n) for n in names]).cast("array<string>"), F.lower)
+    vals = F.transform(wanted, lambda n: finite_number(F.try_element_at("cells", F.try_element_at("where", n))))
     j = j.select("path", "dataset", "row_num", F.try_element_at("cells", F.lit(1)).alias(LABEL_COLUMN_NAME),
                  vals.alias("vals"))
     return j.select("path", "dataset", "row_num", (F.col("row_num") - FIRST_BODY_ROW).cast("long").alias("row_id"),
-                    LABEL_COLUMN_NAME, *[F.col("vals")[i].alias(q) for i, q in enumerate(quarters)])
+                    LABEL_COLUMN_NAME, *[F.col("vals")[i].alias(n) for i, n in enumerate(names)])
 
 
 def annual_column_check(qcells: DataFrame, tolerance: float = 1.0) -> DataFrame:

@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterline.functions.periods import index_quarter, quarter_index
 from quarterline.operators import releases as R
 from quarterline.session import checkpoint_root, new_output_dir
 from quarterline.sources.tables import dataset_registry, flow_layouts, sheet_cells
@@ -162,15 +161,9 @@ def release_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sheet_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wide view of every release, one double column per calendar quarter published."""
+    """Wide view of every release, one double column per header."""
     qc = _raw(spark, tables_dir)
-    span = R.period_columns(R.quarter_cells(sheet_cells(spark, tables_dir))).agg(F.min(quarter_index("quarter")).alias("lo"),
-                                    F.max(quarter_index("quarter")).alias("hi")).first()
-    quarters = []
-    if span and span["lo"] is not None:
-        quarters = [r[0] for r in spark.range(span["lo"], span["hi"] + 1)
-                    .select(index_quarter("id")).collect()]
-    return R.sheet_to_wide(qc, quarters)
+    return R.sheet_to_wide(qc, R.wide_column_names(qc))
 
 
 def hierarchy_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
