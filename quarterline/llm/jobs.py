@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from quarterline.llm import bpe, fingerprints, licenses, sharding, token_files, toxicity, url_filter
 from quarterline.llm.decontamination import contaminated
+from quarterline.llm.exact_copies import exact_copies
 from quarterline.llm.near_duplicates import near_duplicates
 from quarterline.llm.passages import cut_repeated_passages
+from quarterline.llm.search import search
 from quarterline.session import new_output_dir
 
 
@@ -88,3 +90,13 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def version_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint, compared with an edited version and the next document."""
     return fingerprints.edited_versions(_table(spark, tables_dir, "documents"))
+
+
+def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the one that stays of all with an equal text."""
+    return exact_copies(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
