@@ -2,9 +2,9 @@
 
 A release is one workbook path.  Its Quarter tab has a preamble, a header row
 (row 5) whose cells from column 2 on name the periods, and body rows from row
-6 with the flow label in column 1.  Every operator here works per path, so
-the cell table is hash-partitioned by path once and each per-release step
-reuses that partitioning; per-dataset steps read small per-release summaries.
+6 with the flow label in column 1.  Reports about a release's shape count cells
+in bitmaps (column_marks) and never move their text.  The tidy table is built
+from sheet rows; per-dataset steps read small per-release summaries.
 """
 
 from __future__ import annotations
@@ -78,30 +78,39 @@ def header_period_report(qcells: DataFrame) -> DataFrame:
                     "provisional", F.coalesce(repeated, F.lit(False)).alias("repeated"))
 
 
-def release_summary(rows: DataFrame) -> DataFrame:
-    """Per release from its sheet rows: dataset, time, body rows and period columns.
+def column_marks(cells: DataFrame, numbers: bool = False) -> DataFrame:
+    """Which body rows of a release have a cell, as bitmaps by column and block of 64 rows.
 
-    One aggregation per release over rows that share one shuffle of the cells.
+    `filled` has a bit for every body row with a cell in the column and, if
+    asked for, `numeric` one for every row with a number there.  The header row
+    comes apart, with its text in `header`.  Bits are combined before the
+    shuffle, so a repeated extraction adds nothing and no body text travels.
     """
-    header_quarters = F.when(F.col("is_header"), F.transform(
-        F.filter(F.map_entries("cells"), lambda e: e["key"] >= 2), lambda e: header_quarter(e["value"])))
-    per_row = rows.select("path", "dataset", "modified_at", "is_body", header_quarters.alias("hq"))
-    agg = per_row.groupBy("path").agg(
-        F.first("dataset").alias("dataset"), F.first("modified_at").alias("modified_at"),
-        F.count(F.when(F.col("is_body"), 1)).alias("n_body_rows"),
-        F.flatten(F.collect_list("hq")).alias("hq"))
-    quarters = F.array_distinct(F.filter("hq", lambda q: q.isNotNull()))
-    return agg.select("path", "dataset", "modified_at", "n_body_rows", quarters.alias("quarters"))
+    bit, body = F.expr("shiftleft(1L, cast(row_num % 64 AS int))"), F.col("row_num") >= FIRST_BODY_ROW
+    is_header = F.col("row_num") == HEADER_ROW
+    marks = {"filled": body} | ({"numeric": body & finite_number(F.col("cell_text")).isNotNull()} if numbers else {})
+    return (cells.groupBy("path", "dataset", "modified_at", "col_num", F.expr("row_num div 64").alias("block"),
+                          is_header.alias("is_header"), F.when(is_header, F.col("cell_text")).alias("header"))
+            .agg(*(F.bit_or(F.when(which, bit).otherwise(F.lit(0).cast("bigint"))).alias(name) for name, which in marks.items())))
+
+
+def body_row_counts(marks: DataFrame) -> DataFrame:
+    """Per release the number of body rows that hold any cell (`n_body`)."""
+    rows = marks.groupBy("path", "block").agg(F.bit_or("filled").alias("filled"))
+    return rows.groupBy("path").agg(F.sum(F.bit_count("filled")).alias("n_body"))
 
 
 def release_catalog(qcells: DataFrame) -> DataFrame:
     """Periods, size and current flag of every release."""
-    summary = release_summary(sheet_rows(qcells))
-    cur = current_paths(summary).select("path", F.lit(True).alias("is_current"))
-    out = summary.join(cur, "path", "left")
-    return out.select("path", "dataset", "modified_at", F.size("quarters").cast("int").alias("n_periods"),
-                      F.array_min("quarters").alias("first_quarter"), F.array_max("quarters").alias("last_quarter"),
-                      F.col("n_body_rows").cast("int").alias("n_body_rows"),
+    marks = column_marks(qcells)
+    quarter = F.when(F.col("is_header") & (F.col("col_num") >= 2), header_quarter("header"))
+    periods = marks.groupBy("path", "dataset", "modified_at", quarter.alias("quarter")).agg(F.lit(1)).groupBy(
+        "path", "dataset", "modified_at").agg(F.count("quarter").alias("n_periods"), F.min("quarter").alias("first_quarter"),
+                                             F.max("quarter").alias("last_quarter"))
+    cur = current_paths(releases(qcells)).select("path", F.lit(True).alias("is_current"))
+    out = periods.join(body_row_counts(marks), "path").join(cur, "path", "left")
+    return out.select("path", "dataset", "modified_at", F.col("n_periods").cast("int").alias("n_periods"), "first_quarter",
+                      "last_quarter", F.col("n_body").cast("int").alias("n_body_rows"),
                       F.coalesce("is_current", F.lit(False)).alias("is_current"))
 
 
@@ -149,34 +158,18 @@ def quarter_cells_raw(cells: DataFrame) -> DataFrame:
 def sheet_rows(qcells: DataFrame) -> DataFrame:
     """One row per release and sheet row, its cells as a map from column to text.
 
-    Cells are first gathered per release as a set: the partial step of that
-    aggregation drops repeated extractions on the map side, so copies never
-    cross the shuffle, and a release (one workbook's sheet) is a bounded
-    group.  Rows are then formed without another exchange, since the data is
-    already partitioned by release.  The header and body flags are computed
-    inside the row aggregation: a filter on them cannot be pushed below it,
-    so every branch built on these rows reads the same single shuffle.
+    Cells are gathered by sheet row as a set.  Its partial step drops repeated
+    extractions before the shuffle, and no task holds more than one row of a
+    sheet at a time.
     """
-    sheets = qcells.groupBy("path").agg(
+    return qcells.groupBy("path", "row_num").agg(
         F.first("dataset").alias("dataset"), F.first("modified_at").alias("modified_at"),
-        F.collect_set(F.struct("row_num", "col_num", "cell_text")).alias("cells"))
-    flat = sheets.select("path", "dataset", "modified_at", F.explode("cells").alias("c")).select(
-        "path", "dataset", "modified_at", F.col("c.row_num").alias("row_num"), F.col("c.col_num").alias("col_num"),
-        F.col("c.cell_text").alias("cell_text"))
-    entries = F.collect_list(F.struct("col_num", "cell_text"))
-    return flat.groupBy("path", "row_num").agg(
-        F.first("dataset").alias("dataset"), F.first("modified_at").alias("modified_at"),
-        F.map_from_entries(entries).alias("cells"),
-        F.max(F.col("row_num") == HEADER_ROW).alias("is_header"),
-        F.max(F.col("row_num") >= FIRST_BODY_ROW).alias("is_body"))
+        F.map_from_entries(F.collect_set(F.struct("col_num", "cell_text"))).alias("cells")).withColumns({
+            "is_header": F.col("row_num") == HEADER_ROW, "is_body": F.col("row_num") >= FIRST_BODY_ROW})
 
 
 def release_periods(rows: DataFrame) -> DataFrame:
-    """Per release the list of (quarter, column) it publishes, leftmost column per quarter.
-
-    Carries dataset so that it reads the same columns as the body rows and
-    shares their shuffle.
-    """
+    """Per release the list of (quarter, column) it publishes, leftmost column per quarter."""
     h = rows.filter(F.col("is_header")).select("path", "dataset", F.explode("cells").alias("col_num", "header"))
     h = h.filter(F.col("col_num") >= 2).select("path", "dataset", "col_num", header_quarter("header").alias("quarter"))
     first = (h.filter(F.col("quarter").isNotNull()).groupBy("path", "dataset", "quarter")
@@ -186,20 +179,16 @@ def release_periods(rows: DataFrame) -> DataFrame:
 
 def tidy(qcells: DataFrame, registry: DataFrame, layouts: DataFrame, run_date=None,
          keep_path: bool = False) -> DataFrame:
-    """Tidy rows of every release in `qcells` (see tidy_rows)."""
-    return tidy_rows(sheet_rows(qcells), registry, layouts, run_date, keep_path)
-
-
-def tidy_rows(rows: DataFrame, registry: DataFrame, layouts: DataFrame, run_date=None,
-              keep_path: bool = False) -> DataFrame:
     """Tidy rows of every release in `qcells`: one row per release, series and quarter.
 
     Labels lose their footnote markers; child rows (by layout position) are
     prefixed with their parent; rows of one member group are summed into one
-    series; cells become finite numbers or NULL.  Cells are read once and
-    shuffled once, by release: every later step (periods per release, the
-    per-row expansion over periods, the member merge) keeps that partitioning.
+    series; cells become finite numbers or NULL.  The header row and the body are
+    read apart, each with its filter pushed to the scan.  Sheet rows meet their
+    release's periods in a join by release; the member merge keeps that
+    partitioning.
     """
+    rows = sheet_rows(qcells)
     periods = release_periods(rows)
     body = (rows.filter(F.col("is_body"))
             .select("path", "dataset", "row_num", (F.col("row_num") - FIRST_BODY_ROW).cast("long").alias("row_id"),
@@ -248,46 +237,31 @@ def current_quarter_cells(qcells: DataFrame) -> DataFrame:
 
 def validation_report(qcells: DataFrame, min_rows: int = 10, max_null_share: float = 0.1,
                       required_label: str = LABEL_COLUMN_NAME, renamed_to: str = "Category") -> DataFrame:
-    """Row count, missing-share and label-column checks of every release (see validation_rows)."""
-    return validation_rows(sheet_rows(qcells), min_rows, max_null_share, required_label, renamed_to)
-
-
-def validation_rows(rows: DataFrame, min_rows: int = 10, max_null_share: float = 0.1,
-                    required_label: str = LABEL_COLUMN_NAME, renamed_to: str = "Category") -> DataFrame:
     """Row count, missing-share and label-column checks of every release.
 
-    Built from the sheet rows of one shuffle of the cells: body-row counts,
-    the header row's columns and the body cells present per column are all
-    aggregated per release without another exchange.
+    All three are read off the releases' bitmaps of cells (column_marks).
     """
-    base = rows.groupBy("path").agg(F.count(F.when(F.col("is_body"), 1)).alias("n_body"),
-                                    F.first(F.when(F.col("is_header"), F.col("cells")), True).alias("header"))
-    row_count = base.select("path", F.lit("row_count").alias("check"), F.lit(None).cast("int").alias("col_num"),
-                            F.lit(None).cast("string").alias("column"),
-                            F.col("n_body").cast("double").alias("observed"),
-                            F.lit(float(min_rows)).alias("threshold"),
-                            (F.col("n_body") >= min_rows).alias("passed"))
-    present = (rows.filter(F.col("is_body")).select("path", F.explode(F.map_keys("cells")).alias("col_num"))
-               .groupBy("path", "col_num").agg(F.count(F.lit(1)).alias("n_present")))
-    headers = base.select("path", "n_body", F.explode("header").alias("col_num", "column"))
-    nf = headers.join(present, ["path", "col_num"], "left")
-    share = F.when(F.col("n_body") > 0,
-                   (F.col("n_body") - F.coalesce("n_present", F.lit(0))) / F.col("n_body")).otherwise(F.lit(0.0))
-    null_fraction = nf.select("path", F.lit("null_fraction").alias("check"), F.col("col_num").cast("int"),
-                              "column", share.cast("double").alias("observed"),
-                              F.lit(float(max_null_share)).alias("threshold"),
-                              (share <= max_null_share).alias("passed"))
-    ok = F.coalesce(F.try_element_at("header", F.lit(1)) == required_label, F.lit(False))
-    req = base.select("path", F.lit("required_columns").alias("check"), F.lit(None).cast("int").alias("col_num"),
-                      F.lit(renamed_to).alias("column"), F.when(ok, 1.0).otherwise(0.0).alias("observed"),
-                      F.lit(1.0).alias("threshold"), ok.alias("passed"))
-    rep = row_count.unionByName(null_fraction).unionByName(req)
-    order = (F.when(F.col("check") == "row_count", 0).when(F.col("check") == "null_fraction", 1).otherwise(2) * 1_000_000_000
-             + F.coalesce(F.col("col_num"), F.lit(0)).cast("long"))
-    rep = rep.withColumn("ord", order)
-    first_fail = F.min(F.when(~F.col("passed"), F.col("ord"))).over(Window.partitionBy("path"))
-    return rep.select("path", "check", "col_num", "column", "observed", "threshold", "passed",
-                      F.coalesce(F.col("ord") == first_fail, F.lit(False)).alias("first_failure"))
+    marks = column_marks(qcells)
+    columns = marks.groupBy("path", "col_num").agg(
+        F.max("header").alias("header"), F.max("is_header").alias("is_header"), F.sum(F.bit_count("filled")).alias("n_present"))
+    n_body, ok = F.col("n_body"), F.col("has_label")
+    has_label = F.max(F.coalesce(F.col("is_header") & (F.col("col_num") == 1) & (F.col("header") == required_label), F.lit(False)))
+    base = marks.groupBy("path").agg(has_label.alias("has_label")).join(body_row_counts(marks), "path")
+
+    def check(name, col_num, column, observed, threshold, passed):
+        return F.struct(F.lit(name).alias("check"), F.lit(col_num).cast("int").alias("col_num"), F.lit(column).cast("string").alias("column"),
+                        observed.cast("double").alias("observed"), F.lit(float(threshold)).alias("threshold"), passed.alias("passed"))
+
+    whole = base.select("path", F.inline(F.array(
+        check("row_count", None, None, n_body, min_rows, n_body >= min_rows),
+        check("required_columns", None, renamed_to, ok.cast("int"), 1, ok))))
+    share = F.when(n_body > 0, (n_body - F.col("n_present")) / n_body).otherwise(F.lit(0.0))
+    by_column = columns.where("is_header").join(base, "path").select(
+        "path", F.inline(F.array(check("null_fraction", F.col("col_num"), F.col("header"), share, max_null_share, share <= max_null_share))))
+    rep = whole.unionByName(by_column)
+    order = F.struct(F.when(F.col("check") == "row_count", 0).when(F.col("check") == "null_fraction", 1).otherwise(2), "col_num")
+    first_fail = F.min(F.when(~F.col("passed"), order)).over(Window.partitionBy("path"))
+    return rep.withColumn("first_failure", F.coalesce(~F.col("passed") & order.eqNullSafe(first_fail), F.lit(False)))
 
 
 def provisional_quarters(qcells: DataFrame) -> DataFrame:
@@ -335,30 +309,20 @@ def release_cadence(cells: DataFrame) -> DataFrame:
 def cell_quality_profile(qcells: DataFrame) -> DataFrame:
     """Numbers, text markers and missing cells in every release's body.
 
-    Each body row is matched with its release's header columns on path alone
-    (both sides share the shuffle by release); the per-cell tests then run on
-    the row's own map, so body cells are never shuffled again.
+    Counts the bits of column_marks; only columns with a header count.
     """
-    rows = sheet_rows(qcells)
-    base = rows.groupBy("path").agg(
-        F.first("dataset").alias("dataset"), F.count(F.when(F.col("is_body"), 1)).alias("n_body"),
-        F.first(F.when(F.col("is_header"), F.filter(F.map_keys("cells"), lambda c: c >= 2)), True).alias("hcols"))
-    body = rows.filter(F.col("is_body")).select("path", "cells").join(base.select("path", "hcols"), "path")
-
-    in_header = F.filter(F.map_entries("cells"),
-                         lambda e: F.coalesce(F.array_contains(F.col("hcols"), e["key"]), F.lit(False)))
-    per_row = body.select("path", F.size(F.filter(in_header, lambda e: finite_number(e["value"]).isNotNull())).alias("num"),
-                          F.size(in_header).alias("all"))
-    counts = per_row.groupBy("path").agg(F.sum("num").alias("n_numeric"),
-                                         (F.sum("all") - F.sum("num")).alias("n_marker"))
-    out = base.join(counts, "path", "left")
-    slots = F.col("n_body") * F.coalesce(F.size("hcols"), F.lit(0))
-    present = F.coalesce("n_numeric", F.lit(0)) + F.coalesce("n_marker", F.lit(0))
-    missing = slots - present
-    return out.select("path", "dataset", F.coalesce("n_numeric", F.lit(0)).cast("long").alias("n_numeric"),
-                      F.coalesce("n_marker", F.lit(0)).cast("long").alias("n_marker"),
-                      missing.cast("long").alias("n_missing"),
-                      F.when(slots > 0, missing / slots).alias("missing_share"))
+    marks = column_marks(qcells, numbers=True)
+    columns = marks.groupBy("path", "dataset", "col_num").agg(
+        (F.max("is_header") & (F.col("col_num") >= 2)).cast("int").alias("named"),
+        F.sum(F.bit_count("filled")).alias("filled"), F.sum(F.bit_count("numeric")).alias("numeric"))
+    named = F.col("named")
+    per_release = columns.groupBy("path", "dataset").agg(
+        F.sum(named).alias("n_columns"), F.sum(named * F.col("filled")).alias("n_filled"), F.sum(named * F.col("numeric")).alias("n_numeric"))
+    slots = F.col("n_body") * F.col("n_columns")
+    missing = slots - F.col("n_filled")
+    return per_release.join(body_row_counts(marks), "path").select(
+        "path", "dataset", "n_numeric", (F.col("n_filled") - F.col("n_numeric")).alias("n_marker"), missing.alias("n_missing"),
+        F.when(slots > 0, missing / slots).alias("missing_share"))
 
 
 def first_vs_latest_estimate(tidy_all: DataFrame, rel: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def tidy_landed_workbooks(spark: SparkSession, tables_dir: str, run_date=None, t
     cells.where("error IS NOT NULL").select("file_id", "dataset", "path", F.col("error").alias("reason")).write.mode(
         "overwrite").parquet(f"{work}/unreadable")
     log.info("picked files that cannot be read are listed in %s/unreadable", work)
-    rows = R.sheet_rows(cells.where("error IS NULL").withColumn("modified_at", F.lit(None).cast("timestamp")))
-    write_validation_failures(R.validation_rows(rows), f"{work}/failures")
-    return write_tidy(R.tidy_rows(rows, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date),
+    readable = cells.where("error IS NULL").withColumn("modified_at", F.lit(None).cast("timestamp"))
+    write_validation_failures(R.validation_report(readable), f"{work}/failures")
+    return write_tidy(R.tidy(readable, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date),
                       output_version(spark, "tidy_landed_workbooks", target))

@@ -100,21 +100,21 @@ def tidy_release(spark: SparkSession, tables_dir: str, run_date=None, on_failure
     Every failed check is written to a table of its own, which the log names.
     `on_failure` decides what a failed check does: "warn" logs it and goes on
     (the default), "reject" leaves failing releases out of the table, and
-    "raise" stops the job.  The current releases' sheet rows are built once
-    and checkpointed to the shared checkpoint folder; validation and the
-    tidy table both read them.
+    "raise" stops the job.  The current releases' cells are picked once and
+    checkpointed to the shared checkpoint folder; validation and the tidy table
+    both read them.
     """
     cur = R.current_paths(R.releases(_raw(spark, tables_dir))).select("path")
     checkpoint_root(spark)
-    rows = R.sheet_rows(_raw(spark, tables_dir).join(cur, "path", "left_semi")).checkpoint(eager=True)
-    report = R.validation_rows(rows)
+    cells = _raw(spark, tables_dir).join(cur, "path", "left_semi").checkpoint(eager=True)
+    report = R.validation_report(cells)
     failures = write_validation_failures(report, new_output_dir(spark, "validation_failures"))
     log.info("tidy_release: %d failing checks in current releases", failures)
     if failures and on_failure == "raise":
         raise ValidationError(f"{failures} validation checks failed in current releases")
     if on_failure == "reject":
-        rows = rows.join(report.filter(~F.col("passed")).select("path").distinct(), "path", "left_anti")
-    t = R.tidy_rows(rows, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date=run_date)
+        cells = cells.join(report.filter(~F.col("passed")).select("path").distinct(), "path", "left_anti")
+    t = R.tidy(cells, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date=run_date)
     return write_tidy(t, output_version(spark, "tidy_release", target))
 
 

@@ -5,10 +5,10 @@ decodes the Quarter tab of each workbook once (writing the decoded cells as
 that batch's cell table), quarantines files it cannot read, finds each
 file's latest quarter and accepts, per dataset, only files that move the
 last seen quarter forward.  Accepted files' tidy rows are upserted into the
-store in the order latest quarter, modification time, path; the store is
-written as a new version and only then is the seen table advanced.  All
-outputs are versioned by batch id, so a replayed batch rewrites the same
-versions from the same inputs.
+store in the order latest quarter, modification time, path, and only then is
+the seen table advanced.  The store, the seen table and the quarantine list are
+logs of changes: a batch writes its own rows, never the whole table, and a
+replayed batch writes the same rows from the same inputs.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from quarterline.operators.maintenance import tidy_as_store, upsert
 from quarterline.operators.store import KEY, STORE_COLUMNS
 from quarterline.sources.tables import SERIES_STORE
 from quarterline.sources.workbooks import CELL_SCHEMA, EMPTY, NOT_WORKBOOK, decode_cells, is_workbook_path
+from quarterline.streaming.changes import read_changes, segments, write_changes
 from quarterline.streaming.sources import table_stream
 from quarterline.streaming.versions import read_latest, write_version
 
@@ -46,7 +47,7 @@ def accepted_files(latest: DataFrame, seen: DataFrame) -> DataFrame:
     return j.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n", "seen_quarter")
 
 
-def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, out_dir: str, store0: DataFrame,
+def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, out_dir: str,
                  registry: DataFrame, layouts: DataFrame, run_date=None) -> None:
     """Handle one micro-batch of landed files (see the module docstring)."""
     cells_dir, q_dir = f"{out_dir}/cells", f"{out_dir}/quarantine"
@@ -61,9 +62,7 @@ def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, out_dir:
               .otherwise(F.col("error")))
     bad = (meta.join(errors, "file_id", "left")
            .select("file_id", "dataset", "path", reason.alias("reason")).filter(F.col("reason").isNotNull()))
-    old_q = read_latest(spark, q_dir, QUARANTINE, before=batch_id)
-    write_version(bad if old_q is None else old_q.join(bad.select("file_id"), "file_id", "left_anti").unionByName(bad),
-                  q_dir, batch_id)
+    write_changes(bad, q_dir, batch_id, ["file_id"])
 
     good = decoded.filter(F.col("error").isNull())
     qcells = good.select(F.concat_ws("#", "path", F.col("file_id").cast("string")).alias("path"),
@@ -72,9 +71,9 @@ def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, out_dir:
     releases = qcells.select("path", "orig_path", "file_id", "dataset", F.col("modified_at").alias("modification_time")).distinct()
     latest = R.latest_periods(qcells).join(releases, "path")
 
-    seen = read_latest(spark, seen_dir, SEEN, before=batch_id)
-    if seen is None:
-        seen = registry.select("dataset", seen_quarter("last_quarter").alias("seen_quarter"))
+    first = not segments(spark, seen_dir, batch_id)
+    seen = (registry.select("dataset", seen_quarter("last_quarter").alias("seen_quarter")) if first
+            else read_changes(spark, seen_dir, SEEN, ["dataset"], batch_id))
     accepted = accepted_files(latest, seen)
 
     tidy = R.tidy(qcells.join(accepted.select("path"), "path", "left_semi"), registry, layouts,
@@ -86,18 +85,16 @@ def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, out_dir:
                            .agg(F.max_by(F.struct("Quantity", "FileName", "ProcessedDate"), "o").alias("r"))
                            .select("dataset", "Category", "Sub_Category", "Quarter", "r.Quantity", "r.FileName",
                                    "r.ProcessedDate"))
-    old_store = read_latest(spark, store_dir, SERIES_STORE, before=batch_id)
-    target = store0 if old_store is None else old_store
-    write_version(upsert(target.select(*STORE_COLUMNS), source), store_dir, batch_id)
+    write_changes(source, store_dir, batch_id, KEY)
 
-    moved = accepted.groupBy("dataset").agg(F.max("latest_quarter").alias("moved"))
-    nxt = (seen.join(moved, "dataset", "full")
-           .select("dataset", F.greatest("seen_quarter", "moved").alias("seen_quarter")))
-    write_version(nxt, seen_dir, batch_id)
+    moved = accepted.groupBy("dataset").agg(F.max("latest_quarter").alias("seen_quarter"))
+    if first:  # the registry's quarters are written once, so a later registry can't change a replay
+        moved = moved.union(seen.join(moved, "dataset", "left_anti"))
+    write_changes(moved, seen_dir, batch_id, ["dataset"])
 
 
-def run_ingest(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str, store0: DataFrame,
-               registry: DataFrame, layouts: DataFrame, run_date=None, max_files_per_trigger: int | None = None,
+def run_ingest(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str, registry: DataFrame,
+               layouts: DataFrame, run_date=None, max_files_per_trigger: int | None = None,
                files: DataFrame | None = None) -> None:
     """Process every landed file not yet taken, batch by batch, then stop.
 
@@ -107,15 +104,21 @@ def run_ingest(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: s
     if files is None:
         files = table_stream(spark, tables_dir, "landed_files", max_files_per_trigger)
     q = (files.writeStream
-         .foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, out_dir, store0, registry, layouts, run_date))
+         .foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, out_dir, registry, layouts, run_date))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def current_store(spark: SparkSession, out_dir: str, store0: DataFrame) -> DataFrame:
-    """The latest store version written by the intake, or the starting store."""
-    s = read_latest(spark, f"{out_dir}/store", SERIES_STORE)
-    return store0.select(*STORE_COLUMNS) if s is None else s
+def current_store(spark: SparkSession, out_dir: str, store0: DataFrame, before: int | None = None) -> DataFrame:
+    """The starting store with everything taken in so far, or taken in before a batch."""
+    return upsert(store0.select(*STORE_COLUMNS), read_changes(spark, f"{out_dir}/store", SERIES_STORE, KEY, before))
 
 
-__all__ = ["KEY", "run_ingest", "current_store", "accepted_files"]
+def seen_quarters(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per dataset the last quarter taken in."""
+    return read_changes(spark, f"{out_dir}/seen", SEEN, ["dataset"])
+
+
+def quarantined_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Landed files that could not be used, with the reason."""
+    return read_changes(spark, f"{out_dir}/quarantine", QUARANTINE, ["file_id"])

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarterline.operators.discovery import discover_workbooks
+from quarterline.streaming.changes import read_changes, write_changes
 from quarterline.streaming.sources import table_stream
-from quarterline.streaming.versions import empty, read_latest, write_version
 
 LINKS = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("page_id", T.LongType()),
@@ -24,9 +24,7 @@ def run_latest_links(spark: SparkSession, tables_dir: str, links_dir: str, check
     flat = best.select("url", *[F.col(f"b.{c}").alias(c) for c in LINKS.fieldNames()[1:]])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        old = read_latest(spark, links_dir, LINKS, before=batch_id)
-        new = batch if old is None else old.join(batch.select("url"), "url", "left_anti").unionByName(batch)
-        write_version(new, links_dir, batch_id)
+        write_changes(batch, links_dir, batch_id, ["url"])
 
     q = (flat.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -34,6 +32,5 @@ def run_latest_links(spark: SparkSession, tables_dir: str, links_dir: str, check
 
 
 def latest_links(spark: SparkSession, links_dir: str) -> DataFrame:
-    """The latest committed link table (empty before the first batch)."""
-    s = read_latest(spark, links_dir, LINKS)
-    return s if s is not None else empty(spark, LINKS)
+    """The link table so far (empty before the first batch)."""
+    return read_changes(spark, links_dir, LINKS, ["url"])

@@ -51,7 +51,7 @@ def test_accepts_only_newer_quarters_in_order(spark):
         ("a", "Indigenous production", "Indigenous production", "200101", 2.0, "s.xlsx", "01/01/2020"),
         ("a", "Indigenous production", "Indigenous production", "200101", 3.0, "s.xlsx", "01/01/2019")],
         SERIES_STORE)
-    run = dict(store0=store0, registry=registry, layouts=layouts, run_date="2024-05-06")
+    run = dict(registry=registry, layouts=layouts, run_date="2024-05-06")
     _put(spark, part1, folder, "landed_files-0001.parquet")
     I.run_ingest(spark, folder, work, work + "/ck", **run)
     _put(spark, part2, folder, "landed_files-0002.parquet")
@@ -77,11 +77,8 @@ def test_accepts_only_newer_quarters_in_order(spark):
          "newer.xlsx", "06/05/2024"): 1,
     })
     assert first == expected
-    quarantined = spark.read.parquet(sorted(os.listdir(work + "/quarantine"))[-1] and
-                                     work + "/quarantine/" + sorted(os.listdir(work + "/quarantine"))[-1])
-    assert {r["file_id"]: r["reason"] for r in quarantined.collect()} == {5: "unreadable"}
-    seen = I.read_latest(spark, work + "/seen", I.SEEN)
-    assert {r["dataset"]: r["seen_quarter"] for r in seen.collect()} == {"a": "200104"}
+    assert {r["file_id"]: r["reason"] for r in I.quarantined_files(spark, work).collect()} == {5: "unreadable"}
+    assert {r["dataset"]: r["seen_quarter"] for r in I.seen_quarters(spark, work).collect()} == {"a": "200104"}
 
 
 def test_landing_folder_stream_and_listing(spark):
@@ -99,13 +96,13 @@ def test_landing_folder_stream_and_listing(spark):
     listed = read_landing_folder(spark, root)
     assert [r["dataset"] for r in listed.collect()] == ["a"]
     assert decode_cells(listed).filter(F.col("error").isNotNull()).count() == 0
-    I.run_ingest(spark, None, work, work + "/ck", store0, registry, layouts, run_date="2024-05-06",
+    I.run_ingest(spark, None, work, work + "/ck", registry, layouts, run_date="2024-05-06",
                  files=landing_folder_stream(spark, root))
     first = I.current_store(spark, work, store0)
     assert first.filter(F.col("quarter") == "200103").count() == 2
     with open(os.path.join(root, "a", "two.xlsx"), "wb") as f:
         f.write(workbook(["200103", "200104"], 600))
-    I.run_ingest(spark, None, work, work + "/ck", store0, registry, layouts, run_date="2024-05-06",
+    I.run_ingest(spark, None, work, work + "/ck", registry, layouts, run_date="2024-05-06",
                  files=landing_folder_stream(spark, root))
     second = I.current_store(spark, work, store0)
     got = {(r["sub_category"], r["quarter"]): r["quantity"] for r in second.collect()}

@@ -57,10 +57,18 @@ def test_store_dedup_aggregates_before_the_shuffle(spark, sf001):
     assert any("partial_max" in l for l in lines[exchange + 1:]), plan
 
 
-def test_tidy_reads_cells_through_one_shuffle(spark, sf001):
+def test_tidy_gathers_single_sheet_rows(spark, sf001):
     plan = _final_plan(release_jobs.tidy_all(spark, sf001))
-    assert "ReusedExchange" in plan
     assert "partial_collect_set" in plan
+    assert "EqualTo(row_num,5)" in plan and "GreaterThanOrEqual(row_num,6)" in plan  # header and body are read apart
+    gathered = [l for l in plan.split("\n") if "collect_set" in l]
+    assert gathered and all("row_num" in l.split("functions=")[0] for l in gathered)
+
+
+@pytest.mark.parametrize("job", [release_jobs.release_catalog, release_jobs.cell_quality_profile], ids=lambda j: j.__name__)
+def test_reports_on_releases_move_no_cell_text(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert "partial_bit_or" in plan and "collect_" not in plan
 
 
 def test_year_partitions_are_pruned(spark, odd):
