@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from quarterline.functions.labels import clean_label, file_name, strip_notes
 from quarterline.functions.numbers import finite_number
-from quarterline.functions.periods import header_quarter, is_provisional, quarter_end_date, seen_quarter
+from quarterline.functions.periods import (header_quarter, index_quarter, is_provisional, quarter_end_date, quarter_index,
+                                           seen_quarter)
 
 HEADER_ROW = 5
 FIRST_BODY_ROW = 6
@@ -168,17 +169,26 @@ def sheet_rows(qcells: DataFrame) -> DataFrame:
             "is_header": F.col("row_num") == HEADER_ROW, "is_body": F.col("row_num") >= FIRST_BODY_ROW})
 
 
-def release_periods(rows: DataFrame) -> DataFrame:
-    """Per release the list of (quarter, column) it publishes, leftmost column per quarter."""
-    h = rows.filter(F.col("is_header")).select("path", "dataset", F.explode("cells").alias("col_num", "header"))
-    h = h.filter(F.col("col_num") >= 2).select("path", "dataset", "col_num", header_quarter("header").alias("quarter"))
-    first = (h.filter(F.col("quarter").isNotNull()).groupBy("path", "dataset", "quarter")
+def release_periods(qcells: DataFrame, find_header: bool = False) -> DataFrame:
+    """Per release its header row and the list of (quarter, column) it publishes.
+
+    A repeated quarter counts in its leftmost column.  The header is row 5 or,
+    with `find_header`, the topmost row that names a quarter in column 2 or
+    beyond.  Releases without such a row are left out.
+    """
+    heads = qcells if find_header else qcells.filter(F.col("row_num") == HEADER_ROW)
+    heads = heads.filter(F.col("col_num") >= 2).select(
+        "path", "dataset", F.col("row_num").alias("header_row"), "col_num", header_quarter("cell_text").alias("quarter"))
+    first = (heads.filter(F.col("quarter").isNotNull()).groupBy("path", "dataset", "header_row", "quarter")
              .agg(F.min("col_num").alias("col_num")))
-    return first.groupBy("path", "dataset").agg(F.collect_list(F.struct("quarter", "col_num")).alias("periods"))
+    rows = first.groupBy("path", "dataset", "header_row").agg(F.collect_list(F.struct("quarter", "col_num")).alias("periods"))
+    if not find_header:
+        return rows
+    return rows.groupBy("path", "dataset").agg(F.min("header_row").alias("header_row"), F.min_by("periods", "header_row").alias("periods"))
 
 
 def tidy(qcells: DataFrame, registry: DataFrame, layouts: DataFrame, run_date=None,
-         keep_path: bool = False) -> DataFrame:
+         keep_path: bool = False, find_header: bool = False, keep_row: bool = False) -> DataFrame:
     """Tidy rows of every release in `qcells`: one row per release, series and quarter.
 
     Labels lose their footnote markers; child rows (by layout position) are
@@ -187,36 +197,36 @@ def tidy(qcells: DataFrame, registry: DataFrame, layouts: DataFrame, run_date=No
     read apart, each with its filter pushed to the scan.  Sheet rows meet their
     release's periods in a join by release; the member merge keeps that
     partitioning.
+
+    `find_header` looks for the header row (see release_periods) instead of
+    taking row 5.  `keep_path` and `keep_row` add the release and the topmost
+    sheet row of the series.
     """
-    rows = sheet_rows(qcells)
-    periods = release_periods(rows)
-    body = (rows.filter(F.col("is_body"))
-            .select("path", "dataset", "row_num", (F.col("row_num") - FIRST_BODY_ROW).cast("long").alias("row_id"),
-                    clean_label(F.try_element_at("cells", F.lit(1))).alias("label"), "cells")
-            .filter(F.col("label").isNotNull()))
+    periods = release_periods(qcells, find_header)
+    rows = sheet_rows(qcells if find_header else qcells.filter(F.col("row_num") >= FIRST_BODY_ROW))
+    body = (rows.select("path", "dataset", "row_num", clean_label(F.try_element_at("cells", F.lit(1))).alias("label"), "cells")
+            .filter(F.col("label").isNotNull())
+            .join(periods, ["path", "dataset"]).filter(F.col("row_num") > F.col("header_row"))
+            .withColumn("row_id", (F.col("row_num") - F.col("header_row") - 1).cast("long")))
     layout_of = registry.select("dataset", "layout")
     placed = body.join(layout_of, "dataset", "left").join(layout_rules(layouts), ["layout", "row_id"], "left")
     parent = F.col("parent_label")
     member = parent.isNotNull() & F.col("member_group").isNotNull()
-    placed = placed.select(
-        "path", "dataset", "row_num", "cells",
-        F.coalesce(parent, F.col("label")).alias("Category"),
+    grid = placed.select(
+        "path", "dataset", "row_num", F.coalesce(parent, F.col("label")).alias("Category"),
         F.when(member, F.concat_ws("_", parent, F.col("member_group")))
          .when(parent.isNotNull(), F.concat_ws("_", parent, F.col("label")))
          .otherwise(F.col("label")).alias("Sub_Category"),
-        F.when(~member, F.col("row_num")).alias("row_key"))
-    grid = placed.join(periods, ["path", "dataset"]).select(
-        "path", "dataset", "Category", "Sub_Category", "row_key", F.explode("periods").alias("p"), "cells")
+        F.when(~member, F.col("row_num")).alias("row_key"), F.explode("periods").alias("p"), "cells")
     v = finite_number(F.try_element_at("cells", F.col("p.col_num")))
-    grid = grid.select("path", "dataset", "Category", "Sub_Category", "row_key",
+    grid = grid.select("path", "dataset", "Category", "Sub_Category", "row_num", "row_key",
                        F.col("p.quarter").alias("quarter"), v.alias("v"))
     merged = (grid.groupBy("path", "dataset", "Category", "Sub_Category", "quarter", "row_key")
-              .agg(F.sum("v").alias("Quantity")))
+              .agg(F.sum("v").alias("Quantity"), *([F.min("row_num").alias("row_num")] if keep_row else [])))
     rd = F.current_date() if run_date is None else F.lit(run_date).cast("date")
-    cols = (["path"] if keep_path else []) + ["dataset", "Category", "Sub_Category",
-                                               F.col("quarter").alias("Quarter"), "Quantity",
-                                               file_name("path").alias("FileName"),
-                                               F.date_format(rd, "dd/MM/yyyy").alias("ProcessedDate")]
+    cols = (["path"] if keep_path else []) + (["row_num"] if keep_row else []) + [
+        "dataset", "Category", "Sub_Category", F.col("quarter").alias("Quarter"), "Quantity",
+        file_name("path").alias("FileName"), F.date_format(rd, "dd/MM/yyyy").alias("ProcessedDate")]
     return merged.select(*cols)
 
 
@@ -434,3 +444,70 @@ def annual_column_check(qcells: DataFrame, tolerance: float = 1.0) -> DataFrame:
     return years.join(labels, ["path", "row_num"], "left").select(
         "path", "dataset", "row_num", "label", "year", "annual", "n_quarters", "quarters_sum", gap.alias("difference"),
         (F.abs(gap) <= tolerance).alias("consistent"))
+
+
+def overdue_releases(qcells: DataFrame, datasets: DataFrame, as_of: str = "2026-01-01") -> DataFrame:
+    """Datasets whose next quarter should have been published by `as_of`.
+
+    A dataset usually publishes a quarter so many days after it ends: the median
+    over its quarters, each counted by its first release, so that reissues don't
+    matter.  `datasets` lists the datasets to report on besides those with cells.
+    """
+    now = F.lit(as_of).cast("timestamp")
+    known = qcells.filter(F.col("modified_at") < now)
+    newest = F.array_max(F.transform("periods", lambda p: p["quarter"])).alias("latest_quarter")
+    lag = F.datediff(F.to_date("modified_at"), quarter_end_date("latest_quarter"))
+    quarters = (release_periods(known, find_header=True).select("path", "dataset", newest)
+                .join(releases(known).select("path", "modified_at"), "path")
+                .groupBy("dataset", "latest_quarter").agg(F.min(lag).alias("lag")))
+    usual = quarters.groupBy("dataset").agg(F.max("latest_quarter").alias("last_quarter"), F.median("lag").cast("double").alias("usual_lag"))
+    following = index_quarter(quarter_index("last_quarter") + 1)
+    every = qcells.select("dataset").union(datasets.select("dataset")).distinct()
+    out = every.join(usual, "dataset", "left").withColumn("next_quarter", F.when(F.col("last_quarter").isNotNull(), following))
+    out = out.withColumn("expected_on", F.date_add(quarter_end_date("next_quarter"), F.ceil("usual_lag").cast("int")))
+    late = F.when(F.col("expected_on").isNotNull(), F.greatest(F.datediff(F.to_date(now), F.col("expected_on")), F.lit(0)))
+    return out.select("dataset", "last_quarter", "usual_lag", "next_quarter", "expected_on", late.alias("days_overdue"), (late > 0).alias("overdue"))
+
+
+def match_layouts(qcells: DataFrame, layouts: DataFrame, registry: DataFrame) -> DataFrame:
+    """The known layout that fits each dataset's current release best.
+
+    A layout's row fits when the sheet has its label at its position.  The fit is
+    the share of fitting rows in the longer of layout and sheet.  It is compared
+    with the layout that the dataset is registered under.
+    """
+    current = current_paths(releases(qcells)).select("dataset", "path")
+    cells = qcells.join(current.select("path"), "path", "left_semi")
+    heads = release_periods(cells, find_header=True).select("path", "header_row")
+    rows = cells.groupBy("path", "row_num").agg(F.max(F.when(F.col("col_num") == 1, F.col("cell_text"))).alias("label"))
+    plain = lambda label: F.lower(strip_notes(label))
+    rows = rows.join(heads, "path").filter("row_num > header_row").select(
+        "path", (F.col("row_num") - F.col("header_row") - 1).cast("long").alias("row_id"), plain("label").alias("label"))
+    known = layouts.select("layout", "row_id", plain("label").alias("label"))
+    fitting = rows.join(known, ["row_id", "label"]).groupBy("path", "layout").agg(F.count("*").alias("fitting"))
+    lengths = layouts.groupBy("layout").agg(F.count("*").alias("layout_rows"))
+    fit = F.col("fitting") / F.greatest("layout_rows", "body_rows")
+    best = (fitting.join(lengths, "layout").join(rows.groupBy("path").agg(F.count("*").alias("body_rows")), "path")
+            .groupBy("path").agg(F.min(F.struct((-fit).alias("less"), "layout")).alias("b")))
+    out = current.join(best, "path", "left").join(registry.select("dataset", F.col("layout").alias("registered_layout")), "dataset", "left")
+    return out.select("dataset", "path", F.col("b.layout").alias("best_layout"), F.coalesce(-F.col("b.less"), F.lit(0.0)).alias("fit"),
+                      "registered_layout", (F.col("b.layout") == F.col("registered_layout")).alias("agrees"))
+
+
+def rebuilt_store(qcells: DataFrame, registry: DataFrame, layouts: DataFrame, run_date=None) -> DataFrame:
+    """The stored table as all releases together give it, under the store's columns.
+
+    `qcells` holds the cells of every release ever received, with the release's
+    own name in `path`, its `file_path` and an optional `file_id`.  Each series
+    and quarter comes from the newest release that holds it, even if it has no
+    number there.  Headers may stand in any row.  If one release has a series
+    twice, the upper row counts.
+    """
+    of_release = qcells.groupBy("path").agg(F.max(F.struct("modified_at", "file_path", "file_id")).alias("release"))
+    rows = tidy(qcells, registry, layouts, run_date, keep_path=True, find_header=True, keep_row=True).join(of_release, "path")
+    newest = F.struct("release", (-F.col("row_num")).alias("height"))
+    found = rows.groupBy("dataset", F.col("Category").alias("category"), F.col("Sub_Category").alias("sub_category"),
+                         F.col("Quarter").alias("quarter")).agg(
+        F.max_by(F.struct("Quantity", "release.file_path", "ProcessedDate"), newest).alias("r"))
+    return found.select("dataset", "category", "sub_category", "quarter", F.col("r.Quantity").alias("quantity"),
+                        file_name("r.file_path").alias("file_name"), F.col("r.ProcessedDate").alias("processed_date"))

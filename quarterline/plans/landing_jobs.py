@@ -11,7 +11,7 @@ from quarterline.operators import landing as L
 from quarterline.operators import releases as R
 from quarterline.plans.release_jobs import write_tidy, write_validation_failures
 from quarterline.session import new_output_dir
-from quarterline.sources.tables import dataset_registry, flow_layouts, landed_files
+from quarterline.sources.tables import dataset_registry, flow_layouts, landed_files, sheet_cells
 from quarterline.sources.workbooks import CELL_SCHEMA, decode_cells
 from quarterline.streaming.versions import output_version
 
@@ -90,3 +90,31 @@ def tidy_landed_workbooks(spark: SparkSession, tables_dir: str, run_date=None, t
     write_validation_failures(R.validation_report(readable), f"{work}/failures")
     return write_tidy(R.tidy(readable, dataset_registry(spark, tables_dir), flow_layouts(spark, tables_dir), run_date),
                       output_version(spark, "tidy_landed_workbooks", target))
+
+
+def rebuild_store(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
+    """Write the stored table anew from every release ever extracted or landed.
+
+    Landed files that cannot be read are written to a table of their own, with
+    the reason; the log names it.
+    """
+    work = new_output_dir(spark, "rebuild_store")
+    files = landed_files(spark, tables_dir)
+    key, old = _with_batch_size(spark, 1)
+    try:
+        decode_cells(files).write.parquet(f"{work}/cells")
+    finally:
+        _restore(spark, key, old)
+    decoded = spark.read.schema(CELL_SCHEMA).parquet(f"{work}/cells")
+    decoded.where("error IS NOT NULL").select("file_id", "dataset", "path", F.col("error").alias("reason")).write.parquet(f"{work}/unreadable")
+    log.info("landed files that cannot be read are listed in %s/unreadable", work)
+    columns = ["path", "dataset", "modified_at", "row_num", "col_num", "cell_text", "file_path", "file_id"]
+    landed = decoded.where("error IS NULL").withColumnRenamed("path", "file_path").join(
+        files.select("file_id", F.col("modification_time").alias("modified_at")), "file_id").withColumn(
+        "path", F.concat_ws("#", "file_path", F.col("file_id").cast("string")))
+    extracted = R.quarter_cells_raw(sheet_cells(spark, tables_dir)).withColumns(
+        {"file_path": F.col("path"), "file_id": F.lit(None).cast("long")})
+    store = R.rebuilt_store(extracted.select(columns).union(landed.select(columns)), dataset_registry(spark, tables_dir),
+                            flow_layouts(spark, tables_dir), run_date)
+    store.write.parquet(f"{work}/store")
+    return spark.read.schema(store.schema).parquet(f"{work}/store")

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterline.operators import backtest as Bt
+from quarterline.operators import bulletin as Bu
 from quarterline.operators import forecast as Fc
 from quarterline.operators import learning as Lg
+from quarterline.session import new_output_dir
 from quarterline.sources.tables import pub_pages, series_store
 
 
@@ -37,3 +40,25 @@ def page_relevance_classifier(spark: SparkSession, tables_dir: str) -> DataFrame
 def series_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Series grouped by seasonal shape and growth with k-means."""
     return Lg.series_clusters(series_store(spark, tables_dir))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far off each forecasting method was in every series' past, one to four quarters ahead."""
+    return Bt.forecast_backtest(series_store(spark, tables_dir))
+
+
+def best_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the next four quarters of every series by the method that did best, with a range."""
+    out = new_output_dir(spark, "best_forecast")
+    Bt.best_forecast(series_store(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def seasonally_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every series without its seasonal pattern."""
+    return Bu.seasonally_adjusted(series_store(spark, tables_dir))
+
+
+def release_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each total's latest quarter, its change on a year earlier, records and what drove it."""
+    return Bu.release_headlines(series_store(spark, tables_dir))

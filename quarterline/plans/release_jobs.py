@@ -203,3 +203,13 @@ def tidy_wide_exports(spark: SparkSession, tables_dir: str, run_date=None, targe
 def annual_column_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual totals printed between quarter columns, against the sum of their quarters."""
     return R.annual_column_check(_qcells(spark, tables_dir))
+
+
+def overdue_releases(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01") -> DataFrame:
+    """Datasets whose next quarter should have been published by now, judged by their usual delay."""
+    return R.overdue_releases(_raw(spark, tables_dir), dataset_registry(spark, tables_dir), as_of)
+
+
+def match_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sheet layout that fits each dataset's current release, against the registered one."""
+    return R.match_layouts(_raw(spark, tables_dir), flow_layouts(spark, tables_dir), dataset_registry(spark, tables_dir))

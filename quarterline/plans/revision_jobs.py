@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterline.operators import revisions as V
+from quarterline.operators.asof import stale_values
+from quarterline.operators.releases import quarter_cells_raw, releases
+from quarterline.plans.release_jobs import tidy_all
 from quarterline.session import new_output_dir
-from quarterline.sources.tables import value_revisions
+from quarterline.sources.tables import sheet_cells, value_revisions
 
 
 def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +53,9 @@ def value_validity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_dir(spark, "value_validity_history")
     history.write.parquet(out)
     return spark.read.schema(history.schema).parquet(out)
+
+
+def stale_release_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every released value beside the newest revision published before its release."""
+    cells = quarter_cells_raw(sheet_cells(spark, tables_dir))
+    return stale_values(tidy_all(spark, tables_dir), releases(cells), V.chosen_deliveries(value_revisions(spark, tables_dir)))
