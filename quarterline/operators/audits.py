@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterline.functions.periods import header_quarter
 from quarterline.operators.maintenance import tidy_as_store
-from quarterline.operators.releases import latest_periods
+from quarterline.operators.releases import HEADER_ROW
 from quarterline.operators.revisions import chosen_deliveries
 from quarterline.operators.store import KEY, latest_rows
 from quarterline.sources.workbooks import EMPTY, NOT_WORKBOOK, decode_cells, is_workbook_path
@@ -50,18 +51,15 @@ def landing_inventory(files: DataFrame) -> DataFrame:
     """Every landed file: its extension, why it cannot be used (if so), its latest
     quarter and whether it is its dataset's newest workbook."""
     meta = files.select("file_id", "dataset", "path", "modification_time", "length")
-    decoded = decode_cells(files)
-    errors = decoded.filter(F.col("error").isNotNull()).select("file_id", "error")
-    cells = decoded.filter(F.col("error").isNull()).select(
-        F.col("file_id").cast("string").alias("path"), "row_num", "col_num", "cell_text", "dataset",
-        F.lit(None).cast("timestamp").alias("modified_at"))
-    latest = latest_periods(cells).select(F.col("path").cast("long").alias("file_id"), "latest_quarter")
+    header = (F.col("row_num") == HEADER_ROW) & (F.col("col_num") >= 2)
+    found = decode_cells(files).groupBy("file_id").agg(
+        F.max("error").alias("error"), F.max(F.when(header, header_quarter("cell_text"))).alias("latest_quarter"))
     newest = (meta.filter(is_workbook_path("path")).groupBy("dataset")
               .agg(F.max(F.struct("modification_time", "path", "file_id")).alias("b"))
               .select(F.col("b.file_id").alias("file_id"), F.lit(True).alias("is_current")))
     reason = (F.when(~is_workbook_path("path"), NOT_WORKBOOK).when(F.col("length") == 0, EMPTY)
               .otherwise(F.col("error")))
-    out = (meta.join(errors, "file_id", "left").join(latest, "file_id", "left").join(newest, "file_id", "left"))
+    out = meta.join(found, "file_id", "left").join(newest, "file_id", "left")
     return out.select("file_id", "dataset", "path", F.lower(F.regexp_extract("path", r"\.([^./]*)$", 1)).alias("extension"),
                       "length", "modification_time", reason.alias("reason"), "latest_quarter",
                       F.coalesce("is_current", F.lit(False)).alias("is_current"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterline.sources.workbooks import file_status, is_workbook_path
+from quarterline.functions.periods import header_quarter, seen_quarter
+from quarterline.operators.releases import HEADER_ROW
+from quarterline.sources.workbooks import decode_cells, file_status, is_workbook_path
 
 
 def latest_file(files: DataFrame) -> DataFrame:
@@ -41,3 +43,19 @@ def sample_files(files: DataFrame, k: int = 3, seed: int = 7, buckets: int = 64)
 def quarantine(files: DataFrame, sheet_name: str = "Quarter") -> DataFrame:
     """Files the workbook reader must not use, with the first reason that applies."""
     return file_status(files, sheet_name).filter(F.col("reason").isNotNull())
+
+
+def landed_freshness(files: DataFrame, registry: DataFrame) -> DataFrame:
+    """Whether each dataset's newest landed workbook holds a quarter newer than the one seen.
+
+    Workbooks are read up to their header row only.  A file that cannot be read
+    that far has no quarter, so it is not new.
+    """
+    newest = latest_file(files)
+    heads = decode_cells(files.join(newest.select("file_id"), "file_id", "left_semi"), last_row=HEADER_ROW)
+    header = (F.col("row_num") == HEADER_ROW) & (F.col("col_num") >= 2)
+    latest = heads.groupBy("file_id").agg(F.max("error").alias("error"), F.max(F.when(header, header_quarter("cell_text"))).alias("latest_quarter"))
+    seen = registry.select("dataset", seen_quarter("last_quarter").alias("seen_quarter"))
+    found = newest.join(latest, "file_id", "left").join(seen, "dataset", "left")
+    is_new = F.col("latest_quarter").isNotNull() & (F.col("seen_quarter").isNull() | (F.col("latest_quarter") > F.col("seen_quarter")))
+    return found.select("dataset", "file_id", "path", "error", "latest_quarter", "seen_quarter", F.coalesce(is_new, F.lit(False)).alias("is_new"))

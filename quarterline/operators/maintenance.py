@@ -64,31 +64,24 @@ def read_partitioned(spark: SparkSession, folder: str, fmt: str = "parquet") ->
     return spark.read.schema(STORE_WITH_YEAR).format(fmt).load(folder).select(*STORE_COLUMNS, "year")
 
 
-def compact(spark: SparkSession, src: str, dst: str, rows_per_file: int = 1_000_000,
-            fmt: str = "parquet") -> None:
-    """Rewrite a year-partitioned store into the fewest files of at most rows_per_file rows.
-
-    Rows are numbered within each year without ranking a whole year in one
-    task: every input partition counts its rows per year, a running sum over
-    that small (year, partition) table gives each partition an offset, and a
-    row's number is the offset plus its position inside its own partition.
-    Rows then go to file number // rows_per_file, written as one file per
-    group, so each year gets ceil(rows / rows_per_file) files.
+def compact(spark: SparkSession, src: str, dst: str, rows_per_file: int = 1_000_000) -> None:
+    """Rewrite a year-partitioned Parquet store into the fewest files of at most rows_per_file rows.
+
+    The files of a year are laid end to end, full ones first, by the number of
+    rows each has.  A row's place in that line follows from its file and its
+    position there, which Parquet knows, and tells the new file it goes to.  So
+    rows are neither ranked nor counted, they are shuffled once, and a file that
+    is full already comes out as it was.
     """
-    df = read_partitioned(spark, src, fmt)
-    df = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    counts = df.groupBy("year", "_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("year").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col("year").alias("_y"), F.col("_pid").alias("_p"),
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = F.row_number().over(Window.partitionBy("year", "_pid").orderBy("_mid")) - 1
-    numbered = df.withColumn("_w", within)
-    joined = numbered.join(offsets, F.col("year").eqNullSafe(F.col("_y")) & (F.col("_pid") == F.col("_p")))
-    grouped = joined.withColumn("_f", F.floor((F.col("_off") + F.col("_w")) / F.lit(rows_per_file)))
-    (grouped.repartition("year", "_f")
-     .select(*STORE_COLUMNS, "year")
-     .write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
-     .partitionBy("year").format(fmt).save(dst))
+    where = ["_metadata.file_path", "_metadata.row_index"]
+    rows = spark.read.schema(STORE_WITH_YEAR).parquet(src).select(*STORE_COLUMNS, "year", *where)
+    files = rows.groupBy("year", "file_path").agg(F.count("*").alias("rows"))
+    before = Window.partitionBy("year").orderBy(F.desc(F.col("rows") == rows_per_file), "file_path").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("file_path", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
+    placed = rows.join(files, "file_path").withColumn("part", F.floor((F.col("offset") + F.col("row_index")) / rows_per_file))
+    # Sorted by part, so that parts which share a task don't mix.
+    (placed.repartition("year", "part").sortWithinPartitions("year", "part").select(*STORE_COLUMNS, "year")
+     .write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).partitionBy("year").parquet(dst))
 
 
 def write_csv(df: DataFrame, folder: str, num_files: int | None = None) -> None:

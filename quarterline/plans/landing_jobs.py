@@ -60,6 +60,11 @@ def latest_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.latest_file(landed_files(spark, tables_dir))
 
 
+def landed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each dataset's newest landed workbook brings a new quarter, read from its header alone."""
+    return L.landed_freshness(landed_files(spark, tables_dir), dataset_registry(spark, tables_dir))
+
+
 def sample_files_for_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three landed files per dataset chosen at random (reproducibly) for audit."""
     return L.sample_files(landed_files(spark, tables_dir))

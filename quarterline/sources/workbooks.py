@@ -3,9 +3,11 @@
 A workbook is a zip archive of XML parts.  The decoder resolves the sheet
 named in the workbook's sheet list through the workbook relationships, reads
 shared, inline and rich-text strings, and places every cell by its
-reference, because blank cells are simply absent from the XML.  A workbook
-is decoded whole inside one task (an archive cannot be split); Arrow batches
-of one file keep Python memory to one workbook at a time.
+reference, because blank cells are simply absent from the XML.  Sheets are
+parsed row by row and each row is dropped once read, so a question about the
+header stops there and never unpacks the body.  A workbook is decoded inside one
+task (an archive cannot be split); Arrow batches of one file keep Python memory
+to one workbook at a time.
 
 Files arrive either as rows of a table with a binary `content` column or as
 files in a landing folder read with Spark's binaryFile source.
@@ -48,7 +50,9 @@ CELL_SCHEMA = T.StructType([
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
-    T.StructField("status", T.StringType()),
+    T.StructField("dataset", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("reason", T.StringType()),
 ])
 
 _REF = re.compile(r"^([A-Za-z]+)(\d+)$")
@@ -116,13 +120,21 @@ def _sheet_part(z: zipfile.ZipFile, sheet_name: str) -> str:
     raise WorkbookError(UNREADABLE)
 
 
-def _shared_strings(z: zipfile.ZipFile) -> list[str]:
-    try:
-        data = z.read("xl/sharedStrings.xml")
-    except KeyError:
-        return []
-    root = ET.fromstring(data)
-    return [_text_of(si) for si in root.iter(_q("si"))]
+def _elements(z: zipfile.ZipFile, part: str, tag: str) -> Iterator[ET.Element]:
+    """Every element of that name in a part, one at a time; each is emptied after use."""
+    with z.open(part) as stream:
+        for _, node in ET.iterparse(stream):
+            if node.tag == _q(tag):
+                yield node
+                node.clear()
+
+
+def _shared_strings(z: zipfile.ZipFile, used: set[int]) -> dict[int, str]:
+    """The shared strings with the given numbers; reading ends with the last of them."""
+    if not used:
+        return {}
+    items = zip(range(max(used) + 1), _elements(z, "xl/sharedStrings.xml", "si"))
+    return {k: _text_of(item) for k, item in items if k in used}
 
 
 def workbook_status(content: bytes | None, sheet_name: str = "Quarter") -> str | None:
@@ -138,57 +150,54 @@ def workbook_status(content: bytes | None, sheet_name: str = "Quarter") -> str |
         return e.reason
 
 
-def read_sheet(content: bytes | None, sheet_name: str = "Quarter") -> list[tuple[int, int, str]]:
-    """(row, column, text) for every non-empty cell of the named sheet."""
+def _row_cells(row: ET.Element, rnum: int) -> Iterator[tuple[int, int, str | int]]:
+    """The cells of a row; a shared string comes as its number."""
+    next_col = 1
+    for c in row.findall(_q("c")):
+        # Cells without a reference follow the ones before them.
+        m = _REF.match(c.get("r") or "")
+        col, rnum = (column_number(m.group(1)), int(m.group(2))) if m else (next_col, rnum)
+        next_col = col + 1
+        if c.get("t") == "inlineStr":
+            node = c.find(_q("is"))
+            text = _text_of(node) if node is not None else None
+        else:
+            text = c.findtext(_q("v")) or None
+            if text is not None and c.get("t") == "s":
+                text = int(text)
+        if text is not None:
+            yield rnum, col, text
+
+
+def read_sheet(content: bytes | None, sheet_name: str = "Quarter", last_row: int | None = None) -> list[tuple[int, int, str]]:
+    """(row, column, text) for every non-empty cell of the named sheet.
+
+    With `last_row`, reading stops after that row, so damage further down does
+    not show.
+    """
     z = _open(content)
     part = _sheet_part(z, sheet_name)
+    cells, rnum = [], 0
     try:
-        strings = _shared_strings(z)
-        root = ET.fromstring(z.read(part))
-    except WorkbookError:
-        raise
+        for row in _elements(z, part, "row"):
+            rnum = int(row.get("r") or rnum + 1)
+            if last_row is not None and rnum > last_row:
+                break
+            found = list(_row_cells(row, rnum))
+            rnum = found[-1][0] if found else rnum
+            cells += found
+        strings = _shared_strings(z, {t for _, _, t in cells if isinstance(t, int)})
+        return [(r, c, strings[t] if isinstance(t, int) else t) for r, c, t in cells]
     except Exception:
         raise WorkbookError(UNREADABLE)
-    cells = []
-    rnum = 0
-    for row in root.iter(_q("row")):
-        # Rows and cells without a reference follow the ones before them.
-        rnum = int(row.get("r") or rnum + 1)
-        next_col = 1
-        for c in row.findall(_q("c")):
-            ref = c.get("r")
-            m = _REF.match(ref) if ref else None
-            if m:
-                col, rnum = column_number(m.group(1)), int(m.group(2))
-            else:
-                col = next_col
-            next_col = col + 1
-            kind = c.get("t", "n")
-            if kind == "inlineStr":
-                node = c.find(_q("is"))
-                text = _text_of(node) if node is not None else None
-            else:
-                v = c.find(_q("v"))
-                if v is None or v.text is None:
-                    text = None
-                elif kind == "s":
-                    try:
-                        text = strings[int(v.text)]
-                    except (ValueError, IndexError):
-                        raise WorkbookError(UNREADABLE)
-                else:
-                    text = v.text
-            if text is not None:
-                cells.append((rnum, col, text))
-    return cells
-
-
-def _decode_batches(batches: Iterator[pd.DataFrame], sheet_name: str) -> Iterator[pd.DataFrame]:
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame], sheet_name: str, last_row: int | None = None) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = {k: [] for k in ("file_id", "dataset", "path", "row_num", "col_num", "cell_text", "error")}
         for fid, ds, path, content in zip(pdf["file_id"], pdf["dataset"], pdf["path"], pdf["content"]):
             try:
-                cells = read_sheet(content, sheet_name)
+                cells = read_sheet(content, sheet_name, last_row)
                 err = None
             except WorkbookError as e:
                 cells, err = [], e.reason
@@ -214,8 +223,8 @@ def _decode_batches(batches: Iterator[pd.DataFrame], sheet_name: str) -> Iterato
 
 def _status_batches(batches: Iterator[pd.DataFrame], sheet_name: str) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        yield pd.DataFrame({"file_id": pdf["file_id"].astype("int64"),
-                            "status": [workbook_status(c, sheet_name) for c in pdf["content"]]})
+        reasons = [r if r is not None else workbook_status(c, sheet_name) for r, c in zip(pdf["reason"], pdf["content"])]
+        yield pdf.drop(columns=["content", "reason"]).assign(reason=reasons)
 
 
 def is_workbook_path(path="path"):
@@ -224,32 +233,29 @@ def is_workbook_path(path="path"):
     return p.rlike(WORKBOOK_SUFFIX)
 
 
-def decode_cells(files: DataFrame, sheet_name: str = "Quarter") -> DataFrame:
+def decode_cells(files: DataFrame, sheet_name: str = "Quarter", last_row: int | None = None) -> DataFrame:
     """Cells of the named sheet of every .xlsx file; unreadable files give one error row.
 
     `files` has file_id, dataset, path and content.  Files are spread over
     tasks by file_id so decoding runs in parallel whatever the layout of the
-    input, and no file is split.
+    input, and no file is split.  `last_row` stops each sheet after that row.
     """
     wb = (files.filter(is_workbook_path("path"))
           .select("file_id", "dataset", "path", "content")
           .repartition("file_id"))
-    return wb.mapInPandas(lambda it: _decode_batches(it, sheet_name), CELL_SCHEMA)
+    return wb.mapInPandas(lambda it: _decode_batches(it, sheet_name, last_row), CELL_SCHEMA)
 
 
 def file_status(files: DataFrame, sheet_name: str = "Quarter") -> DataFrame:
-    """Per file the first reason it cannot be used, or NULL."""
+    """Per file the first reason it cannot be used, or NULL.
+
+    Files are read once.  The content of files that need no look inside stays
+    behind.
+    """
     size = F.coalesce(F.octet_length("content"), F.lit(0))
-    empty = (F.col("length") == 0) | (F.col("size") == 0)
-    candidates = files.filter(is_workbook_path("path") & (F.col("length") > 0) & (size > 0))
-    checked = (candidates.select("file_id", "content").repartition("file_id")
-               .mapInPandas(lambda it: _status_batches(it, sheet_name), STATUS_SCHEMA))
-    meta = files.select("file_id", "dataset", "path", "length", size.alias("size"))
-    reason = (F.when(~is_workbook_path("path"), NOT_WORKBOOK)
-              .when(empty, EMPTY)
-              .otherwise(F.col("status")))
-    return (meta.join(checked, "file_id", "left")
-            .select("file_id", "dataset", "path", reason.alias("reason")))
+    plain = F.when(~is_workbook_path("path"), NOT_WORKBOOK).when((F.col("length") == 0) | (size == 0), EMPTY)
+    judged = files.select("file_id", "dataset", "path", plain.alias("reason"), F.when(plain.isNull(), F.col("content")).alias("content"))
+    return judged.repartition("file_id").mapInPandas(lambda it: _status_batches(it, sheet_name), STATUS_SCHEMA)
 
 
 def read_landing_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:

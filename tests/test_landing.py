@@ -2,9 +2,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from quarterline.operators.landing import latest_file, quarantine, sample_files
+from quarterline.operators.landing import landed_freshness, latest_file, quarantine, sample_files
 from quarterline.sources.tables import LANDED_FILES
-from quarterline.sources.workbooks import decode_cells, read_sheet
+from quarterline.sources.workbooks import WorkbookError, decode_cells, read_sheet
 from tests.workbooks_util import make_xlsx
 
 QUARTER_BODY = (
@@ -20,6 +20,22 @@ def test_read_sheet_places_cells_by_reference():
                                          (6, 3, "12.5"), (6, 27, "-3")]
 
 
+def test_reading_stops_after_the_header():
+    # Made-up damage: the body of the sheet is cut off in the middle.
+    broken = make_xlsx({"Quarter": QUARTER_BODY + '<row r="7"><c'}, shared=["Column1", "Crude oil"])
+    assert sorted(read_sheet(broken, last_row=5)) == [(5, 1, "Column1"), (5, 2, "2001 1st quarter")]
+    with pytest.raises(WorkbookError):
+        read_sheet(broken)
+
+
+def test_freshness_of_landed_files(spark):
+    registry = spark.createDataFrame([("a", "2000 4th quarter"), ("b", "200004"), ("c", None)], "dataset string, last_quarter string")
+    found = {r.dataset: (r.file_id, r.error, r.latest_quarter, r.is_new) for r in landed_freshness(_files(spark), registry).collect()}
+    assert found == {"a": (2, "no_quarter_tab", None, False), "b": (6, None, "200101", True)}
+    seen = registry.replace("200004", "200101")
+    assert not any(r.is_new for r in landed_freshness(_files(spark), seen).collect())
+
+
 def _files(spark):
     # Made-up landing rows for the test: a cut-off archive, an empty file and a CSV export.
     t = dt.datetime(2024, 1, 1)

@@ -81,6 +81,17 @@ def test_compact_writes_fewest_files_per_year(spark, sf001):
     assert M.read_partitioned(spark, root + "/src").count() == store.count()
 
 
+def test_compaction_leaves_full_files_as_they_are(spark):
+    rows = [("d", str(k), "c", "200101", float(k), "f", "01/01/2020") for k in range(95)]
+    root = tempfile.mkdtemp(prefix="full-")
+    for first, last in ((0, 20), (20, 27), (27, 47), (47, 95)):
+        spark.createDataFrame(rows[first:last], SERIES_STORE).coalesce(1).withColumn("year", F.lit(2001)).write.mode("append").partitionBy("year").parquet(root + "/src")
+    M.compact(spark, root + "/src", root + "/dst", rows_per_file=20)
+    files = [frozenset(r.quantity for r in spark.read.parquet(f).collect()) for f in glob.glob(root + "/dst/year=2001/*.parquet")]
+    assert sorted(map(len, files)) == [15, 20, 20, 20, 20] and len(frozenset().union(*files)) == 95
+    assert {frozenset(map(float, range(20))), frozenset(map(float, range(27, 47)))} <= set(files)
+
+
 def test_advance_seen_moves_only_new_datasets(spark, sf001):
     import datetime as dt
     from quarterline.operators import releases as R
