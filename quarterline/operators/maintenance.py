@@ -47,14 +47,17 @@ def year_of(quarter: str = "quarter"):
     return F.when(q.rlike(r"^\d{4}"), F.substring(q, 1, 4).try_cast("int"))
 
 
-def write_partitioned(store: DataFrame, folder: str, fmt: str = "parquet") -> None:
-    """Write rows partitioned by year, replacing only the year partitions present.
+def by_year(store: DataFrame) -> DataFrame:
+    """Store rows with their year, dealt out for writing by year.
 
-    Rows are rebalanced by year: small years share a task, and a large one is
-    split among several.
+    Small years share a task, and a large one is split among several.
     """
-    df = store.select(*STORE_COLUMNS, year_of().alias("year"))
-    (df.hint("rebalance", "year").write.mode("overwrite")
+    return store.select(*STORE_COLUMNS, year_of().alias("year")).hint("rebalance", "year")
+
+
+def write_partitioned(store: DataFrame, folder: str, fmt: str = "parquet") -> None:
+    """Write rows partitioned by year, replacing only the year partitions present."""
+    (by_year(store).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("year").format(fmt).save(folder))
 

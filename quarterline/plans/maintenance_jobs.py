@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from quarterline.operators import maintenance as M
 from quarterline.operators import releases as R
+from quarterline.operators import year_store as Y
 from quarterline.plans.release_jobs import tidy_current
 from quarterline.session import new_output_dir
 from quarterline.sources.tables import dataset_registry, flow_layouts, series_store, sheet_cells
@@ -41,11 +42,15 @@ def publish_csv(spark: SparkSession, tables_dir: str, run_date=None, target: str
     return M.read_csv(spark, out, TIDY_SCHEMA)
 
 
-def store_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the store partitioned by year and return what was written."""
-    out = new_output_dir(spark, "store_partitioned")
-    M.write_partitioned(series_store(spark, tables_dir), out)
-    return M.read_partitioned(spark, out)
+def store_partitioned(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the store partitioned by year and return what was written.
+
+    In the folder `target`, if given, the years of this store replace those of
+    earlier runs, and other years stay.
+    """
+    out = target or new_output_dir(spark, "store_partitioned")
+    Y.write_years(series_store(spark, tables_dir), out)
+    return Y.read_years(spark, out)
 
 
 def compact_store(spark: SparkSession, tables_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
