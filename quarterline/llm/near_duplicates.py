@@ -10,13 +10,17 @@ share some, while texts with the same words in another order do not.
 Edits spread over a text leave few shingles whole, and both of a pair seldom.
 So the smallest shingles by one more hash count as keys too, each by itself.
 
-Texts that share a key form a group of candidates.  All are compared with the
-shortest text of the group, its leader, by an alignment of their words within
-a diagonal band.  The others may still be near duplicates of each other, as
-where many documents share boilerplate.  So they are grouped anew by shingles
-that no leader so far had, each group gets its own leader, and so on until no
-group is left.  Near duplicates are the connected components of the pairs
-that align well enough.
+Texts that share a key form a group of candidates.  All are paired with the
+shortest text of the group, its leader.  A pair is worth a look if the lengths
+are close enough and the two sketches have more than one key in common; then the
+texts are compared once, by an alignment of their words within a diagonal band.
+
+The texts that are not near their leader may still be near each other, as where
+many documents share boilerplate.  So they are grouped anew, by a key that their
+leader does not have, and each new group gets its own leader, until no group is
+left.  A text has one new key for each leader, so every round is smaller than the
+one before.  Near duplicates are the connected components of the pairs that align
+well enough.
 """
 
 from __future__ import annotations
@@ -35,8 +39,10 @@ from quarterline.llm.words import FACTOR, mixed, shingles, word_hashes, words
 SHINGLE_WORDS = 5
 SKETCHES = 12
 SINGLES = 24
-REST_KEYS = 16
-REST_KEPT = 64
+# Two texts whose sketches share a single key are not compared, unless one is so
+# short that its sketch has few keys to share.
+COMMON_KEYS = 2
+SHORT = 50
 SIMILARITY = 0.8
 ROWS_AT_ONCE = 256
 SEEDS = mixed(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -87,20 +93,6 @@ def group_keys(grams: np.ndarray, count: int = SKETCHES) -> np.ndarray:
     return np.concatenate([order_sketch(grams, count), np.sort(grams)[:SINGLES].view(np.int64)])
 
 
-def besides(grams: np.ndarray, leader: np.ndarray, rest: list[int] | None) -> np.ndarray:
-    """The smallest shingles of a text that neither its leader has nor, given
-    the `rest` that they left, the leaders before.
-
-    When the leaders together have all, only the last one counts; a text that
-    has the same shingles as that one gets a 0.
-    """
-    known = np.asarray(rest if rest is not None else [], np.int64).view(np.uint64)
-    left = known[~np.isin(known, leader)]
-    if not len(left):
-        left = grams[~np.isin(grams, leader)]
-    return np.sort(left)[:REST_KEPT].view(np.int64) if len(left) else np.zeros(1, np.int64)
-
-
 def aligned_share(left: str, right: str, least: float) -> float:
     """Words that a banded alignment matches, over the words of the longer text.
 
@@ -140,69 +132,64 @@ def aligned_share(left: str, right: str, least: float) -> float:
 
 
 def _sketched(docs: DataFrame, count: int) -> DataFrame:
+    """A row per text: its id, digest, number of words and keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, batch.num_rows, ROWS_AT_ONCE):
                 some = batch.slice(k, ROWS_AT_ONCE)
                 grams = [text_shingles(t) for t in some.column(2).to_pylist()]
+                sizes = [len(g) + SHINGLE_WORDS - 1 if len(g) else 0 for g in grams]
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(0), some.column(1), pa.array([len(g) for g in grams], pa.int32()),
+                    [some.column(0), some.column(1), pa.array(sizes, pa.int32()),
                      pa.array([group_keys(g, count) for g in grams], pa.list_(pa.int64()))], ["id", "digest", "size", "keys"])
 
     return docs.select("id", F.md5("text").alias("digest"), "text").mapInArrow(
         run, "id bigint, digest string, size int, keys array<bigint>")
 
 
-def _compared(pairs: DataFrame, least: float) -> DataFrame:
-    """Whether each text `a` aligns with its leader `b`, and what else it holds."""
+def _aligned(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """The pairs `a`, `b` whose texts align."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(0, batch.num_rows, ROWS_AT_ONCE):
-                some = batch.slice(k, ROWS_AT_ONCE)
-                near, sizes, rests = [], [], []
-                for rest, a, b in zip(*(c.to_pylist() for c in some.columns[3:])):
-                    grams = text_shingles(a)
-                    near.append(aligned_share(a, b, least) >= least)
-                    sizes.append(len(grams))
-                    rests.append(besides(grams, text_shingles(b), rest))
-                yield pa.RecordBatch.from_arrays(
-                    [*some.columns[:3], pa.array(near, pa.bool_()), pa.array(sizes, pa.int32()),
-                     pa.array(rests, pa.list_(pa.int64()))], ["a", "b", "chain", "near", "size", "rest"])
+            near = [aligned_share(x.as_py(), y.as_py(), least) >= least for x, y in zip(batch.column(2), batch.column(3))]
+            yield pa.RecordBatch.from_arrays([c.filter(pa.array(near, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
-    return pairs.select("a", "b", "chain", "rest", "a_text", "b_text").mapInArrow(
-        run, "a bigint, b bigint, chain bigint, near boolean, size int, rest array<bigint>")
+    text = docs.select("id", "text")
+    with_a = pairs.join(text.withColumnsRenamed({"id": "a", "text": "a_text"}), "a")
+    return with_a.join(text.withColumnsRenamed({"id": "b", "text": "b_text"}), "b").select("a", "b", "a_text", "b_text").mapInArrow(
+        run, "a bigint, b bigint")
 
 
-def _links(docs: DataFrame, members: DataFrame, least: float) -> DataFrame:
+def _links(docs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs `a`, `b` that align, among texts that share a key.
 
-    `members` has `key`, `id` and `size`.  In later rounds, `chain` stands for
-    the leaders so far and `near` tells whether the text aligned with the last
-    one; texts that all did are linked already.  Leaders grow from round to
-    round, by size and id, so the rounds end.
+    `texts` has `id`, `size` and `keys`.  Leaders grow from round to round, by
+    size and id, so the rounds end.
     """
-    members = members.withColumns({"chain": F.lit(0).cast("bigint"), "near": F.lit(False)})
-    links = rests = None
+    members = texts.select(F.explode("keys").alias("key"), "id", "size")
+    of_a, of_b = (texts.select(F.col("id").alias(x), F.col("size").alias(f"{x}_size"), F.col("keys").alias(f"{x}_keys")) for x in "ab")
+    short, long = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
+    common = F.size(F.array_intersect("a_keys", "b_keys"))
+    # One key that a text has and its leader has not, the same for texts alike.
+    other = F.array_min(F.transform(F.array_except("a_keys", "b_keys"), lambda k: F.xxhash64(k, "b")))
+    links = done = None
     while True:
         # Written first, so that the join reads two tables and a very common key
         # can be split among tasks.
         place = F.struct("size", "id")
-        leaders = written(members.groupBy("key").agg(
-            F.min(place).alias("first"), F.max(place).alias("last"), F.every("near").alias("linked")
-        ).where("first < last AND NOT linked").select("key", F.col("first.id").alias("b")), "leaders")
-        pairs = written(members.join(leaders, "key").where("id <> b").select(
-            F.col("id").alias("a"), "b", "chain").distinct(), "pairs")
-        if links is not None and pairs.isEmpty():
-            return links
-        pairs = pairs.join(rests, ["a", "chain"]) if rests else pairs.withColumn("rest", F.lit(None).cast("array<bigint>"))
-        with_a = pairs.join(docs.withColumnsRenamed({"id": "a", "text": "a_text"}), "a")
-        with_b = with_a.join(docs.withColumnsRenamed({"id": "b", "text": "b_text"}), "b")
-        compared = written(_compared(with_b, least).withColumn("chain", F.xxhash64("chain", "b")), "compared")
-        found = compared.where("near").select("a", "b")
-        links = found if links is None else links.union(found)
-        rests = compared.select("a", "chain", "rest")
-        members = compared.select(F.explode(F.slice("rest", 1, REST_KEYS)).alias("gram"), "a", "size", "chain", "near").select(
-            F.xxhash64("chain", "gram").alias("key"), F.col("a").alias("id"), "size", "chain", "near")
+        leaders = written(members.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select(
+            "key", F.col("first.id").alias("b")), "leaders")
+        pairs = members.join(leaders, "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+        pairs = written(pairs.join(done, ["a", "b"], "left_anti") if done else pairs, "pairs")
+        if pairs.isEmpty():
+            return links if links else pairs
+        done = done.union(pairs) if done else pairs
+        judged = written(pairs.join(of_a, "a").join(of_b, "b").select(
+            "a", "b", F.col("a_size").alias("size"), F.xxhash64("b", F.coalesce(other, F.lit(0))).alias("key"),
+            ((short >= least * long) & ((common >= COMMON_KEYS) | (short < SHORT))).alias("likely")), "judged-pairs")
+        near = written(_aligned(judged.where("likely").select("a", "b"), docs, least), "near-pairs")
+        links = links.union(near) if links else near
+        members = judged.join(near, ["a", "b"], "left_anti").select("key", F.col("a").alias("id"), "size")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY,
@@ -220,10 +207,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     sketched = written(_sketched(docs.where("text is not null"), sketches), "sketches")
-    texts = sketched.groupBy("digest").agg(F.min("id").alias("id"), F.min("size").alias("size"), F.min("keys").alias("keys"))
-    keys = texts.select(F.explode("keys").alias("key"), "id", "size")
-    found = components(_links(docs, keys, least))
-    first = texts.select("digest", F.col("id").alias("node"))
+    # Written first as well: one text may have very many copies.
+    first = written(sketched.groupBy("digest").agg(F.min("id").alias("node")), "texts")
+    texts = written(sketched.join(first.select(F.col("node").alias("id"), "digest"), ["id", "digest"]).dropDuplicates(["id"]), "text-sketches")
+    found = components(_links(docs, texts, least))
     classes = sketched.select("id", "digest").join(first, "digest").join(found, "node", "left").select(
         "id", F.coalesce("component", "node").alias("class_id"))
     classes = written(classes.union(docs.where("text is null").select("id", "id")).groupBy("id").agg(

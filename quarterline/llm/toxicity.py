@@ -61,7 +61,7 @@ class Chain:
 
     def scorer(self):
         """A function from a text to its category probabilities."""
-        known = Recent(lambda w: [i for f in word_features(w) if (i := self.places.get(f, -1)) >= 0], 200_000)
+        known = Recent(lambda w: [i for f in word_features(w) if (i := self.places.get(f, -1)) >= 0], 60_000)
 
         def score(text: str | None) -> np.ndarray:
             at = {i for w in set(words(text)) for i in known[w]}

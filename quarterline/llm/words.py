@@ -13,7 +13,6 @@ import xxhash
 
 # Every ASCII byte that is neither a letter nor a digit becomes a space.
 SPACED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-HASHED_WORDS = 300_000
 LONGEST_KEY = 64
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -47,13 +46,10 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8").translate(SPACED).split()
 
 
-_hashes = Recent(xxhash.xxh3_64_intdigest, HASHED_WORDS)
-
-
 def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash of every word, the same in every process."""
     found = words(text)
-    return np.fromiter(map(_hashes.__getitem__, found), np.uint64, len(found))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
