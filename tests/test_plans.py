@@ -60,7 +60,9 @@ def test_store_dedup_aggregates_before_the_shuffle(spark, sf001):
 def test_tidy_gathers_single_sheet_rows(spark, sf001):
     plan = _final_plan(release_jobs.tidy_all(spark, sf001))
     assert "partial_collect_set" in plan
-    assert "EqualTo(row_num,5)" in plan and "GreaterThanOrEqual(row_num,6)" in plan  # header and body are read apart
+    pushed = [l for l in _formatted(spark, release_jobs.tidy_all(spark, sf001)).split("\n") if l.startswith("PushedFilters")]
+    for rows in ("EqualTo(row_num,5)", "GreaterThanOrEqual(row_num,6)"):  # header and body are read apart
+        assert any(rows in l for l in pushed), pushed
     gathered = [l for l in plan.split("\n") if "collect_set" in l]
     assert gathered and all("row_num" in l.split("functions=")[0] for l in gathered)
 
