@@ -151,9 +151,10 @@ class Encoder(Tokens):
                 if end == len(text):
                     return tuple(ids)
                 at, last = end, token
-                token = whole.get(text[at:], -1)
+                rest = text[at:at + self.widest]
+                token = whole.get(rest, -1)
                 if token < 0:
-                    token = self.longest(text[at:at + self.widest])
+                    token = self.longest(rest)
             else:  # no token fits here, so the one before must be shorter
                 failed.add(at)
                 token = ids.pop()
