@@ -1,8 +1,9 @@
 """Blocking of web pages by rules and by what is known of similar addresses.
 
 Listed rules decide first.  For the other pages, the paths of every host form
-a tree.  Path segments that vary from page to page (those with digits) are
-wildcards, so each leaf is a template such as `/en/*`.
+a tree.  Path segments that vary from page to page are wildcards, so each leaf is
+a template such as `/en/*`.  A segment varies if it has digits, or if it is one
+of many under its branch that lead to few pages each, as user names do.
 
 Every branch pools the labelled pages below it.  A branch whose share of bad
 pages doesn't differ from that of its parent, by a two-proportion test, is
@@ -19,10 +20,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterline.llm.tables import written
+
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 DIFFERENT = 2.58  # standard errors: one branch in a hundred by chance
 SMOOTHING = 4.0
 BAD_SHARE = 0.5
+FEW_PAGES = 10  # below a segment that varies
+MANY_SEGMENTS = 20  # of that kind under one branch
 
 
 class Rule(NamedTuple):
@@ -60,6 +65,33 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
+def _ways(segments: str) -> Column:
+    """The branches on the way to a template, from all hosts over the host down."""
+    root = F.array(F.lit(0).cast("bigint"), F.xxhash64("host"))
+    return F.aggregate(segments, root, lambda way, s: F.concat(way, F.array(F.xxhash64(F.element_at(way, -1), s))))
+
+
+def _generalised(pages: DataFrame) -> DataFrame:
+    """The segments of every path with wildcards for those that vary.
+
+    Returns `host`, `path` and `segments`, one row for each address.  Pages are
+    counted before they are exploded into branches.
+    """
+    parts = F.filter(F.split("path", "/"), lambda s: s != "")
+    parts = F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
+    paths = written(pages.groupBy("host", "path").agg(F.count("*").alias("n")).withColumn("parts", parts), "url-paths")
+    counts = paths.groupBy("host", "parts").agg(F.sum("n").alias("n"))
+    steps = counts.select("host", "parts", "n", F.posexplode("parts").alias("at", "part"), _ways("parts").alias("way")).select(
+        "host", "parts", "n", "at", "part", F.get("way", F.col("at") + 1).alias("branch"))
+    rare = steps.groupBy("branch", "part").agg(F.sum("n").alias("pages")).where((F.col("pages") < FEW_PAGES) & (F.col("part") != "*"))
+    varied = written(rare.groupBy("branch").agg(F.count("*").alias("rare")).where(F.col("rare") >= MANY_SEGMENTS).select("branch"), "varied-branches")
+    rare = written(rare.join(varied, "branch", "left_semi").select("branch", "part"), "varied-segments")
+    places = steps.join(rare, ["branch", "part"]).groupBy("host", "parts").agg(F.collect_set("at").alias("places"))
+    chosen = F.transform("parts", lambda s, at: F.when(F.array_contains("places", at), "*").otherwise(s))
+    return paths.join(places, ["host", "parts"], "left").select(
+        "host", "path", F.when(F.col("places").isNull(), F.col("parts")).otherwise(chosen).alias("segments"))
+
+
 def judge(pages: DataFrame, labels: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "page_id",
           url_col: str = "url") -> DataFrame:
     """A verdict for every page.
@@ -75,12 +107,9 @@ def judge(pages: DataFrame, labels: DataFrame, rules: Sequence[Rule] = RULES, id
     """
     host, path = address(F.coalesce(F.col(url_col), F.lit("")))
     pages = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
-    segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    pages = pages.withColumn("segments", F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s)))
+    pages = pages.join(written(_generalised(pages), "url-segments"), ["host", "path"])
     pages = pages.withColumn("template", F.concat(F.lit("/"), F.array_join("segments", "/")))
-    # The branches on the way to a template, from all hosts over the host down.
-    root = F.array(F.lit(0).cast("bigint"), F.xxhash64("host"))
-    steps = F.aggregate("segments", root, lambda way, s: F.concat(way, F.array(F.xxhash64(F.element_at(way, -1), s))))
+    steps = _ways("segments")
 
     marked = pages.join(labels.select(F.col(id_col).alias("id"), F.col("bad")).dropna().distinct(), "id")
     counts = marked.groupBy("host", "template", "segments").agg(
