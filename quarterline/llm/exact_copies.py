@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quarterline.llm.tables import written
 
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 16 << 20
 DEEPEST = 62
 CHAINED = "key bigint, digest string, keep_id bigint"
 

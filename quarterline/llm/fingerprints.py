@@ -13,9 +13,10 @@ document once, so all the grouping happens within a partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterline.llm.tables import written
@@ -25,8 +26,6 @@ TABLES = 3
 PRINT_CELLS = 8  # in each table of a printed fingerprint
 LEAST_CELLS = 16  # in each table of a comparison
 SWEEPS = 4
-BLOCK_IDS = 256
-BLOCKS_TOGETHER = 4096
 
 
 def paragraphs(text: Column) -> Column:
@@ -35,36 +34,6 @@ def paragraphs(text: Column) -> Column:
                                         lambda p: F.xxhash64(p)))
 
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """Add `next_*` columns of the document with the next smaller id.
-
-    The smallest id is followed by the largest.  `docs` has a column `id`, and
-    rows that repeat an id follow each other.  Texts are shuffled once, into
-    blocks of about 256 neighbouring ids; only the ends of blocks look further.
-    """
-    others = [c for c in docs.columns if c != "id"]
-    low, high, count = docs.agg(F.percentile_approx("id", 0.1), F.percentile_approx("id", 0.9), F.count("*")).first()
-    width = BLOCK_IDS * max(1, round((high - low) / (0.8 * count))) if count else 1
-    rows = docs.withColumn("block", F.floor(F.col("id") / width))
-    down = Window.partitionBy("block").orderBy(F.desc("id"))
-    linked = rows.select("*", F.row_number().over(down).alias("nth"), F.lead(F.lit(True)).over(down).alias("inside"),
-                         *[F.lead(c).over(down).alias(f"next_{c}") for c in others])
-    # Which block follows: the next lower one that isn't empty.
-    blocks = rows.groupBy("block").agg(F.count("*")).withColumn("group", F.floor(F.col("block") / BLOCKS_TOGETHER))
-    groups = blocks.groupBy("group").agg(F.max("block").alias("top"))
-    order = Window.orderBy(F.desc("group"))
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    groups = groups.select("group", F.coalesce(F.lead("top").over(order), F.max("top").over(whole)).alias("top"))
-    follows = blocks.join(groups, "group").select("block", F.coalesce(
-        F.lead("block").over(Window.partitionBy("group").orderBy(F.desc("block"))), "top").alias("after"))
-    heads = linked.where("nth = 1").select(F.col("block").alias("after"), *[F.col(c).alias(f"head_{c}") for c in others])
-    heads = follows.join(heads, "after").drop("after")
-    # The blocks stay where they are; only their heads travel.
-    return linked.join(heads, "block", "left").select(
-        "id", *others, *[F.when(F.col("inside"), F.col(f"next_{c}")).otherwise(F.col(f"head_{c}")).alias(f"next_{c}")
-                         for c in others])
-
-
 def _cell(digest: Column, table: Column | int, cells: Column | int) -> Column:
     """The cell of a digest: cells are numbered through all tables."""
     table, cells = (x if isinstance(x, Column) else F.lit(x) for x in (table, cells))
@@ -140,38 +109,31 @@ def differences(pairs: DataFrame) -> DataFrame:
         left, factor = pairs.join(stuck, ["id", "pair"]), factor * 4
 
 
-def edited_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Fingerprints of all documents and of an edited version of each.
-
-    The edited version has the second half of its text, by characters,
-    replaced by the start of the next document's, in falling order of ids.
+def compare_versions(docs: DataFrame, versions: dict[str, str], id_col: str = "doc_id", text_col: str = "text",
+                     keep: Sequence[str] = ()) -> DataFrame:
+    """Fingerprints of every text and of other versions of it, and how alike they are.
 
-    Returns the id, `n_chars`, `edited_sha256`, `fingerprint`,
-    `edited_fingerprint`, and `near_edited` and `near_next`: the share of
-    paragraphs that the text has in common with its edited version and with
-    the next document, 1 if neither text has any.
+    `versions` names the column of each version.  Returns the id, the columns in
+    `keep`, `fingerprint`, and for each version `<name>_fingerprint` and
+    `near_<name>`: the share of paragraphs that the text has in common with the
+    version, 1 if neither has any.
 
-    A null text counts as an empty one.  Rows with a null id are left out; ids
-    must not repeat.  Other columns are ignored.
+    Null texts count as empty.  Every row is compared by itself, so ids may repeat
+    or be null.  Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).dropna()
-    linked = with_next(texts.withColumn("own", paragraphs(F.col("text"))))
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    parts = linked.withColumn("edited_text", edited).select(
-        "id", F.length("text").cast("bigint").alias("n_chars"), F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
-        "own", paragraphs(F.col("edited_text")).alias("edited"), F.col("next_own").alias("next"))
-    parts = written(parts, "paragraphs")
-    pairs = parts.select("id", F.explode(F.array(
-        F.struct(F.lit("edited").alias("pair"), F.col("own").alias("a"), F.col("edited").alias("b")),
-        F.struct(F.lit("next").alias("pair"), F.col("own").alias("a"), F.col("next").alias("b")))).alias("p")).select("id", "p.*")
-    found = differences(pairs).groupBy("id").agg(
-        *[F.max(F.when(F.col("pair") == p, F.col("differing"))).alias(f"differing_{p}") for p in ("edited", "next")])
-
-    def near(other: str) -> Column:
-        both = F.size("own") + F.size(other)
-        return F.when(both == 0, 1.0).otherwise((both - F.col(f"differing_{other}")) / (both + F.col(f"differing_{other}")))
-
-    return parts.join(found, "id").select(
-        F.col("id").alias(id_col), "n_chars", "edited_sha256", printed(F.col("own")).alias("fingerprint"),
-        printed(F.col("edited")).alias("edited_fingerprint"), near("edited").alias("near_edited"), near("next").alias("near_next"))
+    digests = {name: paragraphs(F.coalesce(column, F.lit(""))) for name, column in {"own": text_col, **versions}.items()}
+    parts = docs.select(F.struct(F.col(id_col), *keep).alias("kept"), *(d.alias(f"in_{name}") for name, d in digests.items()))
+    # Written once, which settles the numbers of the rows.
+    parts = written(parts.withColumn("row", F.monotonically_increasing_id()), "paragraphs")
+    pairs = parts.select(F.col("row").alias("id"), F.explode(F.array(*(
+        F.struct(F.lit(name).alias("pair"), F.col("in_own").alias("a"), F.col(f"in_{name}").alias("b")) for name in versions))).alias("p"))
+    found = differences(pairs.select("id", "p.*")).groupBy(F.col("id").alias("row")).agg(
+        *[F.max(F.when(F.col("pair") == name, F.col("differing"))).alias(f"differing_{name}") for name in versions])
+
+    def near(name: str) -> Column:
+        both, differing = F.size("in_own") + F.size(f"in_{name}"), F.col(f"differing_{name}")
+        return F.when(both == 0, 1.0).otherwise((both - differing) / (both + differing))
+
+    return parts.join(found, "row").select(
+        "kept.*", printed(F.col("in_own")).alias("fingerprint"),
+        *(printed(F.col(f"in_{name}")).alias(f"{name}_fingerprint") for name in versions), *(near(name).alias(f"near_{name}") for name in versions))

@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterline.llm.tables import written
-from quarterline.llm.words import Recent
 
 BEST = 20
 QUERIES_AT_ONCE = 256
@@ -48,13 +47,9 @@ def terms(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8").translate(TERM_BYTES).split()
 
 
-def _coordinate(term: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(term) % COORDINATES
-
-
-def sketch(counts: Counter, coordinate=_coordinate) -> tuple[np.ndarray, np.ndarray]:
+def sketch(counts: Counter, hashed=xxhash.xxh3_64_intdigest) -> tuple[np.ndarray, np.ndarray]:
     """The coordinates of a document's terms and the largest count in each."""
-    places = np.fromiter(map(coordinate, counts), np.uint16, len(counts))
+    places = (np.fromiter(map(hashed, counts), np.uint64, len(counts)) % np.uint64(COORDINATES)).astype(np.uint16)
     most = np.minimum(np.fromiter(counts.values(), np.int64, len(counts)), 65535).astype(np.uint16)
     order = np.lexsort((most, places))
     places, most = places[order], most[order]
@@ -73,7 +68,6 @@ def _indexed(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([*none, pa.array(holders.keys(), kinds[4]), pa.array(holders.values(), kinds[5])], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coordinate = Recent(_coordinate, HELD_TERMS).__getitem__
         holders: Counter = Counter()
         for batch in batches:
             for k in range(0, batch.num_rows, ROWS_AT_ONCE):
@@ -82,7 +76,7 @@ def _indexed(docs: DataFrame) -> DataFrame:
                 for text in some.column(1):
                     counts = Counter(terms(text.as_py()))
                     holders.update(counts.keys())
-                    rows.append((counts.total(), *(a.tobytes() for a in sketch(counts, coordinate))))
+                    rows.append((counts.total(), *(a.tobytes() for a in sketch(counts))))
                     if len(holders) > HELD_TERMS:
                         yield holding(holders)
                         holders = Counter()
@@ -114,7 +108,7 @@ class Block:
         row_of, rows = np.zeros(COORDINATES, np.int64), [np.zeros(len(self.ids), np.float32)]
         for k, weights in enumerate(self.weights):
             for term, weight in weights.items():
-                place = _coordinate(term)
+                place = xxhash.xxh3_64_intdigest(term) % COORDINATES
                 if not row_of[place]:
                     row_of[place] = len(rows)
                     rows.append(np.zeros(len(self.ids), np.float32))

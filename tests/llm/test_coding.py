@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -41,6 +42,22 @@ def test_ids_and_texts_equal_those_of_the_library():
         assert coder.decode(np.array(ids, "<u4").tobytes()) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_long_words_take_time_in_proportion():
+    path = tokenizer_file("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        coder = bpe.Encoder(f.read())
+    pick = random.Random(6)
+    word = "".join(pick.choice("aeinrst") for _ in range(400_000))
+    assert np.frombuffer(coder.encode(word[:3000]), "<u4").tolist() == library.encode(word[:3000], add_special_tokens=False).ids
+    took = []
+    for size in (100_000, 400_000):
+        start = time.process_time()
+        coder.encode_word(word[:size])
+        took.append(time.process_time() - start)
+    assert took[1] < 8 * took[0]  # copying the rest of the word at each step made this about 16
+
+
 def test_ids_cut_inside_a_character_decode_like_the_library():
     path = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)

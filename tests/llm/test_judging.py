@@ -1,7 +1,7 @@
 """Toxicity, licenses, urls, shards and fingerprints, on made-up rows and held-out labels."""
 
-import hashlib
 import os
+import random
 import re
 
 import pytest
@@ -69,6 +69,18 @@ def test_url_templates_learn_bad_branches(spark):
     assert verdicts == {k: "block" if k % 3 == 0 else "allow" for k in range(600)}
 
 
+def test_url_templates_learn_which_segments_vary(spark):
+    # Made-up user names without digits; every user's ads are bad.
+    pick = random.Random(8)
+    users = ["".join(pick.choice("abcdefgh") for _ in range(8)) for _ in range(200)]
+    urls = [f"http://h.example.org/{u}/{part}" for u in users for part in ("ads", "posts")] + ["http://h.example.org/about"] * 30
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    labels = spark.createDataFrame([(k, urls[k].endswith("ads")) for k in range(0, 100)], "page_id bigint, bad boolean")
+    found = {r.path: (r.template, r.verdict) for r in url_filter.judge(pages, labels).collect()}
+    assert found.pop("/about")[0] == "/about"
+    assert set(found.values()) == {("/*/ads", "block"), ("/*/posts", "allow")}
+
+
 def test_shards_follow_weights_and_grow_into_the_new_one_only(spark):
     tree = [leaf._replace(weight=3.0 if leaf.shard == 2 else 1.0) for leaf in sharding.even_tree(16)]
     ids = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"), F.lit(1).alias("slot"))
@@ -86,18 +98,14 @@ def test_shards_follow_weights_and_grow_into_the_new_one_only(spark):
 
 def test_fingerprints_equal_a_plain_comparison(spark):
     texts = [None, "", "one\ntwo\nthree", "one\ntwo\nfour", "line\n" * 500, "\n".join(map(str, range(900))), "é🙂" * 1000, "one\ntwo\nthree"]
-    ids = [5, 6, 7, 900, 901, 5000, 70_000, 70_001]  # far apart, so blocks are left empty
-    docs = spark.createDataFrame([(i, t, "x") for i, t in zip(ids, texts)], "doc_id bigint, text string, own string")
-    found = {r.doc_id: r for r in fingerprints.edited_versions(docs).collect()}
-    lines = lambda t: set(re.findall(r"[^\n]{1,200}", t))
+    rows = [(k % 5 or None, a, b, a, "x") for k, (a, b) in enumerate([(a, b) for a in texts for b in texts])]  # ids repeat
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, draft string, final string, own string")
+    found = fingerprints.compare_versions(docs, {"draft": "draft", "final": "final"}, keep=["text", "draft"]).collect()
+    lines = lambda t: set(re.findall(r"[^\n]{1,200}", t or ""))
     alike = lambda a, b: len(lines(a) & lines(b)) / len(lines(a) | lines(b)) if lines(a) | lines(b) else 1.0
-    plain = [t or "" for t in texts]
-    for k, (i, text) in enumerate(zip(ids, plain)):
-        after, half = plain[k - 1], len(text) // 2
-        version = text[:len(text) - half] + after[:half]
-        assert found[i].n_chars == len(text)
-        assert found[i].edited_sha256 == hashlib.sha256(version.encode()).hexdigest()
-        assert found[i].near_edited == pytest.approx(alike(text, version))
-        assert found[i].near_next == pytest.approx(alike(text, after))
-    assert found[7].fingerprint == found[70_001].fingerprint != found[900].fingerprint
-    assert fingerprints.edited_versions(docs.limit(0)).collect() == []
+    assert len(found) == len(rows)
+    for r in found:
+        assert r.near_draft == pytest.approx(alike(r.text, r.draft)) and r.near_final == 1
+        assert r.fingerprint == r.final_fingerprint
+        assert (r.fingerprint == r.draft_fingerprint) == (lines(r.text) == lines(r.draft))
+    assert fingerprints.compare_versions(docs.limit(0), {"draft": "draft"}).collect() == []
