@@ -101,3 +101,9 @@ def test_results_do_not_depend_on_partitioning(spark, odd, job):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert run(1) == run(13)
+
+
+def test_only_member_rows_are_merged(spark, sf001):
+    plan = _plan(release_jobs.tidy_all(spark, sf001))
+    # Rows that stand alone skip the sum, so they come by another branch.
+    assert "Union" in plan and plan.index("Union") < plan.index("sum("), plan
