@@ -107,3 +107,8 @@ def test_only_member_rows_are_merged(spark, sf001):
     plan = _plan(release_jobs.tidy_all(spark, sf001))
     # Rows that stand alone skip the sum, so they come by another branch.
     assert "Union" in plan and plan.index("Union") < plan.index("sum("), plan
+
+
+def test_estimates_are_shuffled_before_they_are_sorted(spark, sf001):
+    plan = _plan(release_jobs.first_vs_latest_estimate(spark, sf001))
+    assert plan.index("partial_max") < plan.index("Exchange"), plan
