@@ -31,11 +31,17 @@ def period_columns_of(wide: DataFrame) -> list[str]:
     return [c for c in wide.columns if PERIOD_NAME.match(c)]
 
 
-def unpivot_periods(wide: DataFrame, ids: list[str]) -> DataFrame:
-    """Wide to long over the period columns; NULL cells stay as rows."""
-    periods = period_columns_of(wide)
-    typed = wide.select(*ids, *[F.col(f"`{c}`").cast("double").alias(c) for c in periods])
-    return typed.unpivot(ids, periods, "Quarter", "Quantity")
+def unpivot_periods(wide: DataFrame, ids: list[str], published: str | None = None) -> DataFrame:
+    """Wide to long over the period columns; NULL cells stay as rows.
+
+    `published` names a column with the list of a row's own periods.  Others are
+    then left out before the row unfolds, so they are never made or shuffled.
+    """
+    figures = F.array(*[F.struct(F.lit(c).alias("Quarter"), F.col(f"`{c}`").cast("double").alias("Quantity"))
+                        for c in period_columns_of(wide)]).cast("array<struct<Quarter:string,Quantity:double>>")
+    if published:
+        figures = F.filter(figures, lambda f: F.array_contains(published, f["Quarter"]))
+    return wide.select(*ids, F.inline(figures))
 
 
 def wide_to_tidy(wide: DataFrame, release_periods: DataFrame, registry: DataFrame, layouts: DataFrame,
@@ -44,22 +50,22 @@ def wide_to_tidy(wide: DataFrame, release_periods: DataFrame, registry: DataFram
 
     `release_periods` (path, quarter) names the periods each release really
     publishes, since a wide table shared by releases holds NULL columns for
-    quarters a release lacks.
+    quarters a release lacks.  Labels are read and placed once per sheet row,
+    before the rows unfold into one per period.
     """
-    long = unpivot_periods(wide, ["path", "dataset", "row_id", "Column1"])
-    long = long.join(release_periods.select("path", F.col("quarter").alias("Quarter")), ["path", "Quarter"],
-                     "left_semi")
-    long = long.withColumn("label", clean_label("Column1")).filter(F.col("label").isNotNull())
-    placed = (long.join(registry.select("dataset", "layout"), "dataset", "left")
+    published = release_periods.groupBy("path").agg(F.collect_set("quarter").alias("_published"))
+    rows = wide.withColumn("label", clean_label("Column1")).filter(F.col("label").isNotNull())
+    placed = (rows.join(published.hint("shuffle_hash"), "path").join(registry.select("dataset", "layout"), "dataset", "left")
               .join(layout_rules(layouts), ["layout", "row_id"], "left"))
     parent = F.col("parent_label")
     is_member = parent.isNotNull() & F.col("member_group").isNotNull()
     placed = placed.select(
-        "path", "dataset", "Quarter", "Quantity", is_member.alias("is_member"),
+        "path", "dataset", is_member.alias("is_member"),
         F.coalesce(parent, F.col("label")).alias("Category"),
         F.when(is_member, F.concat_ws("_", parent, F.col("member_group")))
          .when(parent.isNotNull(), F.concat_ws("_", parent, F.col("label")))
-         .otherwise(F.col("label")).alias("Sub_Category"))
+         .otherwise(F.col("label")).alias("Sub_Category"), "_published", *[f"`{c}`" for c in period_columns_of(wide)])
+    placed = unpivot_periods(placed, ["path", "dataset", "is_member", "Category", "Sub_Category"], "_published")
     members = placed.filter(F.col("is_member"))
     summed = (members.groupBy("path", "dataset", "Category", "Sub_Category", "Quarter")
               .agg(F.sum("Quantity").alias("Quantity")))

@@ -112,3 +112,7 @@ def test_only_member_rows_are_merged(spark, sf001):
 def test_estimates_are_shuffled_before_they_are_sorted(spark, sf001):
     plan = _plan(release_jobs.first_vs_latest_estimate(spark, sf001))
     assert plan.index("partial_max") < plan.index("Exchange"), plan
+
+
+def test_wide_rows_unfold_into_their_own_periods_only(spark, sf001):
+    assert "Expand" not in _plan(release_jobs.wide_to_tidy(spark, sf001))
