@@ -116,3 +116,8 @@ def test_estimates_are_shuffled_before_they_are_sorted(spark, sf001):
 
 def test_wide_rows_unfold_into_their_own_periods_only(spark, sf001):
     assert "Expand" not in _plan(release_jobs.wide_to_tidy(spark, sf001))
+
+
+def test_tidy_releases_are_written_in_equal_shares(spark, sf001):
+    files = release_jobs.tidy_all_releases(spark, sf001).select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct()
+    assert files.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
