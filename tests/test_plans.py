@@ -121,3 +121,24 @@ def test_wide_rows_unfold_into_their_own_periods_only(spark, sf001):
 def test_tidy_releases_are_written_in_equal_shares(spark, sf001):
     files = release_jobs.tidy_all_releases(spark, sf001).select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct()
     assert files.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _up_from_cells(plan):
+    """For every scan of the cell table, the steps between it and the next shuffle."""
+    lines = plan.split("\n")
+    for i, line in enumerate(lines):
+        if "FileScan" in line and "sheet_cells" in line:
+            end = next(k for k in range(i, -1, -1) if "Exchange" in lines[k])
+            steps = "\n".join(lines[end:i])
+            if " = 5)" not in steps:  # the header row alone is short
+                yield steps
+
+
+# These pick releases out of all cells, which must not be sorted for it.
+RELEASE_LISTS = [release_jobs.freshness_gate]
+
+
+@pytest.mark.parametrize("job", RELEASE_LISTS, ids=lambda j: j.__name__)
+def test_cells_are_not_sorted_before_the_shuffle(spark, sf001, job):
+    steps = list(_up_from_cells(_plan(job(spark, sf001))))
+    assert steps and not any("Sort" in s for s in steps), steps
