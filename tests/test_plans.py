@@ -135,7 +135,7 @@ def _up_from_cells(plan):
 
 
 # These pick releases out of all cells, which must not be sorted for it.
-RELEASE_LISTS = [release_jobs.freshness_gate, release_jobs.provisional_quarters, release_jobs.release_cadence, release_jobs.release_catalog]
+RELEASE_LISTS = [release_jobs.freshness_gate, release_jobs.provisional_quarters, release_jobs.release_cadence, release_jobs.release_catalog, release_jobs.match_layouts]
 
 
 @pytest.mark.parametrize("job", RELEASE_LISTS, ids=lambda j: j.__name__)
