@@ -10,9 +10,10 @@ every run of fifty words counts as a paragraph of its own.
    which verifies that all fifty words are equal.
 3. In the order of document ids, the first document that holds a run keeps it;
    overlapping runs in later documents are cut out as one passage.
+4. Runs that differ by a changed word are found by several min-hashes and a
+   comparison of their shingles (near_passages), and cut out likewise.
 
-Whatever is cut stands in full, in the same surroundings, in an earlier
-document.
+Whatever is cut stands in an earlier document, in the same words or nearly so.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from quarterline.llm.near_passages import band_keys, least_in_windows, near_equal_runs
 from quarterline.llm.tables import written
 from quarterline.llm.words import shingles, word_hashes
 
@@ -35,17 +37,9 @@ ROWS_AT_ONCE = 256
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 
 
-def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum of every `width` neighbouring values."""
-    out, reach = values, 1
-    while reach * 2 <= width:
-        out, reach = np.minimum(out[:-reach], out[reach:]), reach * 2
-    return np.minimum(out[:len(out) - (width - reach)], out[width - reach:])
-
-
-def min_hashes(text: str, size: int) -> np.ndarray:
-    """The distinct min-hashes of all runs of `size` words."""
-    grams = shingles(word_hashes(text), size // 2)
+def min_hashes(found: np.ndarray, size: int) -> np.ndarray:
+    """The distinct min-hashes of all runs of `size` words, given the hashes of the words."""
+    grams = shingles(found, size // 2)
     width = size - size // 2 + 1
     if len(grams) < width:
         return np.empty(0, np.int64)
@@ -83,7 +77,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_runs(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
-    """Where each distinct text repeats runs of words of an earlier document.
+    """Where each distinct text repeats runs of words of an earlier document, or nearly so.
 
     `docs` has columns `id`, `digest` and `text`.  Returns one row per digest:
     `first` (the smallest id with this text) and `starts` (the first words of
@@ -91,8 +85,10 @@ def repeated_runs(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
     """
     def hashed(batches):
         for some in _slices(batches):
-            keys = pa.array([min_hashes(t, size) for t in some.column(2).to_pylist()], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), keys], ["id", "digest", "keys"])
+            found = [word_hashes(t) for t in some.column(2).to_pylist()]
+            keys = pa.array([min_hashes(f, size) for f in found], pa.list_(pa.int64()))
+            bands = pa.array([band_keys(f, size)[0] for f in found], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), keys, bands], ["id", "digest", "keys", "bands"])
 
     def runs(batches):
         for some in _slices(batches):
@@ -102,8 +98,10 @@ def repeated_runs(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
                 [some.column(0), pa.array([f[0] for f in found], pa.list_(pa.int32())),
                  pa.array([f[1] for f in found], pa.list_(pa.int64()))], ["id", "starts", "hashes"])
 
-    hashes = docs.select("id", "digest", "text").mapInArrow(hashed, "id bigint, digest binary, keys array<bigint>")
-    texts = written(hashes.groupBy("digest").agg(F.min("id").alias("first"), F.min("keys").alias("keys")), "minhashes")
+    hashes = docs.select("id", "digest", "text").mapInArrow(
+        hashed, "id bigint, digest binary, keys array<bigint>, bands array<bigint>")
+    texts = written(hashes.groupBy("digest").agg(
+        F.min("id").alias("first"), F.min("keys").alias("keys"), F.min("bands").alias("bands")), "minhashes")
     keys = texts.select(F.col("first").alias("id"), F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
     near = keys.join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys"))
@@ -116,13 +114,15 @@ def repeated_runs(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
     owners = written(found.groupBy("hash").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last"),
                      "owners")
     again = found.join(owners, "hash").where("id > owner").groupBy("id").agg(F.collect_set("start").alias("starts"))
+    near = near_equal_runs(texts.select(F.col("first").alias("id"), F.explode("bands").alias("key")), docs, size)
+    again = again.union(near).groupBy("id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     return texts.select("digest", "first").join(again.withColumnRenamed("id", "first"), "first", "left")
 
 
 def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           size: int = PASSAGE_WORDS) -> DataFrame:
     """Documents without the passages of `size` or more words that an earlier
-    document, by id, holds too.
+    document, by id, holds too, whole or with a word changed.
 
     Returns every row and column of `docs`, with the text shortened, and adds
     `cut_words` (0 for an unchanged text).  An exact copy of an earlier text

@@ -104,6 +104,27 @@ def test_passages_are_cut_from_later_documents_only(spark):
     assert cut_repeated_passages(docs_of(spark, [])).collect() == []
 
 
+def test_passages_with_a_changed_word_are_cut(spark):
+    pick = random.Random(10)
+    passages = [invented(pick, 60).split() for _ in range(30)]
+    rows = [(k, f"{invented(pick, 80)} {' '.join(p)} {invented(pick, 60)}") for k, p in enumerate(passages)]
+    rows += [(100 + k, f"{invented(pick, 50)} {' '.join(p[:30] + ['changed'] + p[31:])} {invented(pick, 90)}") for k, p in enumerate(passages)]
+    after = {r.doc_id: (r.cut_words, r.text) for r in cut_repeated_passages(docs_of(spark, rows)).collect()}
+    for k, text in rows:
+        assert after[k] == (0, text) if k < 100 else after[k][0] == 60 and "changed" not in after[k][1]
+
+
+def test_edited_passages_among_documents_with_a_common_line(spark):
+    pick = random.Random(11)
+    line = invented(pick, 20)
+    passages = [f"{line} {invented(pick, 40)}".split() for _ in range(12)]
+    rows = [(k, f"{invented(pick, 60)} {line} {invented(pick, 60)}") for k in range(12)]
+    rows += [(100 + k, f"{invented(pick, 60)} {' '.join(p)} {invented(pick, 60)}") for k, p in enumerate(passages)]
+    rows += [(200 + k, f"{invented(pick, 60)} {' '.join(p[:30] + ['changed'] + p[31:])} {invented(pick, 60)}") for k, p in enumerate(passages)]
+    after = {r.doc_id: r.cut_words for r in cut_repeated_passages(docs_of(spark, rows)).collect()}
+    assert after == {k: 60 if k >= 200 else 0 for k, _ in rows}
+
+
 def test_whole_and_edited_test_items_are_found(spark):
     pick = random.Random(7)
     items = [(k, invented(pick, 40)) for k in range(5)] + [(5, None), (6, "two words")]
