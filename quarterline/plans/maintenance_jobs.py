@@ -72,8 +72,7 @@ def advance_seen(spark: SparkSession, tables_dir: str, run_ts=None, run_date=Non
     """
     registry = dataset_registry(spark, tables_dir)
     gate = R.freshness_gate(R.quarter_cells_raw(sheet_cells(spark, tables_dir)), registry)
-    new_paths = gate.filter("is_new").select("path")
-    raw = R.quarter_cells_raw(sheet_cells(spark, tables_dir)).join(new_paths, "path", "left_semi")
+    raw = R.of_releases(R.quarter_cells_raw(sheet_cells(spark, tables_dir)), gate.filter("is_new"))
     source = M.tidy_as_store(R.tidy(raw, registry, flow_layouts(spark, tables_dir), run_date=run_date))
     store_out = new_output_dir(spark, "series_store")
     M.upsert(series_store(spark, tables_dir), source).write.mode("overwrite").parquet(store_out)

@@ -142,3 +142,22 @@ RELEASE_LISTS = [release_jobs.freshness_gate, release_jobs.provisional_quarters,
 def test_cells_are_not_sorted_before_the_shuffle(spark, sf001, job):
     steps = list(_up_from_cells(_plan(job(spark, sf001))))
     assert steps and not any("Sort" in s for s in steps), steps
+
+
+def test_single_cells_are_not_gathered(spark, sf001):
+    lines = _plan(release_jobs.tidy_all(spark, sf001)).split("\n")
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "sheet_cells" in line]
+    assert scans
+    for i in scans:
+        shuffle = next(k for k in range(i, -1, -1) if "Exchange" in lines[k])
+        assert not any("collect_" in line for line in lines[shuffle:i]), lines[shuffle:i]
+
+
+def test_cells_of_chosen_releases_pass_unsorted(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with lists too long to broadcast
+    try:
+        plan = _plan(release_jobs.tidy_current(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    chosen = [l for l in plan.split("\n") if "LeftSemi" in l]
+    assert chosen and not any("SortMergeJoin" in l for l in chosen), chosen
