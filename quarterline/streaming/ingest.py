@@ -22,6 +22,7 @@ from quarterline.functions.periods import seen_quarter
 from quarterline.operators import releases as R
 from quarterline.operators.maintenance import tidy_as_store, upsert
 from quarterline.operators.store import KEY, STORE_COLUMNS
+from quarterline.session import arrow_batches_of
 from quarterline.sources.tables import SERIES_STORE
 from quarterline.sources.workbooks import CELL_SCHEMA, EMPTY, NOT_WORKBOOK, decode_cells, is_workbook_path
 from quarterline.streaming.changes import read_changes, segments, write_changes
@@ -54,7 +55,8 @@ def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, out_dir:
     store_dir, seen_dir = f"{out_dir}/store", f"{out_dir}/seen"
     meta = files.select("file_id", "dataset", "path", "modification_time", "length")
     decoded = decode_cells(files).join(meta.select("file_id", "modification_time"), "file_id")
-    write_version(decoded, cells_dir, batch_id)
+    with arrow_batches_of(files.sparkSession, 1):  # one workbook at a time
+        write_version(decoded, cells_dir, batch_id)
     decoded = read_latest(spark, cells_dir, DECODED, before=batch_id + 1)
 
     errors = decoded.filter(F.col("error").isNotNull()).select("file_id", "error").distinct()
@@ -76,7 +78,7 @@ def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, out_dir:
             else read_changes(spark, seen_dir, SEEN, ["dataset"], batch_id))
     accepted = accepted_files(latest, seen)
 
-    tidy = R.tidy(qcells.join(accepted.select("path"), "path", "left_semi"), registry, layouts,
+    tidy = R.tidy(R.of_releases(qcells, accepted), registry, layouts,
                   run_date=run_date, keep_path=True)
     order = accepted.select("path", F.struct("latest_quarter", "modification_time", "orig_path", "file_id").alias("o"),
                             file_name("orig_path").alias("real_name"))

@@ -109,3 +109,20 @@ def test_landing_folder_stream_and_listing(spark):
     assert got[("Indigenous production", "200104")] == 601.0
     assert got[("Indigenous production", "200103")] == 600.0
     assert got[("Indigenous production", "200101")] == 500.0
+
+
+def test_workbooks_are_decoded_one_at_a_time(spark, monkeypatch):
+    t, content = dt.datetime(2024, 1, 1), workbook(["200101", "200102"], 100)
+    folder, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="ingest-")
+    # Made-up landed files for the test.
+    _put(spark, [(k, "a", f"/landing/a/{k}.xlsx", t, len(content), content) for k in range(3)], folder, "landed_files-0001.parquet")
+    rows_at_once, write = [], I.write_version
+
+    def spy(df, base, version):
+        rows_at_once.append(df.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+        return write(df, base, version)
+
+    monkeypatch.setattr(I, "write_version", spy)
+    I.run_ingest(spark, folder, work, work + "/ck", spark.createDataFrame([("a", "oil", "A", None, t)], DATASET_REGISTRY),
+                 spark.createDataFrame(LAYOUTS, FLOW_LAYOUTS), run_date="2024-05-06")
+    assert rows_at_once == ["1"]
