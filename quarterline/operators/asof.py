@@ -13,21 +13,23 @@ def latest_before(rows: DataFrame, events: DataFrame, keys: Sequence[str], at: s
     """Each row with the latest event of its key that is not after it.
 
     `at` and `event_at` name the times.  Of events at the same time the one with
-    the greatest `tie` counts.  The event comes as the struct `name`, NULL when
+    the greatest `tie` counts.  The event comes as the struct `name`, without its key, NULL when
     there is none.  Null keys are equal to each other.
 
     Both tables are put into one, sorted by key and time, and the last event is
     carried forward.  So each row is read once, however many events its key has,
-    and no pair of a row and an event is ever formed.
+    and no pair of a row and an event is ever formed.  The sort holds a key once.
     """
-    row_type, event_type = rows.schema, events.schema
+    row, event = rows.drop(*keys), events.drop(*keys)
+    row_type, event_type = row.schema, event.schema
     none = lambda kind: F.lit(None).cast(kind)
     mixed = rows.select(*keys, F.col(at).alias("_at"), F.lit(1).alias("_kind"), none(event_type[tie].dataType).alias("_tie"),
-                        F.struct(*rows.columns).alias("_row"), none(event_type).alias("_event")).union(
-        events.select(*keys, F.col(event_at), F.lit(0), F.col(tie), none(row_type), F.struct(*events.columns)))
+                        F.struct(*row.columns).alias("_row"), none(event_type).alias("_event")).union(
+        events.select(*keys, F.col(event_at), F.lit(0), F.col(tie), none(row_type), F.struct(*event.columns)))
     so_far = Window.partitionBy(*keys).orderBy("_at", "_kind", "_tie").rowsBetween(Window.unboundedPreceding, 0)
     carried = mixed.withColumn("_event", F.last("_event", ignorenulls=True).over(so_far))
-    return carried.filter("_kind = 1").select("_row.*", F.col("_event").alias(name))
+    return carried.filter("_kind = 1").select(
+        *(F.col(c if c in keys else f"_row.{c}") for c in rows.columns), F.col("_event").alias(name))
 
 
 def stale_values(tidy: DataFrame, releases: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def stale_values(tidy: DataFrame, releases: DataFrame, revisions: DataFrame) ->
     earlier revision are left out.
     """
     keys = ["dataset", "category", "sub_category", "quarter"]
-    values = tidy.join(releases.select("path", "modified_at"), "path").select(
+    values = tidy.join(releases.select("path", "modified_at").hint("shuffle_hash"), "path").select(
         "path", "modified_at", "dataset", F.col("Category").alias("category"), F.col("Sub_Category").alias("sub_category"),
         F.col("Quarter").alias("quarter"), F.col("Quantity").alias("release_quantity"))
     known = latest_before(values, revisions.select(*keys, "quantity", "revision_id", "published_at"), keys,

@@ -162,3 +162,13 @@ def test_as_of_join_breaks_ties_and_keeps_rows_without_an_event(spark):
     events = spark.createDataFrame([("a", 5, 1), ("a", 5, 3), ("a", 5, 2), ("a", 6, 9), (None, 2, 7)], "k string, t int, id int")
     found = sorted((r.v, r.event.id if r.event else None) for r in latest_before(rows, events, ["k"], "at", "t", "id").collect())
     assert found == [("early", None), ("none", None), ("null key", 7), ("x", 3), ("x", 3)]
+
+
+def test_released_values_meet_their_release_unsorted(spark, odd):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with lists too long to broadcast
+    try:
+        plan = revision_jobs.stale_release_values(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    by_release = [l for l in plan.split("\n") if "Join [path#" in l]
+    assert by_release and not any("SortMergeJoin" in l for l in by_release), by_release
